@@ -25,6 +25,14 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
     return F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(capped)
 
 
+def haversine_km_sql(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
+    """SQL text of :func:`haversine_km` over four column names."""
+    a1, o1, a2, o2 = (f"`{c}`" for c in (lat1, lng1, lat2, lng2))
+    a = (f"(pow(sin(radians({a2} - {a1}) / 2.0D), 2.0D) + cos(radians({a1})) * cos(radians({a2})) "
+         f"* pow(sin(radians({o2} - {o1}) / 2.0D), 2.0D))")
+    return f"{2.0 * EARTH_RADIUS_KM}D * asin(CASE WHEN sqrt({a}) > 1.0D THEN 1.0D ELSE sqrt({a}) END)"
+
+
 def grid_cell(lat: Column, lng: Column, cell_m: float, ref_lat: float) -> tuple[Column, Column]:
     """Equirectangular projection to metres, binned into square cells."""
     import math

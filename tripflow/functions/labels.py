@@ -35,3 +35,10 @@ def label(code: Column, mapping: Mapping[int, str], default: str | None = None)
 def flag(cond: Column) -> Column:
     """1 where ``cond`` is true, else 0 (NULL counts as false)."""
     return F.when(cond, 1).otherwise(0)
+
+
+def label_sql(code: str, mapping: Mapping[int, str], default: str | None = None) -> str:
+    """SQL text of :func:`label` for column ``code``."""
+    whens = " ".join(f"WHEN {key} THEN '{text}'" for key, text in mapping.items())
+    other = "NULL" if default is None else f"'{default}'"
+    return f"CASE `{code}` {whens} ELSE {other} END"

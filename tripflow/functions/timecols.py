@@ -115,3 +115,43 @@ def month_label(ts: Column) -> Column:
 def hour_start(ts: Column) -> Column:
     """The stamp cut down to the start of its wall-clock hour, still NTZ."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+# ---- the same expressions as SQL text, for building wide projections cheaply ----
+
+def q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def ntz_sql(value) -> str:
+    """A ``timestamp_ntz`` literal."""
+    return f"TIMESTAMP_NTZ '{value.strftime('%Y-%m-%d %H:%M:%S')}'"
+
+
+def elapsed_seconds_sql(start: str, end: str) -> str:
+    return f"(unix_timestamp({q(end)}) - unix_timestamp({q(start)}))"
+
+
+def elapsed_minutes_sql(start: str, end: str) -> str:
+    return f"CAST({elapsed_seconds_sql(start, end)} AS DOUBLE) / 60.0D"
+
+
+def parse_stamp_sql(text: str) -> str:
+    pattern = STAMP_PATTERN.replace("\\", "\\\\")
+    return f"CASE WHEN {q(text)} RLIKE '{pattern}' THEN try_cast({q(text)} AS TIMESTAMP_NTZ) END"
+
+
+def calendar_sql(ts: str) -> list[str]:
+    t = q(ts)
+    return [f"hour({t}) AS hour_of_day", f"dayofmonth({t}) AS day_of_month",
+            f"weekday({t}) AS day_of_week_num", f"weekofyear({t}) AS week_of_year"]
+
+
+def weekend_sql(ts: str) -> str:
+    return f"CASE WHEN weekday({q(ts)}) >= 5 THEN 1 ELSE 0 END"
+
+
+def rush_hour_sql(ts: str) -> str:
+    h = f"hour({q(ts)})"
+    cond = " OR ".join(f"{h} BETWEEN {lo} AND {hi}" for lo, hi in RUSH_HOURS)
+    return f"CASE WHEN {cond} THEN 1 ELSE 0 END"

@@ -24,47 +24,51 @@ def with_parsed_stamps(df: DataFrame) -> DataFrame:
     """Bike rows with ``started_at_ts`` and ``ended_at_ts`` parsed from text."""
     if "started_at_ts" in df.columns:
         return df
-    return (df.withColumn("started_at_ts", tc.parse_stamp(F.col(BIKE.start)))
-              .withColumn("ended_at_ts", tc.parse_stamp(F.col(BIKE.end))))
+    return df.selectExpr("*", f"{tc.parse_stamp_sql(BIKE.start)} AS started_at_ts",
+                         f"{tc.parse_stamp_sql(BIKE.end)} AS ended_at_ts")
 
 
-def duration_rule(prof: ModeProfile) -> Column:
-    seconds = tc.elapsed_seconds(F.col(prof.start_ts), F.col(prof.end_ts))
-    return seconds.between(MIN_MINUTES * 60, prof.max_minutes * 60)
+def duration_rule_sql(prof: ModeProfile) -> str:
+    seconds = tc.elapsed_seconds_sql(prof.start_ts, prof.end_ts)
+    return f"{seconds} BETWEEN {MIN_MINUTES * 60} AND {prof.max_minutes * 60}"
 
 
-def period_rule(prof: ModeProfile, period: Period) -> Column:
-    rule = period.contains(F.col(prof.start_ts))
-    if prof.text_stamps:
+def period_rule_sql(prof: ModeProfile, period: Period, text_prefilter: bool = True) -> str:
+    ts = tc.q(prof.start_ts)
+    rule = f"{ts} >= {tc.ntz_sql(period.start)} AND {ts} < {tc.ntz_sql(period.end)}"
+    if prof.text_stamps and text_prefilter:
         # A pushable string range that every parseable start inside the period meets.
-        nxt = period.end.strftime("%Y-%m-%d")
-        rule = tc.stamp_text_may_fall_in(F.col(prof.start), period.start.strftime("%Y-%m-%d"), nxt) & rule
+        lo, hi = period.start.strftime("%Y-%m-%d"), period.end.strftime("%Y-%m-%d")
+        rule = f"{tc.q(prof.start)} >= '{lo}' AND {tc.q(prof.start)} < '{hi}' AND {rule}"
     return rule
 
 
-def taxi_value_rules() -> Column:
-    return (F.col("fare_amount").between(*FARE_RANGE)
-            & F.col("trip_distance").between(*DISTANCE_RANGE)
-            & F.col("passenger_count").between(*PASSENGER_RANGE))
+TAXI_VALUE_RULES = (f"`fare_amount` BETWEEN {FARE_RANGE[0]}D AND {FARE_RANGE[1]}D"
+                    f" AND `trip_distance` BETWEEN {DISTANCE_RANGE[0]}D AND {DISTANCE_RANGE[1]}D"
+                    f" AND `passenger_count` BETWEEN {PASSENGER_RANGE[0]} AND {PASSENGER_RANGE[1]}")
+BIKE_PRESENCE_RULES = " AND ".join(f"`{c}` IS NOT NULL" for c in (
+    "start_station_name", "end_station_name", "start_lat", "start_lng", "end_lat", "end_lng"))
 
 
-def row_rule(mode: "str | ModeProfile", period: "Period | str | None") -> Column:
-    """The predicate a monthly job keeps rows by; ``period=None`` drops the period test."""
+def row_rule_sql(mode: "str | ModeProfile", period: "Period | str | None", text_prefilter: bool = True) -> str:
+    """SQL predicate a monthly job keeps rows by; ``period=None`` drops the period test."""
     prof = profile(mode)
     if prof in (YELLOW, GREEN):
-        rule = taxi_value_rules() & duration_rule(prof)
+        rule = f"{TAXI_VALUE_RULES} AND {duration_rule_sql(prof)}"
     elif prof is FHV:
-        rule = F.col("PUlocationID").isNotNull() & F.col("DOlocationID").isNotNull() & duration_rule(prof)
+        rule = f"`PUlocationID` IS NOT NULL AND `DOlocationID` IS NOT NULL AND {duration_rule_sql(prof)}"
     else:
-        rule = (duration_rule(prof)
-                & F.col("start_station_name").isNotNull() & F.col("end_station_name").isNotNull()
-                & F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull()
-                & F.col("end_lat").isNotNull() & F.col("end_lng").isNotNull())
+        rule = f"{duration_rule_sql(prof)} AND {BIKE_PRESENCE_RULES}"
     if period is not None:
-        rule = period_rule(prof, Period.parse(period)) & rule
+        rule = f"{period_rule_sql(prof, Period.parse(period), text_prefilter)} AND {rule}"
     return rule
 
 
+def row_rule(mode: "str | ModeProfile", period: "Period | str | None") -> Column:
+    """The predicate a monthly job keeps rows by, as a Column."""
+    return F.expr(row_rule_sql(mode, period))
+
+
 def clean(df: DataFrame, mode: "str | ModeProfile", period: "Period | str | None") -> DataFrame:
     """Valid rows of a raw trip table; repeated rows stay."""
     prof = profile(mode)
@@ -93,14 +97,8 @@ def cleaning_count_row(df: DataFrame, mode: "str | ModeProfile", period: "Period
     """One pass over the raw table: rows before and after cleaning for one mode."""
     prof = profile(mode)
     src = with_parsed_stamps(df) if prof.text_stamps else df
-    rule = row_rule(prof, period)
-    if prof.text_stamps:
-        # The string pre-test only speeds up scans; inside one pass it changes nothing.
-        rule = period_rule_exact(prof, Period.parse(period)) & row_rule(prof, None)
+    # The text pre-test of bike starts only speeds up scans; inside one pass it changes nothing.
+    rule = row_rule_sql(prof, period, text_prefilter=False)
     return src.agg(F.count(F.lit(1)).alias("rows_before"),
-                   F.count_if(F.coalesce(rule, F.lit(False))).alias("rows_after")) \
+                   F.expr(f"count_if(coalesce({rule}, false))").alias("rows_after")) \
               .select(F.lit(prof.dataset).alias("mode"), "rows_before", "rows_after")
-
-
-def period_rule_exact(prof: ModeProfile, period: Period) -> Column:
-    return period.contains(F.col(prof.start_ts))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import rounding as r
 from tripflow.functions.timecols import weekday_name
-from tripflow.operators.features import duration_seconds
+from tripflow.operators.features import DURATION_SECONDS_SQL, duration_seconds
 from tripflow.operators.lookups import with_zone_name
 
 
@@ -23,20 +23,20 @@ def trips() -> Column:
     return F.count(F.lit(1)).alias("trips")
 
 
-def avg2(col: str, alias: str | None = None) -> Column:
-    return r.mean_of(F.col(col), 2).alias(alias or f"avg_{col}")
+def avg2(name: str, alias: str | None = None) -> Column:
+    return r.mean_of(r.col(name), 2).alias(alias or f"avg_{name}")
 
 
 def avg_duration(alias: str = "avg_duration") -> Column:
-    return r.mean_minutes(duration_seconds(), 2).alias(alias)
+    return r.mean_minutes(DURATION_SECONDS_SQL, 2).alias(alias)
 
 
 def avg_km(alias: str = "avg_distance_km") -> Column:
-    return r.mean_derived(F.col("distance_km"), 3).alias(alias)
+    return r.mean_derived(r.col("distance_km"), 3).alias(alias)
 
 
-def total(col: str, alias: str) -> Column:
-    return r.sum_rounded(F.col(col)).alias(alias)
+def total(name: str, alias: str) -> Column:
+    return r.sum_rounded(r.col(name)).alias(alias)
 
 
 def top_k(df: DataFrame, k: int | None, *order: Column) -> DataFrame:

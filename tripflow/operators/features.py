@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import labels as lb
 from tripflow.functions import timecols as tc
-from tripflow.functions.geo import haversine_km
+from tripflow.functions.geo import haversine_km_sql
 from tripflow.operators.lookups import with_company, with_zone_name
 from tripflow.period import Period
 from tripflow.sources.schemas import BIKE, FHV, GREEN, YELLOW, ModeProfile, profile
@@ -27,89 +27,79 @@ def calendar_features(ts: Column) -> list[Column]:
             tc.iso_week(ts).alias("week_of_year")]
 
 
-def time_flags(ts: Column, rush: bool = True) -> list[Column]:
-    cols = [tc.weekend_flag(ts).alias("is_weekend")]
+def _q(name: str) -> str:
+    return tc.q(name)
+
+
+def _time_sql(start: str, end: str, rush: bool = True) -> list[str]:
+    cols = [f"{tc.elapsed_minutes_sql(start, end)} AS duration_min", *tc.calendar_sql(start),
+            f"{tc.weekend_sql(start)} AS is_weekend"]
     if rush:
-        cols.append(tc.rush_hour_flag(ts).alias("is_rush_hour"))
+        cols.append(f"{tc.rush_hour_sql(start)} AS is_rush_hour")
     return cols
 
 
-def ratio_when_positive(num: Column, den: Column) -> Column:
-    return F.when(den > 0, num / den)
+def _ratio_sql(num: str, den: str, alias: str) -> str:
+    return f"CASE WHEN {_q(den)} > 0 THEN {_q(num)} / {_q(den)} END AS {alias}"
 
 
-def source_tags(prof: ModeProfile, period: Period) -> list[Column]:
-    return [F.lit(prof.dataset).alias("dataset"),
-            F.lit(period.label).alias("data_month"),
-            F.lit(f"{prof.caption} {period.label}").alias("data_source")]
+def _source_sql(prof: ModeProfile, period: Period) -> list[str]:
+    return [f"'{prof.dataset}' AS dataset", f"'{period.label}' AS data_month",
+            f"'{prof.caption} {period.label}' AS data_source"]
 
 
-def _passthrough(df: DataFrame, skip: tuple[str, ...] = ()) -> list[Column]:
-    return [F.col(c) for c in df.columns if c not in skip]
+def _passthrough(df: DataFrame) -> list[str]:
+    return [_q(c) for c in df.columns]
 
 
 def yellow_features(df: DataFrame, period: Period) -> DataFrame:
-    start, end = F.col(YELLOW.start), F.col(YELLOW.end)
-    return df.select(
+    return df.selectExpr(
         *_passthrough(df),
-        tc.elapsed_minutes(start, end).alias("duration_min"),
-        *calendar_features(start),
-        *time_flags(start),
-        lb.label(F.col("payment_type"), lb.YELLOW_PAYMENT_LABELS).alias("payment_label"),
-        lb.label(F.col("VendorID"), lb.YELLOW_VENDOR_LABELS).alias("vendor_label"),
-        ratio_when_positive(F.col("fare_amount"), F.col("trip_distance")).alias("revenue_per_mile"),
-        ratio_when_positive(F.col("tip_amount"), F.col("fare_amount")).alias("tip_rate"),
-        *source_tags(YELLOW, period))
+        *_time_sql(YELLOW.start, YELLOW.end),
+        f"{lb.label_sql('payment_type', lb.YELLOW_PAYMENT_LABELS)} AS payment_label",
+        f"{lb.label_sql('VendorID', lb.YELLOW_VENDOR_LABELS)} AS vendor_label",
+        _ratio_sql("fare_amount", "trip_distance", "revenue_per_mile"),
+        _ratio_sql("tip_amount", "fare_amount", "tip_rate"),
+        *_source_sql(YELLOW, period))
 
 
 def green_features(df: DataFrame, period: Period) -> DataFrame:
-    start, end = F.col(GREEN.start), F.col(GREEN.end)
-    return df.select(
+    return df.selectExpr(
         *_passthrough(df),
-        tc.elapsed_minutes(start, end).alias("duration_min"),
-        *calendar_features(start),
-        *time_flags(start),
-        lb.label(F.col("payment_type"), lb.GREEN_PAYMENT_LABELS).alias("payment_label"),
-        lb.label(F.col("trip_type"), lb.GREEN_TRIP_TYPE_LABELS).alias("trip_type_label"),
-        ratio_when_positive(F.col("tip_amount"), F.col("fare_amount")).alias("tip_rate"),
-        *source_tags(GREEN, period))
+        *_time_sql(GREEN.start, GREEN.end),
+        f"{lb.label_sql('payment_type', lb.GREEN_PAYMENT_LABELS)} AS payment_label",
+        f"{lb.label_sql('trip_type', lb.GREEN_TRIP_TYPE_LABELS)} AS trip_type_label",
+        _ratio_sql("tip_amount", "fare_amount", "tip_rate"),
+        *_source_sql(GREEN, period))
 
 
 def fhv_features(df: DataFrame, period: Period, zones: DataFrame, bases: DataFrame) -> DataFrame:
     """FHV trips with integer zone ids, company, zone names, ride type and calendar features."""
-    ids = df.withColumn("PUlocationID", F.col("PUlocationID").try_cast("int")) \
-            .withColumn("DOlocationID", F.col("DOlocationID").try_cast("int"))
+    ids = df.selectExpr(*[f"try_cast(`{c}` AS INT) AS `{c}`" if c in ("PUlocationID", "DOlocationID") else _q(c)
+                          for c in df.columns])
     base_cols = ids.columns
     joined = with_company(ids, bases)
     joined = with_zone_name(joined, zones, "PUlocationID", "pickup_zone")
     joined = with_zone_name(joined, zones, "DOlocationID", "dropoff_zone")
-    start, end = F.col(FHV.start), F.col(FHV.end)
-    return joined.select(
-        *[F.col(c) for c in base_cols],
+    return joined.selectExpr(
+        *[_q(c) for c in base_cols],
         "company", "pickup_zone", "dropoff_zone",
-        F.when(F.col("SR_Flag") == 1, F.lit(lb.SHARED_LABEL)).otherwise(F.lit(lb.SOLO_LABEL)).alias("shared_ride"),
-        tc.elapsed_minutes(start, end).alias("duration_min"),
-        *calendar_features(start),
-        *time_flags(start),
-        *source_tags(FHV, period))
+        f"CASE WHEN `SR_Flag` = 1 THEN '{lb.SHARED_LABEL}' ELSE '{lb.SOLO_LABEL}' END AS shared_ride",
+        *_time_sql(FHV.start, FHV.end),
+        *_source_sql(FHV, period))
 
 
 def bike_features(df: DataFrame, period: Period) -> DataFrame:
-    start, end = F.col(BIKE.start_ts), F.col(BIKE.end_ts)
-    duration = tc.elapsed_minutes(start, end)
-    distance = haversine_km(F.col("start_lat"), F.col("start_lng"), F.col("end_lat"), F.col("end_lng"))
-    with_dist = df.select(
+    distance = haversine_km_sql("start_lat", "start_lng", "end_lat", "end_lng")
+    with_dist = df.selectExpr(
         *_passthrough(df),
-        duration.alias("duration_min"),
-        *calendar_features(start),
-        *time_flags(start, rush=False),
-        lb.flag(F.col("member_casual") == "member").alias("is_member"),
-        lb.flag(F.col("rideable_type") == "electric_bike").alias("is_electric"),
-        distance.alias("distance_km"))
-    return with_dist.select(
-        "*",
-        F.when(F.col("duration_min") > 0, F.col("distance_km") / (F.col("duration_min") / 60.0)).alias("speed_kmh"),
-        *source_tags(BIKE, period))
+        *_time_sql(BIKE.start_ts, BIKE.end_ts, rush=False),
+        "CASE WHEN `member_casual` = 'member' THEN 1 ELSE 0 END AS is_member",
+        "CASE WHEN `rideable_type` = 'electric_bike' THEN 1 ELSE 0 END AS is_electric",
+        f"{distance} AS distance_km")
+    return with_dist.selectExpr(
+        "*", "CASE WHEN duration_min > 0 THEN distance_km / (duration_min / 60.0D) END AS speed_kmh",
+        *_source_sql(BIKE, period))
 
 
 def enrich(df: DataFrame, mode: "str | ModeProfile", period: "Period | str",
@@ -127,7 +117,11 @@ def enrich(df: DataFrame, mode: "str | ModeProfile", period: "Period | str",
     return bike_features(df, period)
 
 
+# Whole seconds behind ``duration_min``, as SQL text for exact means.
+DURATION_SECONDS_SQL = "floor(`duration_min` * 60.0D + 0.5D)"
+
+
 def duration_seconds(duration_min: Column | None = None) -> Column:
     """Whole seconds behind a ``duration_min`` value, for exact means."""
     col = F.col("duration_min") if duration_min is None else duration_min
-    return F.round(col * 60).cast("long")
+    return F.floor(col * 60 + F.lit(0.5))

@@ -18,7 +18,7 @@ from tripflow.functions import rounding as r
 from tripflow.functions.geo import grid_cell
 from tripflow.functions.timecols import weekday_name
 from tripflow.operators.curated import sorted_small, trips
-from tripflow.operators.features import duration_seconds
+from tripflow.operators.features import DURATION_SECONDS_SQL, duration_seconds
 from tripflow.operators.lookups import with_zone_details
 from tripflow.period import Period, ntz_literal
 from tripflow.sources.schemas import MODE_ORDER
@@ -72,7 +72,7 @@ def zone_fare_ranking(top_zones: DataFrame) -> DataFrame:
 
 
 def zone_hotspots(t: DataFrame, zones: DataFrame, k: int | None = None) -> DataFrame:
-    agg = t.groupBy("PULocationID").agg(trips(), r.mean_of(F.col("fare_amount"), 2).alias("avg_fare"))
+    agg = t.groupBy("PULocationID").agg(trips(), r.mean_of(r.col("fare_amount"), 2).alias("avg_fare"))
     placed = with_zone_details(agg, zones, "PULocationID")
     ordered = placed.select("PULocationID", "trips", "avg_fare", "zone_name", "latitude", "longitude",
                             "zone_type").orderBy(F.col("trips").desc(), F.col("PULocationID").asc_nulls_last())
@@ -104,9 +104,9 @@ def airport_premium(t: DataFrame, zones: DataFrame) -> DataFrame:
     Totals over all trips are scalar subqueries; Spark merges them into one
     aggregate over the trips.
     """
-    per_zone = t.groupBy("PULocationID").agg(trips(), r.exact_sum(F.col("fare_amount")).alias("_fs"),
+    per_zone = t.groupBy("PULocationID").agg(trips(), r.exact_sum(r.col("fare_amount")).alias("_fs"),
                                               F.count("fare_amount").alias("_fn"))
-    overall = t.agg(F.count(F.lit(1)).alias("_all"), r.exact_sum(F.col("fare_amount")).alias("_all_fs"),
+    overall = t.agg(F.count(F.lit(1)).alias("_all"), r.exact_sum(r.col("fare_amount")).alias("_all_fs"),
                     F.count("fare_amount").alias("_all_fn"))
     all_trips, all_fs, all_fn = (overall.select(c).scalar() for c in ("_all", "_all_fs", "_all_fn"))
     airports = zones.filter(F.col("zone_type") == "airport").select("zone_id", "zone_name")
@@ -169,8 +169,8 @@ def segment_contrast(t: DataFrame, period: "Period | str") -> DataFrame:
         F.count_if(F.col("is_weekend") == 1).alias("we"), F.count_if(F.col("is_weekend") != 1).alias("wd"),
         F.sum(F.when(rush, secs)).alias("rs"), F.count(F.when(rush, secs)).alias("rn"),
         F.sum(F.when(~rush, secs)).alias("os"), F.count(F.when(~rush, secs)).alias("on"),
-        r.exact_sum(F.when(card, F.col("tip_amount"))).alias("cs"), F.count(F.when(card, F.col("tip_amount"))).alias("cn"),
-        r.exact_sum(F.when(~card, F.col("tip_amount"))).alias("xs"),
+        r.exact_sum(CARD_TIP_SQL).alias("cs"), F.count(F.when(card, F.col("tip_amount"))).alias("cn"),
+        r.exact_sum(OTHER_TIP_SQL).alias("xs"),
         F.count(F.when(~card, F.col("tip_amount"))).alias("xn"))
     rows = F.array(
         _contrast("weekend_daily_trips", F.col("we"), F.lit(weekend_dates), F.col("wd"), F.lit(weekday_dates)),
@@ -179,6 +179,9 @@ def segment_contrast(t: DataFrame, period: "Period | str") -> DataFrame:
     return sums.select(F.inline(rows))
 
 
+CARD_TIP_SQL = "CASE WHEN coalesce(`payment_type` = 1, false) THEN `tip_amount` END"
+OTHER_TIP_SQL = "CASE WHEN NOT coalesce(`payment_type` = 1, false) THEN `tip_amount` END"
+
 CORRELATION_PAIRS = (("trip_distance", "fare_amount"), ("hour_of_day", "duration_min"), ("trip_distance", "tip_amount"))
 
 
@@ -268,9 +271,9 @@ def mode_share(by_mode: Mapping[str, DataFrame]) -> DataFrame:
 def mode_figures(t: DataFrame, taxi: bool) -> DataFrame:
     measures = [F.count(F.lit(1)).cast("double").alias("trips")]
     if taxi:
-        measures += [r.mean_of(F.col("fare_amount"), 2).alias("avg_fare"),
-                     r.mean_of(F.col("trip_distance"), 2).alias("avg_distance")]
-    measures.append(r.mean_minutes(duration_seconds(), 2).alias("avg_duration"))
+        measures += [r.mean_of(r.col("fare_amount"), 2).alias("avg_fare"),
+                     r.mean_of(r.col("trip_distance"), 2).alias("avg_distance")]
+    measures.append(r.mean_minutes(DURATION_SECONDS_SQL, 2).alias("avg_duration"))
     wide = t.agg(*measures)
     return wide.unpivot([], wide.columns, "metric", "value")
 

@@ -17,10 +17,23 @@ from tripflow.functions.labels import OTHER_COMPANY
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_checked_counts: dict[tuple[int, tuple[str, ...]], int] = {}
+
+
+def dimension_rows(dim: DataFrame) -> int:
+    """Row count of a dimension, counted once per plan and input files in this process.
+
+    The key includes the dimension's input files, so a replaced file is counted again.
+    """
+    key = (dim.semanticHash(), tuple(sorted(dim.inputFiles())))
+    if key not in _checked_counts:
+        _checked_counts[key] = dim.count()
+    return _checked_counts[key]
+
+
 def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``dim`` for broadcast if its row count is within ``max_rows``."""
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if dimension_rows(dim) <= max_rows else dim
 
 
 def default_zone_name(zone_id: Column) -> Column:

@@ -24,12 +24,17 @@ def _boundaries(start: str, end: str) -> Column:
     return tc.minute_boundaries(F.col(start), F.col(end))
 
 
+def _boundaries_sql(start: str, end: str) -> str:
+    """Minute boundaries between two stamps, as SQL text for exact means."""
+    return f"(floor(unix_timestamp({r.col(end)}) / 60.0D) - floor(unix_timestamp({r.col(start)}) / 60.0D))"
+
+
 def _fare_ok() -> Column:
     return F.col("fare_amount").between(*FARE_RANGE)
 
 
-def _mean(col: Column, places: int = 2) -> Column:
-    return r.mean_of(col, places)
+def _mean(x: str, places: int = 2) -> Column:
+    return r.mean_of(x, places)
 
 
 # ---- yellow -----------------------------------------------------------------
@@ -43,24 +48,25 @@ def raw_yellow_kpis(raw: DataFrame, period: "Period | str") -> DataFrame:
                       & dur.between(1, 180))
     return kept.agg(
         F.count(F.lit(1)).alias("total_trips"),
-        _mean(F.col("fare_amount")).alias("avg_fare"), _mean(F.col("trip_distance")).alias("avg_distance"),
-        _mean(dur).alias("avg_duration_min"), _mean(F.col("passenger_count")).alias("avg_passengers"),
-        _mean(F.col("tip_amount")).alias("avg_tip"),
-        r.sum_rounded(F.col("fare_amount")).alias("total_base_fare"),
-        r.sum_rounded(F.col("tip_amount")).alias("total_tips"),
-        r.sum_rounded(F.col("tolls_amount")).alias("total_tolls"),
-        r.sum_rounded(F.col("mta_tax")).alias("total_mta_tax"),
-        r.sum_rounded(F.col("congestion_surcharge")).alias("total_congestion"),
-        r.sum_rounded(F.col("improvement_surcharge")).alias("total_improvement"),
-        r.sum_rounded(F.col("total_amount")).alias("total_revenue"))
+        _mean(r.col("fare_amount")).alias("avg_fare"), _mean(r.col("trip_distance")).alias("avg_distance"),
+        _mean(_boundaries_sql(YELLOW.start, YELLOW.end)).alias("avg_duration_min"),
+        _mean(r.col("passenger_count")).alias("avg_passengers"),
+        _mean(r.col("tip_amount")).alias("avg_tip"),
+        r.sum_rounded(r.col("fare_amount")).alias("total_base_fare"),
+        r.sum_rounded(r.col("tip_amount")).alias("total_tips"),
+        r.sum_rounded(r.col("tolls_amount")).alias("total_tolls"),
+        r.sum_rounded(r.col("mta_tax")).alias("total_mta_tax"),
+        r.sum_rounded(r.col("congestion_surcharge")).alias("total_congestion"),
+        r.sum_rounded(r.col("improvement_surcharge")).alias("total_improvement"),
+        r.sum_rounded(r.col("total_amount")).alias("total_revenue"))
 
 
 def raw_yellow_hourly(raw: DataFrame, period: "Period | str") -> DataFrame:
     p = Period.parse(period)
     kept = raw.filter(p.contains(F.col(YELLOW.start)) & _fare_ok())
     return (kept.groupBy(F.hour(F.col(YELLOW.start)).alias("hour_of_day"))
-            .agg(trips(), _mean(F.col("fare_amount")).alias("avg_fare"), _mean(F.col("tip_amount")).alias("avg_tip"),
-                 _mean(_boundaries(YELLOW.start, YELLOW.end)).alias("avg_duration"))
+            .agg(trips(), _mean(r.col("fare_amount")).alias("avg_fare"), _mean(r.col("tip_amount")).alias("avg_tip"),
+                 _mean(_boundaries_sql(YELLOW.start, YELLOW.end)).alias("avg_duration"))
             .transform(lambda d: sorted_small(d, "hour_of_day")))
 
 
@@ -68,14 +74,14 @@ def raw_yellow_daily(raw: DataFrame, period: "Period | str") -> DataFrame:
     p = Period.parse(period)
     kept = raw.filter(p.contains(F.col(YELLOW.start)))
     return (kept.groupBy(F.dayofmonth(F.col(YELLOW.start)).alias("day_of_month"))
-            .agg(trips(), _mean(F.col("fare_amount")).alias("avg_fare")).transform(lambda d: sorted_small(d, "day_of_month")))
+            .agg(trips(), _mean(r.col("fare_amount")).alias("avg_fare")).transform(lambda d: sorted_small(d, "day_of_month")))
 
 
 def raw_yellow_dow(raw: DataFrame, period: "Period | str") -> DataFrame:
     p = Period.parse(period)
     kept = raw.filter(p.contains(F.col(YELLOW.start)))
     agg = (kept.groupBy(tc.weekday_sunday0(F.col(YELLOW.start)).alias("dow_num"))
-           .agg(trips(), _mean(F.col("fare_amount")).alias("avg_fare"), _mean(F.col("tip_amount")).alias("avg_tip")))
+           .agg(trips(), _mean(r.col("fare_amount")).alias("avg_fare"), _mean(r.col("tip_amount")).alias("avg_tip")))
     # Sunday-0 number n is Monday-0 number (n + 6) % 7.
     named = agg.withColumn("day_name", tc.weekday_name((F.col("dow_num") + 6) % 7))
     return sorted_small(named.select("dow_num", "day_name", "trips", "avg_fare", "avg_tip"), "dow_num")
@@ -94,8 +100,8 @@ def _zone_top(kept: DataFrame, zones: DataFrame, k: int, measures: tuple[Column,
 def raw_yellow_top_zones(raw: DataFrame, zones: DataFrame, period: "Period | str", k: int = 15) -> DataFrame:
     p = Period.parse(period)
     kept = raw.filter(p.contains(F.col(YELLOW.start)) & _fare_ok())
-    return _zone_top(kept, zones, k, (_mean(F.col("fare_amount")).alias("avg_fare"),
-                                      _mean(F.col("trip_distance")).alias("avg_dist")))
+    return _zone_top(kept, zones, k, (_mean(r.col("fare_amount")).alias("avg_fare"),
+                                      _mean(r.col("trip_distance")).alias("avg_dist")))
 
 
 def raw_yellow_payment(raw: DataFrame, period: "Period | str") -> DataFrame:
@@ -110,7 +116,7 @@ def raw_yellow_payment(raw: DataFrame, period: "Period | str") -> DataFrame:
 def raw_yellow_revenue(raw: DataFrame, period: "Period | str") -> DataFrame:
     p = Period.parse(period)
     kept = raw.filter(p.year_contains(F.col(YELLOW.start)))
-    return kept.agg(*[r.sum_rounded(F.col(c)).alias(a) for c, a in YELLOW_REVENUE_PARTS])
+    return kept.agg(*[r.sum_rounded(r.col(c)).alias(a) for c, a in YELLOW_REVENUE_PARTS])
 
 
 # ---- green ------------------------------------------------------------------
@@ -119,22 +125,22 @@ def raw_green_kpis(raw: DataFrame, period: "Period | str") -> DataFrame:
     p = Period.parse(period)
     kept = raw.filter(p.year_contains(F.col(GREEN.start)) & _fare_ok()
                       & F.col("trip_distance").between(*DISTANCE_RANGE))
-    return kept.agg(F.count(F.lit(1)).alias("total_trips"), _mean(F.col("fare_amount")).alias("avg_fare"),
-                    _mean(F.col("trip_distance")).alias("avg_distance"),
-                    r.sum_rounded(F.col("total_amount")).alias("total_revenue"))
+    return kept.agg(F.count(F.lit(1)).alias("total_trips"), _mean(r.col("fare_amount")).alias("avg_fare"),
+                    _mean(r.col("trip_distance")).alias("avg_distance"),
+                    r.sum_rounded(r.col("total_amount")).alias("total_revenue"))
 
 
 def raw_green_hourly(raw: DataFrame, period: "Period | str") -> DataFrame:
     p = Period.parse(period)
     kept = raw.filter(p.year_contains(F.col(GREEN.start)))
     return (kept.groupBy(F.hour(F.col(GREEN.start)).alias("hour_of_day"))
-            .agg(trips(), _mean(F.col("fare_amount")).alias("avg_fare")).transform(lambda d: sorted_small(d, "hour_of_day")))
+            .agg(trips(), _mean(r.col("fare_amount")).alias("avg_fare")).transform(lambda d: sorted_small(d, "hour_of_day")))
 
 
 def raw_green_top_zones(raw: DataFrame, zones: DataFrame, period: "Period | str", k: int = 15) -> DataFrame:
     p = Period.parse(period)
     kept = raw.filter(p.year_contains(F.col(GREEN.start)))
-    return _zone_top(kept, zones, k, (_mean(F.col("fare_amount")).alias("avg_fare"),))
+    return _zone_top(kept, zones, k, (_mean(r.col("fare_amount")).alias("avg_fare"),))
 
 
 # ---- for-hire vehicles -----------------------------------------------------------
@@ -143,7 +149,8 @@ def raw_fhv_kpis(raw: DataFrame, period: "Period | str") -> DataFrame:
     p = Period.parse(period)
     dur = _boundaries(FHV.start, FHV.end)
     kept = raw.filter(p.contains(F.col(FHV.start)) & dur.between(1, 300))
-    return kept.agg(F.count(F.lit(1)).alias("total_trips"), _mean(dur).alias("avg_duration_min"),
+    return kept.agg(F.count(F.lit(1)).alias("total_trips"),
+                    _mean(_boundaries_sql(FHV.start, FHV.end)).alias("avg_duration_min"),
                     F.count_distinct(F.col("dispatching_base_num")).alias("unique_bases"))
 
 
@@ -151,7 +158,7 @@ def raw_fhv_hourly(raw: DataFrame, period: "Period | str") -> DataFrame:
     p = Period.parse(period)
     kept = raw.filter(p.contains(F.col(FHV.start)))
     return (kept.groupBy(F.hour(F.col(FHV.start)).alias("hour_of_day"))
-            .agg(trips(), _mean(_boundaries(FHV.start, FHV.end)).alias("avg_duration")).transform(lambda d: sorted_small(d, "hour_of_day")))
+            .agg(trips(), _mean(_boundaries_sql(FHV.start, FHV.end)).alias("avg_duration")).transform(lambda d: sorted_small(d, "hour_of_day")))
 
 
 def raw_fhv_top_bases(raw: DataFrame, period: "Period | str", k: int = 10) -> DataFrame:
@@ -167,12 +174,15 @@ def _bike_boundaries() -> Column:
     return tc.minute_boundaries(F.col(BIKE.start_ts), F.col(BIKE.end_ts))
 
 
+BIKE_BOUNDARIES_SQL = _boundaries_sql(BIKE.start_ts, BIKE.end_ts)
+
+
 def raw_bike_kpis(raw: DataFrame) -> DataFrame:
     parsed = with_parsed_stamps(raw)
     dur = _bike_boundaries()
     kept = parsed.filter(dur.between(1, 180))
     return kept.agg(
-        F.count(F.lit(1)).alias("total_trips"), _mean(dur).alias("avg_duration_min"),
+        F.count(F.lit(1)).alias("total_trips"), _mean(BIKE_BOUNDARIES_SQL).alias("avg_duration_min"),
         F.count_if(F.col("member_casual") == "member").alias("member_trips"),
         F.count_if(F.col("member_casual") == "casual").alias("casual_trips"),
         F.count_if(F.col("rideable_type") == "electric_bike").alias("electric_trips"),
@@ -184,26 +194,27 @@ def raw_bike_hourly(raw: DataFrame) -> DataFrame:
     dur = _bike_boundaries()
     kept = parsed.filter(dur.between(1, 180))
     return (kept.groupBy(F.hour(F.col(BIKE.start_ts)).alias("hour_of_day"))
-            .agg(trips(), _mean(dur).alias("avg_duration")).transform(lambda d: sorted_small(d, "hour_of_day")))
+            .agg(trips(), _mean(BIKE_BOUNDARIES_SQL).alias("avg_duration"))
+            .transform(lambda d: sorted_small(d, "hour_of_day")))
 
 
 def raw_bike_top_stations(raw: DataFrame, k: int = 20) -> DataFrame:
     parsed = with_parsed_stamps(raw).filter(F.col("start_station_name").isNotNull())
     agg = (parsed.groupBy(F.col("start_station_name").alias("station"))
-           .agg(trips(), _mean(_bike_boundaries()).alias("avg_duration")))
+           .agg(trips(), _mean(BIKE_BOUNDARIES_SQL).alias("avg_duration")))
     return top_k(agg, k, F.col("trips").desc(), F.col("station").asc_nulls_last())
 
 
 def raw_bike_user_type(raw: DataFrame) -> DataFrame:
     parsed = with_parsed_stamps(raw)
     return (parsed.groupBy(F.col("member_casual").alias("user_type"))
-            .agg(trips(), _mean(_bike_boundaries()).alias("avg_duration")))
+            .agg(trips(), _mean(BIKE_BOUNDARIES_SQL).alias("avg_duration")))
 
 
 def raw_bike_vehicle_type(raw: DataFrame) -> DataFrame:
     parsed = with_parsed_stamps(raw)
     return (parsed.groupBy(F.col("rideable_type").alias("bike_type"))
-            .agg(trips(), _mean(_bike_boundaries()).alias("avg_duration")))
+            .agg(trips(), _mean(BIKE_BOUNDARIES_SQL).alias("avg_duration")))
 
 
 # ---- cross-mode summary ------------------------------------------------------------
@@ -248,30 +259,30 @@ def combined_summary(spark, kpis_by_mode: dict[str, "DataFrame | None"],
 def yearly_kpis(raw: DataFrame, year: int) -> DataFrame:
     """Yellow trips of a year with fares in range: count, mean fare, billed revenue."""
     kept = raw.filter(year_range(F.col(YELLOW.start), year) & _fare_ok())
-    return kept.agg(F.count(F.lit(1)).alias("total_trips"), _mean(F.col("fare_amount")).alias("avg_fare"),
-                    r.sum_rounded(F.col("total_amount")).alias("total_revenue"))
+    return kept.agg(F.count(F.lit(1)).alias("total_trips"), _mean(r.col("fare_amount")).alias("avg_fare"),
+                    r.sum_rounded(r.col("total_amount")).alias("total_revenue"))
 
 
 def yearly_hourly(raw: DataFrame, year: int) -> DataFrame:
     kept = raw.filter(year_range(F.col(YELLOW.start), year))
     return (kept.groupBy(F.hour(F.col(YELLOW.start)).alias("hour"))
-            .agg(trips(), _mean(F.col("fare_amount")).alias("avg_fare"))
+            .agg(trips(), _mean(r.col("fare_amount")).alias("avg_fare"))
             .transform(lambda d: sorted_small(d, "hour")))
 
 
 def yearly_top_zones(raw: DataFrame, year: int, k: int = 15) -> DataFrame:
     kept = raw.filter(year_range(F.col(YELLOW.start), year))
-    agg = kept.groupBy("PULocationID").agg(trips(), _mean(F.col("fare_amount")).alias("avg_fare"))
+    agg = kept.groupBy("PULocationID").agg(trips(), _mean(r.col("fare_amount")).alias("avg_fare"))
     return top_k(agg, k, F.col("trips").desc(), F.col("PULocationID").asc_nulls_last())
 
 
-def unrounded_mean(col: Column) -> Column:
+def unrounded_mean(x: str) -> Column:
     """Mean of non-NULL values from the exact sum, so it does not depend on partitioning."""
-    return F.when(F.count(col) > 0, r.exact_sum(col).cast("double") / F.count(col))
+    return F.expr(f"CASE WHEN count({x}) > 0 THEN CAST({r.exact_sum_sql(x)} AS DOUBLE) / count({x}) END")
 
 
 def fare_by_passenger_count(raw: DataFrame) -> DataFrame:
-    return (raw.groupBy("passenger_count").agg(trips(), unrounded_mean(F.col("fare_amount")).alias("avg_fare"))
+    return (raw.groupBy("passenger_count").agg(trips(), unrounded_mean(r.col("fare_amount")).alias("avg_fare"))
             .orderBy(F.col("passenger_count").asc_nulls_last()))
 
 
@@ -282,7 +293,7 @@ def hourly_timeline(raw: DataFrame) -> DataFrame:
 
 
 def revenue_by_hour(raw: DataFrame) -> DataFrame:
-    exact = r.exact_sum(F.col("total_amount")).cast("double")
+    exact = F.expr(f"CAST({r.exact_sum_sql(r.col('total_amount'))} AS DOUBLE)")
     return (raw.groupBy(F.hour(F.col(YELLOW.start)).alias("hour_of_day")).agg(exact.alias("revenue"))
             .transform(lambda d: sorted_small(d, F.col("hour_of_day").asc_nulls_last())))
 

@@ -31,17 +31,18 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     NULL.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
+    exprs = []
     for field in schema.fields:
+        name = "`" + field.name.replace("`", "``") + "`"
         if field.name not in present:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            exprs.append(f"CAST(NULL AS {field.dataType.simpleString()}) AS {name}")
         elif present[field.name] == field.dataType:
-            cols.append(F.col(field.name))
+            exprs.append(name)
         else:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+            exprs.append(f"try_cast({name} AS {field.dataType.simpleString()}) AS {name}")
     declared = {f.name for f in schema.fields}
-    cols.extend(F.col(name) for name in df.columns if name not in declared)
-    return df.select(*cols)
+    exprs.extend("`" + c.replace("`", "``") + "`" for c in df.columns if c not in declared)
+    return df.selectExpr(*exprs)
 
 
 def scan_parquet(spark: SparkSession, path: "str | Sequence[str]", mode: "str | ModeProfile") -> DataFrame:

@@ -36,8 +36,8 @@ def hourly_state(trips: DataFrame, period: "Period | str") -> DataFrame:
     seconds = tc.elapsed_seconds(F.col(YELLOW.start), F.col(YELLOW.end))
     return (kept.groupBy(F.hour(F.col(YELLOW.start)).alias("hour_of_day"))
             .agg(F.count(F.lit(1)).alias("trips"),
-                 r.exact_sum(F.col("fare_amount")).alias("fare_sum"), F.count("fare_amount").alias("fare_n"),
-                 r.exact_sum(F.col("tip_amount")).alias("tip_sum"), F.count("tip_amount").alias("tip_n"),
+                 r.exact_sum(r.col("fare_amount")).alias("fare_sum"), F.count("fare_amount").alias("fare_n"),
+                 r.exact_sum(r.col("tip_amount")).alias("tip_sum"), F.count("tip_amount").alias("tip_n"),
                  F.sum(seconds).alias("sec_sum"), F.count(seconds).alias("sec_n")))
 
 
