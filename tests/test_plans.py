@@ -36,10 +36,15 @@ def test_no_python_evaluation(spark, medium, capsys, name):
 
 
 def test_fhv_dimensions_are_broadcast(spark, medium, capsys):
-    plan = plan_of(q.fhv_kpis(spark, medium), capsys)
+    plan = plan_of(q.fhv_companies(spark, medium), capsys)
     assert plan.count("BroadcastHashJoin") >= 3
 
 
+def test_fhv_reports_without_names_skip_the_lookups(spark, medium, capsys):
+    plan = plan_of(q.fhv_kpis(spark, medium), capsys)
+    assert "Join" not in plan
+
+
 def test_report_aggregates_partially_before_the_shuffle(spark, medium, capsys):
     plan = plan_of(q.yellow_top_zones(spark, medium), capsys)
     assert "partial_count" in plan and "TakeOrderedAndProject" in plan

@@ -73,17 +73,25 @@ def green_features(df: DataFrame, period: Period) -> DataFrame:
         *_source_sql(GREEN, period))
 
 
-def fhv_features(df: DataFrame, period: Period, zones: DataFrame, bases: DataFrame) -> DataFrame:
-    """FHV trips with integer zone ids, company, zone names, ride type and calendar features."""
+def fhv_features(df: DataFrame, period: Period, zones: DataFrame | None, bases: DataFrame | None) -> DataFrame:
+    """FHV trips with integer zone ids, company, zone names, ride type and calendar features.
+
+    Without ``zones`` and ``bases`` the company and zone names are left out, for
+    reports that need neither: the lookups are left joins Catalyst cannot drop.
+    """
     ids = df.selectExpr(*[f"try_cast(`{c}` AS INT) AS `{c}`" if c in ("PUlocationID", "DOlocationID") else _q(c)
                           for c in df.columns])
     base_cols = ids.columns
-    joined = with_company(ids, bases)
-    joined = with_zone_name(joined, zones, "PUlocationID", "pickup_zone")
-    joined = with_zone_name(joined, zones, "DOlocationID", "dropoff_zone")
+    lookups = []
+    joined = ids
+    if zones is not None and bases is not None:
+        joined = with_company(joined, bases)
+        joined = with_zone_name(joined, zones, "PUlocationID", "pickup_zone")
+        joined = with_zone_name(joined, zones, "DOlocationID", "dropoff_zone")
+        lookups = ["company", "pickup_zone", "dropoff_zone"]
     return joined.selectExpr(
         *[_q(c) for c in base_cols],
-        "company", "pickup_zone", "dropoff_zone",
+        *lookups,
         f"CASE WHEN `SR_Flag` = 1 THEN '{lb.SHARED_LABEL}' ELSE '{lb.SOLO_LABEL}' END AS shared_ride",
         *_time_sql(FHV.start, FHV.end),
         *_source_sql(FHV, period))
@@ -111,8 +119,6 @@ def enrich(df: DataFrame, mode: "str | ModeProfile", period: "Period | str",
     if prof is GREEN:
         return green_features(df, period)
     if prof is FHV:
-        if zones is None or bases is None:
-            raise ValueError("FHV features need the zone and base tables")
         return fhv_features(df, period, zones, bases)
     return bike_features(df, period)
 

@@ -46,11 +46,15 @@ def raw_trips_if_present(spark: SparkSession, data_dir: str, mode: str) -> DataF
     return try_read_trips(spark, data_dir, mode)
 
 
-def processed(spark: SparkSession, data_dir: str, mode: str, period: "Period | str") -> DataFrame:
-    """Lazy plan of a mode's processed trips for one month (nothing is written)."""
+def processed(spark: SparkSession, data_dir: str, mode: str, period: "Period | str",
+              lookups: bool = True) -> DataFrame:
+    """Lazy plan of a mode's processed trips for one month (nothing is written).
+
+    ``lookups=False`` leaves out the FHV company and zone-name joins.
+    """
     prof = profile(mode)
     cleaned = clean(raw_trips(spark, data_dir, prof.dataset), prof, period)
-    if prof.dataset == "fhv":
+    if prof.dataset == "fhv" and lookups:
         return enrich(cleaned, prof, period, zones(spark, data_dir), bases(spark, data_dir))
     return enrich(cleaned, prof, period)
 

@@ -92,15 +92,15 @@ def green_revenue(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERI
 
 
 def fhv_kpis(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    return curated.fhv_kpis(src.processed(spark, data_dir, "fhv", period))
+    return curated.fhv_kpis(src.processed(spark, data_dir, "fhv", period, lookups=False))
 
 
 def fhv_hourly(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    return curated.fhv_hourly(src.processed(spark, data_dir, "fhv", period))
+    return curated.fhv_hourly(src.processed(spark, data_dir, "fhv", period, lookups=False))
 
 
 def fhv_dow(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    return curated.fhv_dow(src.processed(spark, data_dir, "fhv", period))
+    return curated.fhv_dow(src.processed(spark, data_dir, "fhv", period, lookups=False))
 
 
 def fhv_top_zones(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD, k: int = 15) -> DataFrame:
@@ -112,7 +112,7 @@ def fhv_companies(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERI
 
 
 def fhv_shared(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    return curated.fhv_shared(src.processed(spark, data_dir, "fhv", period))
+    return curated.fhv_shared(src.processed(spark, data_dir, "fhv", period, lookups=False))
 
 
 def bike_kpis(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -272,7 +272,8 @@ def zone_matrix(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD
 
 
 def _all_modes(spark: SparkSession, data_dir: str, period: str) -> dict[str, DataFrame]:
-    return {m: src.processed(spark, data_dir, m, period) for m in MODE_ORDER}
+    """Every mode's processed trips; the cross-mode analyses use no FHV lookup."""
+    return {m: src.processed(spark, data_dir, m, period, lookups=False) for m in MODE_ORDER}
 
 
 def revenue_shares(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
