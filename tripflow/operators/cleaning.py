@@ -28,13 +28,16 @@ def with_parsed_stamps(df: DataFrame) -> DataFrame:
                          f"{tc.parse_stamp_sql(BIKE.end)} AS ended_at_ts")
 
 
-def duration_rule_sql(prof: ModeProfile) -> str:
-    seconds = tc.elapsed_seconds_sql(prof.start_ts, prof.end_ts)
+def duration_rule_sql(prof: ModeProfile, start: str | None = None, end: str | None = None) -> str:
+    """Duration test on the stamps ``start``/``end`` (SQL text; the profile's columns by default)."""
+    start = start or tc.q(prof.start_ts)
+    end = end or tc.q(prof.end_ts)
+    seconds = f"(unix_timestamp({end}) - unix_timestamp({start}))"
     return f"{seconds} BETWEEN {MIN_MINUTES * 60} AND {prof.max_minutes * 60}"
 
 
-def period_rule_sql(prof: ModeProfile, period: Period, text_prefilter: bool = True) -> str:
-    ts = tc.q(prof.start_ts)
+def period_rule_sql(prof: ModeProfile, period: Period, text_prefilter: bool = True, start: str | None = None) -> str:
+    ts = start or tc.q(prof.start_ts)
     rule = f"{ts} >= {tc.ntz_sql(period.start)} AND {ts} < {tc.ntz_sql(period.end)}"
     if prof.text_stamps and text_prefilter:
         # A pushable string range that every parseable start inside the period meets.
@@ -50,17 +53,22 @@ BIKE_PRESENCE_RULES = " AND ".join(f"`{c}` IS NOT NULL" for c in (
     "start_station_name", "end_station_name", "start_lat", "start_lng", "end_lat", "end_lng"))
 
 
-def row_rule_sql(mode: "str | ModeProfile", period: "Period | str | None", text_prefilter: bool = True) -> str:
-    """SQL predicate a monthly job keeps rows by; ``period=None`` drops the period test."""
+def row_rule_sql(mode: "str | ModeProfile", period: "Period | str | None", text_prefilter: bool = True,
+                 start: str | None = None, end: str | None = None) -> str:
+    """SQL predicate a monthly job keeps rows by; ``period=None`` drops the period test.
+
+    ``start``/``end`` replace the stamp columns with other SQL text.
+    """
     prof = profile(mode)
+    duration = duration_rule_sql(prof, start, end)
     if prof in (YELLOW, GREEN):
-        rule = f"{TAXI_VALUE_RULES} AND {duration_rule_sql(prof)}"
+        rule = f"{TAXI_VALUE_RULES} AND {duration}"
     elif prof is FHV:
-        rule = f"`PUlocationID` IS NOT NULL AND `DOlocationID` IS NOT NULL AND {duration_rule_sql(prof)}"
+        rule = f"`PUlocationID` IS NOT NULL AND `DOlocationID` IS NOT NULL AND {duration}"
     else:
-        rule = f"{duration_rule_sql(prof)} AND {BIKE_PRESENCE_RULES}"
+        rule = f"{duration} AND {BIKE_PRESENCE_RULES}"
     if period is not None:
-        rule = f"{period_rule_sql(prof, Period.parse(period), text_prefilter)} AND {rule}"
+        rule = f"{period_rule_sql(prof, Period.parse(period), text_prefilter, start)} AND {rule}"
     return rule
 
 
@@ -69,11 +77,44 @@ def row_rule(mode: "str | ModeProfile", period: "Period | str | None") -> Column
     return F.expr(row_rule_sql(mode, period))
 
 
+def bike_text_rule_sql(period: "Period | str | None") -> str:
+    """The bike row rule tested on the raw text stamps.
+
+    Both texts must have the stamp form first; for such text a plain cast
+    gives the parsed stamp, so the pattern is matched once per stamp instead
+    of once per use of the parsed value.
+    """
+    pattern = tc.STAMP_PATTERN.replace("\\", "\\\\")
+    form = f"`{BIKE.start}` RLIKE '{pattern}' AND `{BIKE.end}` RLIKE '{pattern}'"
+    start = f"try_cast(`{BIKE.start}` AS TIMESTAMP_NTZ)"
+    end = f"try_cast(`{BIKE.end}` AS TIMESTAMP_NTZ)"
+    rule = row_rule_sql(BIKE, period, text_prefilter=False, start=start, end=end)
+    if period is not None:
+        p = Period.parse(period)
+        lo, hi = p.start.strftime("%Y-%m-%d"), p.end.strftime("%Y-%m-%d")
+        form = f"`{BIKE.start}` >= '{lo}' AND `{BIKE.start}` < '{hi}' AND {form}"
+    return f"{form} AND {rule}"
+
+
+def bike_stamp_form_sql() -> str:
+    """Both bike stamp texts have the stamp form (after which a plain cast parses them)."""
+    pattern = tc.STAMP_PATTERN.replace("\\", "\\\\")
+    return f"`{BIKE.start}` RLIKE '{pattern}' AND `{BIKE.end}` RLIKE '{pattern}'"
+
+
+def with_cast_stamps(df: DataFrame) -> DataFrame:
+    """Parsed bike stamps for rows whose texts already have the stamp form."""
+    return df.selectExpr("*", f"try_cast(`{BIKE.start}` AS TIMESTAMP_NTZ) AS started_at_ts",
+                         f"try_cast(`{BIKE.end}` AS TIMESTAMP_NTZ) AS ended_at_ts")
+
+
 def clean(df: DataFrame, mode: "str | ModeProfile", period: "Period | str | None") -> DataFrame:
-    """Valid rows of a raw trip table; repeated rows stay."""
+    """Valid rows of a raw trip table; repeated rows stay.  Bike rows gain their parsed stamps."""
     prof = profile(mode)
     if prof.text_stamps:
-        df = with_parsed_stamps(df)
+        if "started_at_ts" in df.columns:
+            return df.filter(row_rule(prof, period))
+        return with_cast_stamps(df.filter(F.expr(bike_text_rule_sql(period))))
     return df.filter(row_rule(prof, period))
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tripflow.functions import labels as lb
 from tripflow.functions import rounding as r
 from tripflow.functions import timecols as tc
-from tripflow.operators.cleaning import DISTANCE_RANGE, FARE_RANGE, PASSENGER_RANGE, with_parsed_stamps
+from tripflow.operators.cleaning import (DISTANCE_RANGE, FARE_RANGE, PASSENGER_RANGE, bike_stamp_form_sql,
+                                        with_cast_stamps, with_parsed_stamps)
 from tripflow.operators.curated import YELLOW_REVENUE_PARTS, ranked, sorted_small, top_k, trips
 from tripflow.operators.lookups import with_zone_name
 from tripflow.period import Period, year_range
@@ -177,10 +178,15 @@ def _bike_boundaries() -> Column:
 BIKE_BOUNDARIES_SQL = _boundaries_sql(BIKE.start_ts, BIKE.end_ts)
 
 
+def raw_bike_up_to(raw: DataFrame, max_minutes: int = 180) -> DataFrame:
+    """Raw rides whose stamps both parse and lie 1 to ``max_minutes`` minute boundaries apart."""
+    cast = (f"(floor(unix_timestamp(try_cast(`{BIKE.end}` AS TIMESTAMP_NTZ)) / 60.0D) "
+            f"- floor(unix_timestamp(try_cast(`{BIKE.start}` AS TIMESTAMP_NTZ)) / 60.0D))")
+    return with_cast_stamps(raw.filter(F.expr(f"{bike_stamp_form_sql()} AND {cast} BETWEEN 1 AND {max_minutes}")))
+
+
 def raw_bike_kpis(raw: DataFrame) -> DataFrame:
-    parsed = with_parsed_stamps(raw)
-    dur = _bike_boundaries()
-    kept = parsed.filter(dur.between(1, 180))
+    kept = raw_bike_up_to(raw)
     return kept.agg(
         F.count(F.lit(1)).alias("total_trips"), _mean(BIKE_BOUNDARIES_SQL).alias("avg_duration_min"),
         F.count_if(F.col("member_casual") == "member").alias("member_trips"),
@@ -190,9 +196,7 @@ def raw_bike_kpis(raw: DataFrame) -> DataFrame:
 
 
 def raw_bike_hourly(raw: DataFrame) -> DataFrame:
-    parsed = with_parsed_stamps(raw)
-    dur = _bike_boundaries()
-    kept = parsed.filter(dur.between(1, 180))
+    kept = raw_bike_up_to(raw)
     return (kept.groupBy(F.hour(F.col(BIKE.start_ts)).alias("hour_of_day"))
             .agg(trips(), _mean(BIKE_BOUNDARIES_SQL).alias("avg_duration"))
             .transform(lambda d: sorted_small(d, "hour_of_day")))
