@@ -114,3 +114,26 @@ def test_processed_month_round_trip(spark, small, scratch):
     back = read_processed(spark, scratch, "2025-01").select(*t.columns)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, t.collect()), key=repr)
     assert os.path.isdir(f"{scratch}/data_month=2025-01")
+
+
+def test_discovered_inputs_and_missing_policy(spark, small, scratch):
+    import shutil
+    from tripflow.sources.readers import scan_discovered
+    nested = Path(scratch, "2025", "01")
+    nested.mkdir(parents=True)
+    shutil.copy(Path(small) / "green_trips.parquet", nested / "green_tripdata_2025-01.parquet")
+    found = scan_discovered(spark, scratch, "green_*.parquet", "green")
+    assert found.count() == src.raw_trips(spark, small, "green").count()
+    assert scan_discovered(spark, scratch, "yellow_*.parquet", "yellow") is None
+    with pytest.raises(FileNotFoundError):
+        scan_discovered(spark, scratch, "yellow_*.parquet", "yellow", on_missing="fail")
+
+
+def test_positional_union_keeps_duplicates(spark):
+    from tripflow.sources.readers import union_by_name, union_positional
+    a = spark.createDataFrame([(1, "x")], "id int, v string")
+    b = spark.createDataFrame([(1, "x")], "id int, v string")
+    c = spark.createDataFrame([("y",)], "v string")
+    assert union_positional([a, b]).count() == 2
+    rows = union_by_name([a, c]).collect()
+    assert [(r["id"], r["v"]) for r in rows] == [(1, "x"), (None, "y")]

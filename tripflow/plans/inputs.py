@@ -27,11 +27,11 @@ from tripflow.sources.schemas import (
 )
 
 
-_resolved: dict[tuple[int, str, str], DataFrame | None] = {}
+_resolved: dict[tuple[str, int, str, str], DataFrame | None] = {}
 
 
 def _once(spark: SparkSession, data_dir: str, name: str, read: Callable[[], DataFrame | None]) -> DataFrame | None:
-    key = (id(spark), data_dir.rstrip("/"), name)
+    key = (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"), name)
     if key not in _resolved:
         _resolved[key] = read()
     return _resolved[key]

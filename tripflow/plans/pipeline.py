@@ -9,19 +9,21 @@ to a new location.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import timecols as tc
+from tripflow.functions.rounding import pct
 from tripflow.operators import raw as rawops
 from tripflow.operators import warehouse as wh
 from tripflow.operators.cleaning import cleaning_count_row, with_parsed_stamps
 from tripflow.plans.monthly import MonthlyJobResult, run_monthly_job
 from tripflow.period import Period
 from tripflow.sources.schemas import MODE_ORDER, profile
-from tripflow.sources.sinks import sink_json, sink_report
+from tripflow.sources.sinks import sink_json, sink_reports
 
 # Columns of each mode's raw KPI row, as they appear in the cross-mode summary.
 RAW_KPI_COLUMNS = {
@@ -81,7 +83,6 @@ def cleaning_counts(raw_by_mode: dict[str, DataFrame], period: "Period | str") -
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    from tripflow.functions.rounding import pct
     return (out.select("mode", "rows_before", "rows_after",
                        (F.col("rows_before") - F.col("rows_after")).alias("rows_dropped"),
                        F.when(F.col("rows_before") > 0, pct(F.col("rows_after"), F.col("rows_before"), 2))
@@ -138,7 +139,7 @@ def run_raw_reports_job(spark: SparkSession, raw_by_mode: dict[str, "DataFrame |
     read back from the written KPI reports.
     """
     reports = raw_reports(raw_by_mode, zones, period)
-    paths = {name: sink_report(df, f"{out_dir}/reports", name) for name, df in reports.items()}
+    paths = sink_reports(reports, f"{out_dir}/reports")
     kpis = {m: (spark.read.parquet(paths[RAW_KPI_REPORT[m]]) if RAW_KPI_REPORT[m] in paths else None)
             for m in MODE_ORDER}
     flat = rawops.combined_summary(spark, kpis, RAW_KPI_COLUMNS)
@@ -178,9 +179,11 @@ def run_monthly_schedule(spark: SparkSession, raw_by_mode: dict[str, "DataFrame
     p = Period.parse(period)
     inputs = trip_inputs_check(spark, raw_by_mode, p)
     result = ScheduledRunResult(p.label, inputs)
-    for mode in MODE_ORDER:
-        result.jobs[mode] = run_monthly_job(spark, raw_by_mode[mode], mode, p, f"{out_root}/{mode}",
-                                            zones=zones, bases=bases)
+    # The four mode jobs are independent; their Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(MODE_ORDER)) as pool:
+        futures = {mode: pool.submit(run_monthly_job, spark, raw_by_mode[mode], mode, p, f"{out_root}/{mode}",
+                                     zones, bases) for mode in MODE_ORDER}
+        result.jobs = {mode: futures[mode].result() for mode in MODE_ORDER}
     result.raw_summary = run_raw_reports_job(spark, raw_by_mode, zones, p, f"{out_root}/raw")
     records = curated_kpi_records(spark, result.jobs, as_of)
     store = wh.kpi_upsert(current_store, records)
@@ -189,6 +192,3 @@ def run_monthly_schedule(spark: SparkSession, raw_by_mode: dict[str, "DataFrame
     result.kpi_records = records
     return result
 
-
-def hour_of(ts_col: str):
-    return tc.hour_of_day(F.col(ts_col))

@@ -9,6 +9,7 @@ partial month, and other months keep their files.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,18 @@ def sink_report(df: DataFrame, directory: str, name: str) -> str:
     return path
 
 
-def sink_reports(reports: Mapping[str, DataFrame], directory: str) -> dict[str, str]:
-    """One Parquet dataset per named report."""
-    return {name: sink_report(df, directory, name) for name, df in reports.items()}
+def sink_reports(reports: Mapping[str, DataFrame], directory: str, parallel: int = 4) -> dict[str, str]:
+    """One Parquet dataset per named report.
+
+    Reports are independent Spark jobs; up to ``parallel`` of them are submitted
+    at once from separate threads, so small report jobs share the cluster
+    instead of running one after another.
+    """
+    if parallel <= 1 or len(reports) <= 1:
+        return {name: sink_report(df, directory, name) for name, df in reports.items()}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(sink_report, df, directory, name) for name, df in reports.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def sink_json(df: DataFrame, path: str) -> str:
