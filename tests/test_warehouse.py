@@ -101,3 +101,14 @@ def test_stored_zone_latest_load_and_views(spark):
                                      "avg_fare double, avg_dist double, data_month string, recorded_at timestamp_ntz")
     got = [(r["zone_id"], r["load_id"], r["trips"]) for r in wh.stored_top_zones(df, None).collect()]
     assert got == [(5, 2, 99), (6, 4, 40)]
+
+
+def test_weekday_and_daily_table_rules(spark):
+    dow = spark.createDataFrame([("yellow", 0, "2025-01"), ("yellow", 7, "2025-01"), ("yellow", 0, "2025-01")],
+                                "dataset string, dow_num int, data_month string")
+    got = {r["rule"]: r["violations"] for r in wh.constraint_violations(dow, "weekday").collect()}
+    assert got == {"dataset_not_null": 0, "dow_not_null": 0, "dow_in_range": 1, "unique_key": 1}
+    daily = spark.createDataFrame([(None, 0, "2025-01"), ("green", 31, "2025-01")],
+                                  "dataset string, day_of_month int, data_month string")
+    got = {r["rule"]: r["violations"] for r in wh.constraint_violations(daily, "daily").collect()}
+    assert got == {"dataset_not_null": 1, "day_not_null": 0, "day_in_range": 1, "unique_key": 0}

@@ -170,19 +170,37 @@ def hourly_store_insert(current: DataFrame | None, loads: DataFrame) -> DataFram
     return insert_if_absent(current, accepted.select(*cols), HOURLY_KEY, order, cols)
 
 
-def hourly_constraint_violations(loads: DataFrame) -> DataFrame:
-    """Rows breaking each rule of the hourly table; one pass over the loads plus one key count."""
-    counts = loads.agg(
+# Rules of the warehouse report tables: key columns, the ranged column, its bounds and rule prefix.
+TABLE_RULES = {
+    "hourly": (HOURLY_KEY, "hour_of_day", (0, 23), "hour"),
+    "weekday": (("dataset", "dow_num", "data_month"), "dow_num", (0, 6), "dow"),
+    "daily": (("dataset", "day_of_month", "data_month"), "day_of_month", (1, 31), "day"),
+}
+
+
+def constraint_violations(rows: DataFrame, table: str) -> DataFrame:
+    """Rows breaking each rule of a warehouse report table, one count per rule, in one pass.
+
+    Rules: dataset not NULL, the ranged column not NULL, the ranged column
+    within its bounds, and the key unique (rows beyond the first of each key,
+    NULLs comparing equal).  A row can break several rules.
+    """
+    key, ranged, (lo, hi), prefix = TABLE_RULES[table]
+    counts = rows.agg(
         F.count_if(F.col("dataset").isNull()).alias("dataset_not_null"),
-        F.count_if(F.col("hour_of_day").isNull()).alias("hour_not_null"),
-        F.count_if(~F.col("hour_of_day").between(*HOUR_RANGE)).alias("hour_in_range"),
+        F.count_if(F.col(ranged).isNull()).alias(f"{prefix}_not_null"),
+        F.count_if(~F.col(ranged).between(lo, hi)).alias(f"{prefix}_in_range"),
         F.count(F.lit(1)).alias("_rows"),
         # a struct is never NULL, so keys with NULL parts still count, NULLs comparing equal
-        F.count_distinct(F.struct(*HOURLY_KEY)).alias("_keys"))
+        F.count_distinct(F.struct(*key)).alias("_keys"))
     wide = counts.withColumn("unique_key", F.col("_rows") - F.col("_keys"))
-    rules = ["dataset_not_null", "hour_not_null", "hour_in_range", "unique_key"]
-    return wide.select(*[F.col(c).cast("long").alias(c) for c in rules]) \
-               .unpivot([], rules, "rule", "violations")
+    rules = ["dataset_not_null", f"{prefix}_not_null", f"{prefix}_in_range", "unique_key"]
+    return wide.select(*[F.col(c).cast("long").alias(c) for c in rules]).unpivot([], rules, "rule", "violations")
+
+
+def hourly_constraint_violations(loads: DataFrame) -> DataFrame:
+    """Rows breaking each rule of the hourly table."""
+    return constraint_violations(loads, "hourly")
 
 
 def stored_hourly(table: DataFrame, dataset: str = "yellow") -> DataFrame:
