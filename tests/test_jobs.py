@@ -137,3 +137,14 @@ def test_positional_union_keeps_duplicates(spark):
     assert union_positional([a, b]).count() == 2
     rows = union_by_name([a, c]).collect()
     assert [(r["id"], r["v"]) for r in rows] == [(1, "x"), (None, "y")]
+
+
+@pytest.mark.parametrize("mode", ["yellow", "green", "fhv", "citibike"])
+def test_job_reports_equal_the_single_queries(spark, small, scratch, mode):
+    from tripflow.plans import queries as q
+    raw = src.raw_trips(spark, small, mode)
+    res = run_monthly_job(spark, raw, mode, "2025-01", scratch, src.zones(spark, small), src.bases(spark, small))
+    for name, path in res.report_paths.items():
+        stored = [tuple(r) for r in spark.read.parquet(path).collect()]
+        direct = [tuple(r) for r in getattr(q, name)(spark, small).collect()]
+        assert sorted(stored, key=repr) == sorted(direct, key=repr), name

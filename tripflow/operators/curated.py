@@ -238,6 +238,19 @@ def bike_duration_histogram(t: DataFrame, buckets: int = HISTOGRAM_BUCKETS) -> D
     return top_k(agg, buckets, F.col("duration_bucket_5min").asc_nulls_last())
 
 
+# Columns of the processed trips that each mode's reports read.
+REPORT_COLUMNS = {
+    "yellow": ("hour_of_day", "day_of_month", "day_of_week_num", "PULocationID", "payment_label", "vendor_label",
+               "fare_amount", "trip_distance", "duration_min", "passenger_count", "tip_amount", "tolls_amount",
+               "mta_tax", "congestion_surcharge", "improvement_surcharge", "total_amount"),
+    "green": ("hour_of_day", "day_of_week_num", "PULocationID", "trip_type_label", "fare_amount", "trip_distance",
+              "duration_min", "passenger_count", "tip_amount", "total_amount"),
+    "fhv": ("hour_of_day", "day_of_week_num", "pickup_zone", "company", "shared_ride", "duration_min",
+            "dispatching_base_num"),
+    "citibike": ("hour_of_day", "day_of_month", "day_of_week_num", "start_station_name", "end_station_name",
+                 "member_casual", "rideable_type", "duration_min", "distance_km"),
+}
+
 # Reports each monthly job writes, in order.
 YELLOW_REPORTS = ("yellow_kpis", "yellow_hourly", "yellow_daily", "yellow_dow", "yellow_top_zones",
                   "yellow_payment", "yellow_revenue", "yellow_vendor")
