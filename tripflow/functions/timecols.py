@@ -52,17 +52,6 @@ def parse_stamp(text: Column) -> Column:
     return F.when(trimmed.rlike(STAMP_PATTERN), trimmed.try_cast("timestamp_ntz"))
 
 
-def stamp_text_may_fall_in(text: Column, start_prefix: str, end_prefix: str) -> Column:
-    """Cheap string range that every parseable stamp inside the range satisfies.
-
-    Parseable stamps start with their ``YYYY-MM-DD`` date, so comparing the text
-    with the first dates of the range keeps every row that can parse into it.
-    Being a plain string range on the column, it reaches the Parquet scan as
-    pushed filters; the exact test on the parsed value still follows.
-    """
-    return (text >= F.lit(start_prefix)) & (text < F.lit(end_prefix))
-
-
 def hour_of_day(ts: Column) -> Column:
     return F.hour(ts)
 

@@ -19,14 +19,6 @@ from tripflow.period import Period
 from tripflow.sources.schemas import BIKE, FHV, GREEN, YELLOW, ModeProfile, profile
 
 
-def calendar_features(ts: Column) -> list[Column]:
-    """hour_of_day, day_of_month, day_of_week_num (Monday 0), ISO week_of_year."""
-    return [tc.hour_of_day(ts).alias("hour_of_day"),
-            tc.day_of_month(ts).alias("day_of_month"),
-            tc.weekday_monday0(ts).alias("day_of_week_num"),
-            tc.iso_week(ts).alias("week_of_year")]
-
-
 def _q(name: str) -> str:
     return tc.q(name)
 

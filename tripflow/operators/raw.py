@@ -171,10 +171,6 @@ def raw_fhv_top_bases(raw: DataFrame, period: "Period | str", k: int = 10) -> Da
 
 # ---- bike share -----------------------------------------------------------------
 
-def _bike_boundaries() -> Column:
-    return tc.minute_boundaries(F.col(BIKE.start_ts), F.col(BIKE.end_ts))
-
-
 BIKE_BOUNDARIES_SQL = _boundaries_sql(BIKE.start_ts, BIKE.end_ts)
 
 

@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions import timecols as tc
 from tripflow.functions.rounding import pct
 from tripflow.operators import raw as rawops
 from tripflow.operators import warehouse as wh

@@ -144,7 +144,3 @@ def read_trips(spark: SparkSession, data_dir: str, mode: "str | ModeProfile") ->
 def try_read_trips(spark: SparkSession, data_dir: str, mode: "str | ModeProfile") -> DataFrame | None:
     prof = profile(mode)
     return try_read_table(spark, data_dir, prof.table, prof.schema)
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 PARTITION_COLUMN = "data_month"
@@ -82,7 +81,3 @@ def sink_csv_snapshot(df: DataFrame, path: str, order: Sequence[Column | str]) -
 def sink_noop(df: DataFrame) -> None:
     """Run a plan to the end without storing anything (for timing)."""
     df.write.format("noop").mode("overwrite").save()
-
-
-def with_string_month(df: DataFrame, month: str) -> DataFrame:
-    return df.withColumn(PARTITION_COLUMN, F.lit(month))
