@@ -249,3 +249,18 @@ def test_sql_on_trips(spark, small):
     raw = src.raw_trips(spark, small, "yellow")
     assert sum(r["trips"] for r in rows) == raw.filter(
         "tpep_pickup_datetime >= '2025-01-01' AND tpep_pickup_datetime < '2025-02-01'").count()
+
+
+def test_station_balance_conserves_rides(spark, small):
+    rows = q.station_balance(spark, small).collect()
+    total = q.bike_kpis(spark, small).first()["total_trips"]
+    assert sum(r["departures"] for r in rows) == sum(r["arrivals"] for r in rows) == total
+    assert sum(r["net_flow"] for r in rows) == 0
+    nets = [r["net_flow"] for r in rows]
+    assert nets == sorted(nets)
+
+
+def test_weekly_kpis_total_the_month(spark, small):
+    rows = q.weekly_kpis(spark, small).collect()
+    for m in MODES:
+        assert sum(r["trips"] for r in rows if r["dataset"] == m) == KPI[m](spark, small).first()["total_trips"]

@@ -354,3 +354,31 @@ def month_over_month(valid_by_mode: Mapping[str, tuple[DataFrame, str]]) -> Data
                                  r.round_div((F.col("trips") - F.col("prev_trips")) * 100, F.col("prev_trips"), 1))
                           .alias("pct_change"))
             .orderBy("dataset", "month"))
+
+
+def weekly_kpis(by_mode: Mapping[str, DataFrame]) -> DataFrame:
+    """Per mode and ISO week of the month's valid trips: trips, mean duration, share of the month."""
+    per = stack_modes(by_mode, lambda t: t.groupBy("week_of_year").agg(
+        trips(), F.sum(duration_seconds()).alias("_s"), F.count(duration_seconds()).alias("_n")))
+    month = Window.partitionBy("dataset")
+    return (per.select("dataset", "week_of_year", "trips",
+                       r.round_div(F.col("_s"), F.col("_n") * 60, 2).alias("avg_duration"),
+                       r.pct(F.col("trips"), F.sum("trips").over(month), 1).alias("share_pct"))
+            .orderBy("dataset", "week_of_year"))
+
+
+def station_balance(t: DataFrame) -> DataFrame:
+    """Per bike station name: rides leaving, rides arriving and the net flow (arrivals minus departures).
+
+    Departures and arrivals are counted per name first, so the stacked rows
+    are at most two per station before the final grouping.
+    """
+    out = t.groupBy(F.col("start_station_name").alias("station")).agg(
+        F.count(F.lit(1)).alias("departures"), F.lit(0).cast("long").alias("arrivals"))
+    inn = t.groupBy(F.col("end_station_name").alias("station")).agg(
+        F.lit(0).cast("long").alias("departures"), F.count(F.lit(1)).alias("arrivals"))
+    both = out.unionByName(inn).groupBy("station").agg(F.sum("departures").alias("departures"),
+                                                        F.sum("arrivals").alias("arrivals"))
+    return (both.select("station", "departures", "arrivals",
+                        (F.col("arrivals") - F.col("departures")).alias("net_flow"))
+            .orderBy(F.col("net_flow").asc(), F.col("station").asc_nulls_last()))

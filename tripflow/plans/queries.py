@@ -569,3 +569,13 @@ def yellow_hourly_stream(spark: SparkSession, data_dir: str, period: str = DEFAU
     work = run_dir(spark, "yellow_hourly_stream")
     return run_hourly_stream(spark, data_dir, period, f"{work}/checkpoint", f"{work}/result",
                              glob="yellow_trips*.parquet")
+
+
+def weekly_kpis(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Trips, mean duration and share of the month per mode and ISO week."""
+    return insights.weekly_kpis(_all_modes(spark, data_dir, period))
+
+
+def station_balance(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Bike departures, arrivals and net flow per station for the month's valid rides."""
+    return insights.station_balance(src.processed(spark, data_dir, "citibike", period))
