@@ -148,3 +148,13 @@ def test_job_reports_equal_the_single_queries(spark, small, scratch, mode):
         stored = [tuple(r) for r in spark.read.parquet(path).collect()]
         direct = [tuple(r) for r in getattr(q, name)(spark, small).collect()]
         assert sorted(stored, key=repr) == sorted(direct, key=repr), name
+
+
+def test_raw_job_reports_equal_the_single_queries(spark, small, scratch):
+    from tripflow.plans import queries as q
+    raws = {m: src.raw_trips(spark, small, m) for m in ("yellow", "green", "fhv", "citibike")}
+    pipeline.run_raw_reports_job(spark, raws, src.zones(spark, small), "2025-01", scratch)
+    for path in sorted(Path(scratch, "reports").iterdir()):
+        stored = [tuple(r) for r in spark.read.parquet(str(path)).collect()]
+        direct = [tuple(r) for r in getattr(q, path.name)(spark, small).collect()]
+        assert sorted(stored, key=repr) == sorted(direct, key=repr), path.name
