@@ -44,3 +44,16 @@ def test_stream_matches_batch_across_restarts(spark, small, scratch):
     assert streamed == expected
     single = [tuple(r) for r in q.yellow_hourly(spark, small).collect()]
     assert sum(r[1] for r in streamed) > sum(r[1] for r in single)
+
+
+def test_stream_can_start_before_any_file_arrives(spark, small, scratch):
+    source = Path(scratch, "empty")
+    source.mkdir()
+    query = start_hourly_stream(spark, str(source), "2025-01", f"{scratch}/ck", f"{scratch}/out")
+    query.awaitTermination()
+    assert query.exception() is None
+    table = pq.read_table(Path(small) / "yellow_trips.parquet")
+    pq.write_table(table, source / "first.parquet")
+    start_hourly_stream(spark, str(source), "2025-01", f"{scratch}/ck", f"{scratch}/out").awaitTermination()
+    got = [tuple(r) for r in read_hourly_result(spark, f"{scratch}/out").collect()]
+    assert got == [tuple(r) for r in q.yellow_hourly(spark, small).collect()]

@@ -17,6 +17,7 @@ batch and round the totals with the same exact rules as the batch report.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,8 +56,9 @@ def start_hourly_stream(spark: SparkSession, source: str, period: "Period | str"
                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what is there and stops.
 
-    ``schema`` is the files' schema (read from the folder's files when omitted),
-    ``glob`` limits the files read from ``source``.
+    ``schema`` is the files' schema (read from the folder's files when omitted;
+    the declared yellow schema while the folder is still empty), ``glob``
+    limits the files read from ``source``.
     """
     reader = spark.readStream
     if glob:
@@ -65,7 +67,10 @@ def start_hourly_stream(spark: SparkSession, source: str, period: "Period | str"
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if schema is None:
         batch_reader = spark.read.option("pathGlobFilter", glob) if glob else spark.read
-        schema = batch_reader.parquet(source).schema
+        try:
+            schema = batch_reader.parquet(source).schema
+        except AnalysisException:
+            schema = YELLOW.schema
     stream = reader.schema(schema).parquet(source)
     state = hourly_state(stream, period)
 
