@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("yellow_trips", "green_trips", "fhv_trips", "bike_trips", "zones", "fhv_bases",
           "kpi_loads", "hourly_loads", "zone_loads")
-SQL_DIR = Path(__file__).resolve().parent.parent / "tripflow" / "plans" / "oracle"
+SQL_DIR = Path(__file__).resolve().parent.parent / "tripflow" / "plans" / "duckdb_sql"
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -52,13 +52,13 @@ def same_value(a, b, tol: float) -> bool:
     return a == b
 
 
-def diff_rows(spark_rows: list[tuple], oracle_rows: list[tuple], ordered: bool, tol: float = 1e-12) -> list[str]:
+def diff_rows(spark_rows: list[tuple], sql_rows: list[tuple], ordered: bool, tol: float = 1e-12) -> list[str]:
     """Human-readable differences; empty when the results agree."""
     problems = []
-    if len(spark_rows) != len(oracle_rows):
-        problems.append(f"row count {len(spark_rows)} != {len(oracle_rows)}")
+    if len(spark_rows) != len(sql_rows):
+        problems.append(f"row count {len(spark_rows)} != {len(sql_rows)}")
     a = [tuple(_norm(v) for v in r) for r in spark_rows]
-    b = [tuple(_norm(v) for v in r) for r in oracle_rows]
+    b = [tuple(_norm(v) for v in r) for r in sql_rows]
     if not ordered:
         a, b = sorted(a, key=_key), sorted(b, key=_key)
     for i, (ra, rb) in enumerate(zip(a, b)):
