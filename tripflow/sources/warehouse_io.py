@@ -54,3 +54,29 @@ def scan_warehouse(spark: SparkSession, table: str, schema: StructType, jdbc_url
 def sink_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:
     """Write rows to a database table."""
     df.write.jdbc(url, table, mode=mode, properties=properties or {})
+
+
+def publish_kpis(spark: SparkSession, records: DataFrame, jdbc_url: str, table: str, staging_dir: str,
+                 properties: dict | None = None) -> DataFrame:
+    """Merge long-form KPI records into a database table: same-day rows are updated, new ones inserted.
+
+    Spark's JDBC writer cannot upsert, so the current table is read, merged
+    with the records (:func:`tripflow.operators.warehouse.kpi_upsert`), and the
+    merged table is first written to ``staging_dir`` (a new folder in the
+    shared storage) so that overwriting the database table never reads from it
+    while writing.  Returns the merged table as staged.
+    """
+    from tripflow.operators.warehouse import kpi_upsert
+    from tripflow.sources.schemas import KPI_STORE_SCHEMA
+
+    try:
+        current = conform(read_jdbc(spark, jdbc_url, table, properties), KPI_STORE_SCHEMA) \
+            .select(*KPI_STORE_SCHEMA.fieldNames())
+    except Exception as exc:  # a table that does not exist yet starts empty
+        log.info("KPI table %s not readable (%s); starting it empty", table, exc)
+        current = None
+    merged = kpi_upsert(current, records)
+    merged.write.mode("errorifexists").parquet(staging_dir)
+    staged = spark.read.schema(KPI_STORE_SCHEMA).parquet(staging_dir)
+    staged.write.option("truncate", True).jdbc(jdbc_url, table, mode="overwrite", properties=properties or {})
+    return staged
