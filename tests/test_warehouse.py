@@ -112,3 +112,25 @@ def test_weekday_and_daily_table_rules(spark):
                                   "dataset string, day_of_month int, data_month string")
     got = {r["rule"]: r["violations"] for r in wh.constraint_violations(daily, "daily").collect()}
     assert got == {"dataset_not_null": 1, "day_not_null": 0, "day_in_range": 1, "unique_key": 0}
+
+
+def test_publish_merges_with_the_current_table(spark, scratch, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from tripflow.sources import warehouse_io
+    current = wh.kpi_upsert(None, loads(spark, [(1, "fhv", "total_trips", 5.0, "2025-01", D(2025, 2, 1, 8), None),
+                                                (2, "fhv", "avg_duration", 9.0, "2025-01", D(2025, 1, 30, 8), None)]))
+    written = {}
+    monkeypatch.setattr(warehouse_io, "read_jdbc", lambda spark, url, table, properties=None: current)
+
+    def fake_jdbc(self, url, table, mode=None, properties=None):
+        written["rows"] = rows_of(self._df)
+        written["mode"] = mode
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", fake_jdbc)
+    incoming = loads(spark, [(3, "fhv", "total_trips", 7.0, "2025-01", D(2025, 2, 1, 20), None)]) \
+        .drop("load_id", "updated_at")
+    staged = warehouse_io.publish_kpis(spark, incoming, "jdbc:test", "analytics_kpis", f"{scratch}/stage")
+    got = {(r["metric_name"], r["load_date"]): r["metric_value"] for r in staged.collect()}
+    assert got == {("total_trips", dt.date(2025, 2, 1)): 7.0, ("avg_duration", dt.date(2025, 1, 30)): 9.0}
+    assert written["mode"] == "overwrite" and len(written["rows"]) == 2
