@@ -76,15 +76,16 @@ def exact_sum(x: Expr, scale: int = VALUE_SCALE) -> Column:
 
 
 def round_div_sql(num: str, den: str, places: int, scale: int = VALUE_SCALE) -> str:
-    """SQL for ``num / den`` rounded half away from zero; see :func:`round_div`."""
+    """SQL for ``num / den`` rounded half away from zero; see :func:`round_div`.
+
+    ``div`` is Spark's integral division, exact on decimals; ``num`` appears
+    twice and ``den`` four times, which keeps the analysed plan small.
+    """
     n = f"CAST(({num}) AS DECIMAL(30,{scale}))"
     d = f"CAST(({den}) AS DECIMAL(30,{scale}))"
     two = 2 * 10 ** places
-    a = f"(abs({n}) * CAST({two} AS DECIMAL({len(str(two))},0)) + abs({d}))"
-    b = f"(abs({d}) * CAST(2 AS DECIMAL(1,0)))"
-    q = f"CAST(({a} - pmod({a}, {b})) / {b} AS DECIMAL(38,0))"
-    return (f"CASE WHEN {d} <> 0 THEN CAST(CASE WHEN ({n} < 0) <> ({d} < 0) AND {n} <> 0 THEN -{q} ELSE {q} END "
-            f"AS DOUBLE) / {float(10 ** places)}D END")
+    q = f"((abs({n}) * CAST({two} AS DECIMAL({len(str(two))},0)) + abs({d})) div (abs({d}) * CAST(2 AS DECIMAL(1,0))))"
+    return f"CASE WHEN {d} <> 0 THEN signum({n}) * signum({d}) * {q} / {float(10 ** places)}D END"
 
 
 def round_div(num: Expr, den: Expr, places: int, scale: int = VALUE_SCALE) -> Column:
