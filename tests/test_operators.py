@@ -1,4 +1,7 @@
-"""Row rules, features and lookups on small hand-made tables, including edge rows."""
+"""Row rules, features and lookups on small hand-made tables, including edge rows.
+
+Every trip, zone and base row here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Exact rounding against Python's Decimal, including halves and negative sums."""
+"""Exact rounding against Python's Decimal, including halves and negative sums (values made up for the tests)."""
 
 from __future__ import annotations
 

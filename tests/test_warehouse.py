@@ -1,4 +1,7 @@
-"""KPI store merges, hourly table inserts, snapshots and serving fallbacks."""
+"""KPI store merges, hourly table inserts, snapshots and serving fallbacks.
+
+Load records built in these tests are made up for them.
+"""
 
 from __future__ import annotations
 
