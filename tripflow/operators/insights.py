@@ -110,13 +110,14 @@ def airport_premium(t: DataFrame, zones: DataFrame) -> DataFrame:
     all_trips, all_fs, all_fn = (overall.select(c).scalar() for c in ("_all", "_all_fs", "_all_fn"))
     airports = zones.filter(F.col("zone_type") == "airport").select("zone_id", "zone_name")
     joined = airports.join(per_zone, F.col("PULocationID") == F.col("zone_id"), "left")
-    zone_mean = F.col("_fs").cast("double") / F.col("_fn")
-    all_mean = all_fs.cast("double") / all_fn
+    # (zone sum / zone count) / (all sum / all count), as one exact quotient
+    multiple = r.round_div(F.col("_fs") * all_fn.cast("decimal(20,0)"),
+                           F.col("_fn").cast("decimal(20,0)") * all_fs, 2)
     n = F.coalesce(F.col("trips"), F.lit(0)).cast("long")
     return sorted_small(joined.select(
         F.col("zone_id"), F.col("zone_name"), n.alias("trips"),
         r.round_div(F.col("_fs"), F.col("_fn"), 2).alias("avg_fare"),
-        r.round_half_away(F.try_divide(zone_mean, all_mean), 2).alias("fare_multiple"),
+        F.when(F.col("_fn") > 0, multiple).alias("fare_multiple"),
         F.when(all_trips > 0, r.pct(n, all_trips, 2)).alias("trip_share_pct")), "zone_id")
 
 
