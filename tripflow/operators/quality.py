@@ -125,8 +125,9 @@ def _quality_flags(raw: DataFrame, mode: "str | ModeProfile", period: Period) ->
 def quality_scorecard(raw_by_mode: Mapping[str, DataFrame], period: "Period | str") -> DataFrame:
     """Per mode and overall: records, days covered and five row percentages.
 
-    complete_pct: no tested column NULL; outlier_pct: a range rule fails
-    (NULL values count as failing); location_pct: both trip ends present;
+    complete_pct: no tested column NULL; outlier_pct: a present value breaks
+    its range rule (duration, and for taxis fare, distance and passengers;
+    NULLs are left to completeness); location_pct: both trip ends present;
     time_valid_pct: start in the period and a valid duration; fare_valid_pct:
     fare in range, taxis only.  Percentages have 2 places.
     """
