@@ -48,3 +48,11 @@ def test_fhv_reports_without_names_skip_the_lookups(spark, medium, capsys):
 def test_report_aggregates_partially_before_the_shuffle(spark, medium, capsys):
     plan = plan_of(q.yellow_top_zones(spark, medium), capsys)
     assert "partial_count" in plan and "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("mode", ["yellow", "green", "fhv", "citibike"])
+def test_processed_trips_need_no_shuffle(spark, medium, capsys, mode):
+    from tripflow.plans import inputs as src
+    plan = plan_of(src.processed(spark, medium, mode, "2025-01"), capsys)
+    assert "Exchange" not in plan or "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan
+    assert "SortMergeJoin" not in plan
