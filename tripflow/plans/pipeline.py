@@ -171,8 +171,9 @@ def run_raw_reports_job(spark: SparkSession, raw_by_mode: dict[str, "DataFrame |
     """
     kept = raw_report_inputs(raw_by_mode, period)
     try:
-        for df in kept.values():
-            df.count()  # one scan per mode fills the kept columns before the reports read them
+        # one scan per mode fills the kept columns before the reports read them; the modes fill side by side
+        with ThreadPoolExecutor(max_workers=max(1, len(kept))) as pool:
+            list(pool.map(lambda df: df.count(), kept.values()))
         reports = raw_reports(kept, zones, period)
         paths = sink_reports(reports, f"{out_dir}/reports")
     finally:

@@ -51,7 +51,7 @@ def sink_report(df: DataFrame, directory: str, name: str) -> str:
     return path
 
 
-def sink_reports(reports: Mapping[str, DataFrame], directory: str, parallel: int = 4) -> dict[str, str]:
+def sink_reports(reports: Mapping[str, DataFrame], directory: str, parallel: int = 8) -> dict[str, str]:
     """One Parquet dataset per named report.
 
     Reports are independent Spark jobs; up to ``parallel`` of them are submitted
