@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,8 +37,6 @@ def haversine_km_sql(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
 
 def grid_cell(lat: Column, lng: Column, cell_m: float, ref_lat: float) -> tuple[Column, Column]:
     """Equirectangular projection to metres, binned into square cells."""
-    import math
-
     x = F.lit(EARTH_RADIUS_M) * F.radians(lng) * F.lit(math.cos(math.radians(ref_lat)))
     y = F.lit(EARTH_RADIUS_M) * F.radians(lat)
     return F.floor(x / F.lit(float(cell_m))), F.floor(y / F.lit(float(cell_m)))

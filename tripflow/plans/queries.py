@@ -22,7 +22,7 @@ from tripflow.plans import pipeline
 from tripflow.plans.monthly import run_monthly_job
 from tripflow.plans.sql import PAYMENT_MIX_SQL, register_tables, sql_query
 from tripflow.session import run_dir
-from tripflow.sources.schemas import HOURLY_TABLE_SCHEMA, KPI_STORE_SCHEMA, MODE_ORDER
+from tripflow.sources.schemas import HOURLY_TABLE_SCHEMA, KPI_STORE_SCHEMA, MODE_ORDER, profile
 from tripflow.sources.sinks import sink_csv_snapshot
 from tripflow.sources.warehouse_io import scan_warehouse
 from tripflow.streaming.hourly import run_hourly_stream
@@ -349,7 +349,6 @@ def trip_correlations(spark: SparkSession, data_dir: str, period: str = DEFAULT_
 
 
 def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripflow.sources.schemas import profile
     return insights.month_over_month({m: (src.valid_rows_any_month(spark, data_dir, m), profile(m).start_ts)
                                       for m in MODE_ORDER})
 
