@@ -30,8 +30,16 @@ from tripflow.sources.schemas import (
 _resolved: dict[tuple[str, int, str, str], DataFrame | None] = {}
 
 
+def _session_key(spark: SparkSession) -> tuple[str, int]:
+    try:
+        app = spark.sparkContext.applicationId
+    except Exception:  # sessions without a local SparkContext (Spark Connect) are keyed by identity alone
+        app = ""
+    return app, id(spark)
+
+
 def _once(spark: SparkSession, data_dir: str, name: str, read: Callable[[], DataFrame | None]) -> DataFrame | None:
-    key = (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"), name)
+    key = (*_session_key(spark), data_dir.rstrip("/"), name)
     if key not in _resolved:
         _resolved[key] = read()
     return _resolved[key]

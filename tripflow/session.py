@@ -39,13 +39,18 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint folder, so that later calls and ``DataFrame.checkpoint`` agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        root = tempfile.mkdtemp(prefix="tripflow-")
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception:  # no local SparkContext (Spark Connect): the folder can only come from the setting
+        context = None
+    if context is not None and context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
+    root = tempfile.mkdtemp(prefix="tripflow-")
+    if context is not None:
+        context.setCheckpointDir(root)
+    return root
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
