@@ -54,3 +54,20 @@ def test_sum_rounded_and_empty_input(spark):
 def test_pct_null_when_whole_is_zero(spark):
     df = spark.createDataFrame([(1, 3), (0, 0), (2, 3)], "a long, b long")
     assert [x["p"] for x in df.select(r.pct(F.col("a"), F.col("b"), 1).alias("p")).collect()] == [33.3, None, 66.7]
+
+
+def test_sql_text_quotient_handles_signs(spark):
+    rows = [(1, -3), (-1, -3), (5, -10), (-5, 10), (0, -7), (2, 0), (None, 4)]
+    df = spark.createDataFrame(rows, "a long, b long")
+    got = [r["q"] for r in df.select(r.round_div("a", "b", 1).alias("q")).collect()]
+    assert got[:4] == [-0.3, 0.3, -0.5, -0.5]
+    assert got[4] == 0.0 and got[5] is None and got[6] is None
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(cents, min_size=1, max_size=8), st.integers(min_value=1, max_value=4))
+def test_sql_text_and_column_paths_agree(spark, values, places):
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    text = df.agg(r.mean_of("x", places).alias("m")).first()["m"]
+    cols = df.agg(r.mean_of(F.col("x"), places).alias("m")).first()["m"]
+    assert text == cols == expected_mean(values, places)
