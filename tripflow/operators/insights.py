@@ -208,13 +208,29 @@ def pickup_density(t: DataFrame, cell_m: float = 150.0, ref_lat: float = 40.73)
             .orderBy("cell_x", "cell_y"))
 
 
+def per_column_counts(t: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Trips per value of each column in one pass: grouping sets, one set per column.
+
+    Returns ``category`` (the column name), ``value`` (as text; NULL is a value
+    of its own) and ``trips``; ``grouping_id`` tells a NULL value from a
+    column that is not grouped in that row.
+    """
+    cols = list(columns)
+    n = len(cols)
+    gid = F.grouping_id(*cols)
+    agg = t.groupingSets([[c] for c in cols], *cols).agg(trips(), gid.alias("_gid"))
+    category, value = None, None
+    for i, c in enumerate(cols):
+        mine = F.col("_gid") == ((1 << n) - 1 - (1 << (n - 1 - i)))
+        category = F.when(mine, F.lit(c)) if category is None else category.when(mine, F.lit(c))
+        value = F.when(mine, F.col(c).cast("string")) if value is None else value.when(mine, F.col(c).cast("string"))
+    return agg.select(category.alias("category"), value.alias("value"), "trips")
+
+
 def category_shares(by_dataset: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """Trips and share per value of each category column, within each dataset."""
-    frames = []
-    for dataset, (t, columns) in by_dataset.items():
-        for col in columns:
-            frames.append(t.groupBy(F.col(col).cast("string").alias("value")).agg(trips())
-                          .select(F.lit(dataset).alias("dataset"), F.lit(col).alias("category"), "value", "trips"))
+    """Trips and share per value of each category column, within each dataset (one pass per dataset)."""
+    frames = [per_column_counts(t, columns).select(F.lit(dataset).alias("dataset"), "category", "value", "trips")
+              for dataset, (t, columns) in by_dataset.items()]
     stacked = frames[0]
     for f in frames[1:]:
         stacked = stacked.unionByName(f)
@@ -292,16 +308,17 @@ def mode_comparison(by_mode: Mapping[str, DataFrame], baseline: str = "yellow")
 
 
 def peak_periods(by_mode: Mapping[str, DataFrame]) -> DataFrame:
-    hours = hourly_counts(by_mode)
-    dows = stack_modes(by_mode, lambda t: t.groupBy("day_of_week_num").agg(trips()))
-    peak_h = hours.groupBy("dataset").agg(
-        F.max_by("hour_of_day", F.struct(F.col("trips"), -F.col("hour_of_day"))).alias("peak_hour"),
-        F.max("trips").alias("peak_hour_trips"))
-    peak_d = dows.groupBy("dataset").agg(
-        F.max_by("day_of_week_num", F.struct(F.col("trips"), -F.col("day_of_week_num"))).alias("peak_dow"),
-        F.max("trips").alias("peak_dow_trips"))
-    return (peak_h.join(peak_d, "dataset")
-            .select("dataset", "peak_hour", "peak_hour_trips", "peak_dow", "peak_dow_trips").orderBy("dataset"))
+    """Busiest hour and weekday per mode; one pass per mode counts both."""
+    counts = stack_modes(by_mode, lambda t: per_column_counts(t, ["hour_of_day", "day_of_week_num"]))
+    slot = F.col("value").cast("int")
+    peaks = counts.groupBy("dataset").agg(
+        F.max_by(F.when(F.col("category") == "hour_of_day", slot),
+                 F.when(F.col("category") == "hour_of_day", F.struct(F.col("trips"), -slot))).alias("peak_hour"),
+        F.max(F.when(F.col("category") == "hour_of_day", F.col("trips"))).alias("peak_hour_trips"),
+        F.max_by(F.when(F.col("category") == "day_of_week_num", slot),
+                 F.when(F.col("category") == "day_of_week_num", F.struct(F.col("trips"), -slot))).alias("peak_dow"),
+        F.max(F.when(F.col("category") == "day_of_week_num", F.col("trips"))).alias("peak_dow_trips"))
+    return peaks.select("dataset", "peak_hour", "peak_hour_trips", "peak_dow", "peak_dow_trips").orderBy("dataset")
 
 
 def mode_hour_grid(spark: SparkSession, modes: Sequence[str]) -> DataFrame:
