@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tripflow.functions import rounding as r
 from tripflow.functions.geo import grid_cell
@@ -100,25 +101,32 @@ def demand_heatmap(t: DataFrame, period: "Period | str") -> DataFrame:
 def airport_premium(t: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and fare of each airport zone against all kept trips.
 
-    Totals over all trips are scalar subqueries; Spark merges them into one
-    aggregate over the trips.
+    The trips are aggregated once, per pickup zone.  Airport zones without trips
+    are added to that aggregate with zero counts, and the totals over all trips
+    are window sums over the aggregated zone rows, so the trips are scanned once.
     """
+    money = DecimalType(38, 6)
     per_zone = t.groupBy("PULocationID").agg(trips(), r.exact_sum(r.col("fare_amount")).alias("_fs"),
                                               F.count("fare_amount").alias("_fn"))
-    overall = t.agg(F.count(F.lit(1)).alias("_all"), r.exact_sum(r.col("fare_amount")).alias("_all_fs"),
-                    F.count("fare_amount").alias("_all_fn"))
-    all_trips, all_fs, all_fn = (overall.select(c).scalar() for c in ("_all", "_all_fs", "_all_fn"))
     airports = zones.filter(F.col("zone_type") == "airport").select("zone_id", "zone_name")
-    joined = airports.join(per_zone, F.col("PULocationID") == F.col("zone_id"), "left")
+    padded = per_zone.unionByName(airports.select(
+        F.col("zone_id").alias("PULocationID"), F.lit(0).cast("long").alias("trips"),
+        F.lit(None).cast(money).alias("_fs"), F.lit(0).cast("long").alias("_fn")))
+    every = Window.partitionBy()
+    zone_rows = (padded.groupBy("PULocationID")
+                 .agg(F.sum("trips").alias("trips"), F.sum("_fs").alias("_fs"), F.sum("_fn").alias("_fn"))
+                 .select("*", F.sum("trips").over(every).alias("_all"), F.sum("_fs").over(every).alias("_all_fs"),
+                         F.sum("_fn").over(every).alias("_all_fn")))
+    joined = airports.join(zone_rows, F.col("PULocationID") == F.col("zone_id"), "inner")
     # (zone sum / zone count) / (all sum / all count), as one exact quotient
-    multiple = r.round_div(F.col("_fs") * all_fn.cast("decimal(20,0)"),
-                           F.col("_fn").cast("decimal(20,0)") * all_fs, 2)
-    n = F.coalesce(F.col("trips"), F.lit(0)).cast("long")
+    multiple = r.round_div(F.col("_fs") * F.col("_all_fn").cast("decimal(20,0)"),
+                           F.col("_fn").cast("decimal(20,0)") * F.col("_all_fs"), 2)
+    n = F.col("trips").cast("long")
     return sorted_small(joined.select(
         F.col("zone_id"), F.col("zone_name"), n.alias("trips"),
         r.round_div(F.col("_fs"), F.col("_fn"), 2).alias("avg_fare"),
         F.when(F.col("_fn") > 0, multiple).alias("fare_multiple"),
-        F.when(all_trips > 0, r.pct(n, all_trips, 2)).alias("trip_share_pct")), "zone_id")
+        F.when(F.col("_all") > 0, r.pct(n, F.col("_all"), 2)).alias("trip_share_pct")), "zone_id")
 
 
 def daily_anomalies(t: DataFrame, period: "Period | str", start_col: str, threshold: float = 20.0) -> DataFrame:
@@ -295,16 +303,16 @@ def mode_figures(t: DataFrame, taxi: bool) -> DataFrame:
 
 
 def mode_comparison(by_mode: Mapping[str, DataFrame], baseline: str = "yellow") -> DataFrame:
+    """Each mode's figures against the baseline mode's; the baseline comes from a window over the figures."""
     figures = stack_modes(by_mode, lambda t: mode_figures(t, "fare_amount" in t.columns))
-    base = figures.filter(F.col("dataset") == baseline).select(F.col("metric").alias("_bm"),
-                                                               F.col("value").alias("baseline_value"))
-    joined = figures.join(F.broadcast(base.coalesce(1)), F.col("metric") == F.col("_bm"), "left")
-    bv = F.col("baseline_value")
-    ok = bv.isNotNull() & (bv != 0)
-    ratio = F.when(ok, r.round_div(r.as_decimal(F.col("value")), r.as_decimal(bv), 2))
-    diff = F.when(ok, r.round_div((r.as_decimal(F.col("value")) - r.as_decimal(bv)) * 100, r.as_decimal(bv), 1))
-    return joined.select("dataset", "metric", "value", "baseline_value", ratio.alias("ratio"),
-                         diff.alias("pct_diff")).orderBy("dataset", "metric")
+    bv = F.max(F.when(F.col("dataset") == baseline, F.col("value"))).over(Window.partitionBy("metric"))
+    with_base = figures.withColumn("baseline_value", bv)
+    base = F.col("baseline_value")
+    ok = base.isNotNull() & (base != 0)
+    ratio = F.when(ok, r.round_div(r.as_decimal(F.col("value")), r.as_decimal(base), 2))
+    diff = F.when(ok, r.round_div((r.as_decimal(F.col("value")) - r.as_decimal(base)) * 100, r.as_decimal(base), 1))
+    return with_base.select("dataset", "metric", "value", "baseline_value", ratio.alias("ratio"),
+                           diff.alias("pct_diff")).orderBy("dataset", "metric")
 
 
 def peak_periods(by_mode: Mapping[str, DataFrame]) -> DataFrame:
@@ -356,7 +364,11 @@ def time_band_modes(by_mode: Mapping[str, DataFrame], start: int = 6, end: int =
 
 
 def month_over_month(valid_by_mode: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Trips per dataset and start month, with the change from the calendar month before."""
+    """Trips per dataset and start month, with the change from the calendar month before.
+
+    The previous month's count comes from a window over each dataset's monthly
+    rows, used only when that row is exactly one calendar month earlier.
+    """
     frames = []
     for mode, (df, start_col) in valid_by_mode.items():
         frames.append(df.groupBy(F.trunc(F.col(start_col), "month").alias("_m")).agg(trips())
@@ -364,13 +376,14 @@ def month_over_month(valid_by_mode: Mapping[str, tuple[DataFrame, str]]) -> Data
     counts = frames[0]
     for f in frames[1:]:
         counts = counts.unionByName(f)
-    prev = counts.select(F.col("dataset").alias("_pd"), F.add_months(F.col("_m"), 1).alias("_pm"),
-                         F.col("trips").alias("prev_trips"))
-    joined = counts.join(prev, (F.col("dataset") == F.col("_pd")) & (F.col("_m") == F.col("_pm")), "left")
-    return (joined.select("dataset", F.date_format(F.col("_m"), "yyyy-MM").alias("month"), "trips", "prev_trips",
-                          F.when(F.col("prev_trips") > 0,
-                                 r.round_div((F.col("trips") - F.col("prev_trips")) * 100, F.col("prev_trips"), 1))
-                          .alias("pct_change"))
+    w = Window.partitionBy("dataset").orderBy("_m")
+    adjacent = F.lag("_m").over(w) == F.add_months(F.col("_m"), -1)
+    prev = F.when(adjacent, F.lag("trips").over(w))
+    with_prev = counts.select("dataset", "_m", "trips", prev.alias("prev_trips"))
+    return (with_prev.select("dataset", F.date_format(F.col("_m"), "yyyy-MM").alias("month"), "trips", "prev_trips",
+                             F.when(F.col("prev_trips") > 0,
+                                    r.round_div((F.col("trips") - F.col("prev_trips")) * 100, F.col("prev_trips"), 1))
+                             .alias("pct_change"))
             .orderBy("dataset", "month"))
 
 
