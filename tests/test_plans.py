@@ -56,3 +56,17 @@ def test_processed_trips_need_no_shuffle(spark, medium, capsys, mode):
     plan = plan_of(src.processed(spark, medium, mode, "2025-01"), capsys)
     assert "Exchange" not in plan or "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan
     assert "SortMergeJoin" not in plan
+
+
+SINGLE_SCAN = ["yellow_kpis", "zone_matrix", "category_shares", "peak_periods", "airport_premium", "month_over_month",
+               "mode_comparison", "hourly_growth", "station_balance", "revenue_breakdown", "quality_scorecard",
+               "weekly_kpis", "segment_contrast", "trip_correlations", "demand_heatmap"]
+
+
+@pytest.mark.parametrize("name", SINGLE_SCAN)
+def test_each_fact_table_is_scanned_once(spark, medium, capsys, name):
+    import re
+    from collections import Counter
+    plan = plan_of(getattr(q, name)(spark, medium), capsys)
+    scans = Counter(re.findall(r"Location: InMemoryFileIndex \[[^\]]*/(\w+)\.parquet\]", plan))
+    assert all(n == 1 for table, n in scans.items() if table not in ("zones", "fhv_bases")), scans

@@ -401,15 +401,15 @@ def weekly_kpis(by_mode: Mapping[str, DataFrame]) -> DataFrame:
 def station_balance(t: DataFrame) -> DataFrame:
     """Per bike station name: rides leaving, rides arriving and the net flow (arrivals minus departures).
 
-    Departures and arrivals are counted per name first, so the stacked rows
-    are at most two per station before the final grouping.
+    Departures and arrivals are counted in one grouping-sets pass over the
+    rides, then folded into one row per station name.
     """
-    out = t.groupBy(F.col("start_station_name").alias("station")).agg(
-        F.count(F.lit(1)).alias("departures"), F.lit(0).cast("long").alias("arrivals"))
-    inn = t.groupBy(F.col("end_station_name").alias("station")).agg(
-        F.lit(0).cast("long").alias("departures"), F.count(F.lit(1)).alias("arrivals"))
-    both = out.unionByName(inn).groupBy("station").agg(F.sum("departures").alias("departures"),
-                                                        F.sum("arrivals").alias("arrivals"))
-    return (both.select("station", "departures", "arrivals",
-                        (F.col("arrivals") - F.col("departures")).alias("net_flow"))
-            .orderBy(F.col("net_flow").asc(), F.col("station").asc_nulls_last()))
+    counts = per_column_counts(t, ["start_station_name", "end_station_name"])
+    out = F.when(F.col("category") == "start_station_name", F.col("trips")).otherwise(0)
+    inn = F.when(F.col("category") == "end_station_name", F.col("trips")).otherwise(0)
+    both = counts.groupBy(F.col("value").alias("station")).agg(F.sum(out).alias("departures"),
+                                                               F.sum(inn).alias("arrivals"))
+    return (both.select("station", F.col("departures").cast("long").alias("departures"),
+                        F.col("arrivals").cast("long").alias("arrivals"),
+                        (F.col("arrivals") - F.col("departures")).cast("long").alias("net_flow"))
+            .orderBy(F.col("net_flow").asc(), F.col("station").asc_nulls_last()))
\ No newline at end of file

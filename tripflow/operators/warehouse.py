@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import rounding as r
@@ -122,10 +122,9 @@ def revenue_breakdown(store: DataFrame, dataset: str = "yellow",
     latest = (store.filter((F.col("dataset") == dataset) & F.col("metric_name").isin(wanted))
               .groupBy("data_month", "metric_name")
               .agg(F.max_by("metric_value", F.struct("load_date", "recorded_at")).alias("value")))
-    totals = latest.filter(F.col("metric_name") == "total_revenue").select(
-        F.col("data_month").alias("_t_month"), F.col("value").alias("_t_total"))
-    parts = latest.filter(F.col("metric_name").isin(list(components)))
-    joined = parts.join(totals, F.col("data_month").eqNullSafe(F.col("_t_month")), "left")
+    # each month's total revenue, spread over that month's rows by a window
+    total = F.max(F.when(F.col("metric_name") == "total_revenue", F.col("value"))).over(Window.partitionBy("data_month"))
+    joined = latest.withColumn("_t_total", total).filter(F.col("metric_name").isin(list(components)))
     pct = F.when(F.col("_t_total") != 0,
                  r.round_div(r.as_decimal(F.col("value")) * 100, r.as_decimal(F.col("_t_total")), 1))
     return (joined.select("data_month", F.col("metric_name").alias("component"),
