@@ -147,12 +147,3 @@ def pct(part: Expr, whole: Expr, places: int = 1) -> Column:
     part = F.expr(part) if isinstance(part, str) else part
     whole = F.expr(whole) if isinstance(whole, str) else whole
     return round_div(part.cast("decimal(30,0)") * 100, whole, places)
-
-
-def round_half_away(value: Column, places: int) -> Column:
-    """Round a double half away from zero on its shortest decimal form.
-
-    Spark's ``round`` on a double already rounds the shortest decimal text of
-    the value with HALF_UP, which is half away from zero.
-    """
-    return F.round(value, places)

@@ -70,10 +70,6 @@ def weekday_sunday0(ts: Column) -> Column:
     return F.dayofweek(ts) - 1
 
 
-def iso_week(ts: Column) -> Column:
-    return F.weekofyear(ts)
-
-
 def weekday_name(monday0: Column) -> Column:
     """Full English name for a Monday-0 weekday number."""
     return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), monday0 + 1)
