@@ -2,7 +2,8 @@
 
 Jobs write intermediate and output tables under the folder the cluster names
 in ``spark.checkpoint.dir``, which every executor can reach.  Only when that
-setting is absent (a laptop, a test) is a fresh local folder created and set.
+setting is absent from a local session (a laptop, a test) is a fresh local
+folder created and set.
 """
 
 from __future__ import annotations
@@ -35,22 +36,20 @@ def local_session(cores: int | str = "*", app: str = "tripflow", **conf: str) ->
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder from ``spark.checkpoint.dir``.
 
-    When the session names none, a new local folder is created and set as the
-    checkpoint folder, so that later calls and ``DataFrame.checkpoint`` agree.
+    A local session that names none gets a new local folder, which is also set
+    as its checkpoint folder, so that later calls and ``DataFrame.checkpoint``
+    agree.  Any other session without the setting is an error: its executors
+    would each write to a disk of their own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    try:
-        context = spark.sparkContext
-    except Exception:  # no local SparkContext (Spark Connect): the folder can only come from the setting
-        context = None
-    if context is not None and context.getCheckpointDir():
-        return context.getCheckpointDir().rstrip("/")
-    root = tempfile.mkdtemp(prefix="tripflow-")
-    if context is not None:
-        context.setCheckpointDir(root)
-    return root
+    if not spark.conf.get("spark.master", "").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripflow-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
