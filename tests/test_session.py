@@ -21,7 +21,7 @@ def test_named_folder_is_used():
     assert shared_dir(FakeSession(spark_master="yarn", spark_checkpoint_dir="hdfs://x/shared/")) == "hdfs://x/shared"
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://host"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[3,2,1024]"])
 def test_cluster_without_a_shared_folder_is_an_error(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(FakeSession(spark_master=master))
