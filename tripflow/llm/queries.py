@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.language import fit_language_model, predicted_language
+from tripflow.llm.simhash import near_duplicates
 from tripflow.sources.readers import read_table
 
 
@@ -20,3 +21,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(docs.filter(~F.col("held_out")))
     found = docs.select("doc_id", "held_out", predicted_language(docs, model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash over three-word shingles and its group at up to three differing bits."""
+    found = near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
