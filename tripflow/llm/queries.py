@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.decontamination import contained_items
 from tripflow.llm.language import fit_language_model, predicted_language
 from tripflow.llm.simhash import near_duplicates
 from tripflow.sources.readers import read_table
@@ -27,3 +28,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash over three-word shingles and its group at up to three differing bits."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item with at most one edit in twenty characters, a row for each item."""
+    docs = read_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", contained_items(docs, read_table(spark, data_dir, "benchmark")).alias("found"))
+    return found.select("doc_id", F.inline("found"))
