@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.decontamination import contained_items
 from tripflow.llm.language import fit_language_model, predicted_language
+from tripflow.llm.secrets import with_secrets
 from tripflow.llm.simhash import near_duplicates
 from tripflow.sources.readers import read_table
 
@@ -35,3 +36,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", contained_items(docs, read_table(spark, data_dir, "benchmark")).alias("found"))
     return found.select("doc_id", F.inline("found"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the three general kinds, their digest, and all spans.
+
+    A span reads ``kind:start:end``; the digest is the SHA-256 of the general kinds' spans.
+    """
+    general = ("assign", "access", "hex")
+    found = with_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in general],
+                        F.sha2(written(of(*general)), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
