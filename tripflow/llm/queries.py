@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.decontamination import contained_items
 from tripflow.llm.language import fit_language_model, predicted_language
+from tripflow.llm.mixing import mix_sources
 from tripflow.llm.secrets import with_secrets
 from tripflow.llm.simhash import near_duplicates
 from tripflow.sources.readers import read_table
@@ -54,3 +55,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in general],
                         F.sha2(written(of(*general)), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+
+
+def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, those of small sources up to twice, in block order for each pass."""
+    return mix_sources(read_table(spark, data_dir, "documents"))
