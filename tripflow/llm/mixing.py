@@ -119,8 +119,11 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key
 
 
 def _in_blocks(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Rows with what is planned for their source and the number of their block."""
-    joined = rows.join(plan, rows["__source"].eqNullSafe(plan["source"])).drop(plan["source"])
+    """Rows with what is planned for their source and the number of their block.
+
+    The plan has one row per source and was made in the driver, so it is small enough to broadcast.
+    """
+    joined = rows.join(F.broadcast(plan), rows["__source"].eqNullSafe(plan["source"])).drop(plan["source"])
     return joined.withColumn("__block", F.pmod("__draw", "blocks")).drop("blocks")
 
 
