@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,21 @@ from tripflow.llm.language import fit_language_model, predicted_language
 from tripflow.llm.mixing import mix_sources
 from tripflow.llm.secrets import with_secrets
 from tripflow.llm.simhash import near_duplicates
+from tripflow.llm.tokens import token_count
+from tripflow.llm.urls import SiteRule, url_host, url_path, url_verdict
 from tripflow.sources.readers import read_table
 
+#: Verdicts for whole sites or parts of them.
+SITE_RULES = (
+    SiteRule("net/", "block"),
+    SiteRule("example.net/en/", "allow"),
+    SiteRule("example.com/de/", "block"),
+    SiteRule("org/fr/", "allow"),
+)
+#: Hosts with a label that only advertisers and link farms use, and pages that are never content.
+BLOCKED_URLS = tuple(f"{start}{label}.**" for label in ("ads-track", "cheap-pills", "free-bets", "spam-farm")
+                     for start in ("", "*.")) + ("*/cgi-bin/**", "*/wp-admin/**", "*/wp-login.php")
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones.
@@ -60,3 +75,24 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, those of small sources up to twice, in block order for each pass."""
     return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None,
+                    limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens.
+
+    The tokenizer is ``byte_bpe_50k.json`` in ``tokenizer_dir``, by default the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, data_dir, "documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counts = docs.select("doc_id", size.alias("n_bytes"), token_count(docs["text"], path).alias("n_tokens"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding site rule and verdict for the address of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
+    verdict = url_verdict(F.col("host"), F.col("path"), SITE_RULES, BLOCKED_URLS)
+    return pages.withColumn("found", verdict).select("page_id", "host", "path", "found.rule", "found.verdict")
