@@ -14,6 +14,8 @@ from tripflow.llm.secrets import with_secrets
 from tripflow.llm.simhash import near_duplicates
 from tripflow.llm.tokens import token_count
 from tripflow.llm.urls import SiteRule, url_host, url_path, url_verdict
+from tripflow.llm.warc import read_archives, with_revisits, write_archives
+from tripflow.session import run_dir
 from tripflow.sources.readers import read_table
 
 #: Verdicts for whole sites or parts of them.
@@ -96,3 +98,22 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     verdict = url_verdict(F.col("host"), F.col("path"), SITE_RULES, BLOCKED_URLS)
     return pages.withColumn("found", verdict).select("page_id", "host", "path", "found.rule", "found.verdict")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, date: str = "2025-01-31T00:00:00Z") -> DataFrame:
+    """Write all pages to web archives, read these back and say what each page's record holds.
+
+    Pages with the same content refer to the one with the largest id. A record that
+    did not come back sound stops the job.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    pages = with_revisits(pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")))
+    name = F.lit("urn:page:")
+    path = run_dir(spark, "page-archives")
+    write_archives(pages.select(F.concat(name, F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
+                                "url", "payload", F.concat(name, "refers_to").alias("refers_to")), path, date)
+    records = read_archives(spark, path)
+    sound = F.when(F.col("error").isNull(), F.col("record_id")).otherwise(F.raise_error(F.concat_ws(": ", "archive", "error")))
+    return records.select(
+        F.regexp_extract(sound, r"^urn:page:(.*)$", 1).try_cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+        "record_type", F.substring_index("refers_to", ":", -1).try_cast("long").alias("refers_to"))
