@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripflow.llm.decontamination import contained_items
 from tripflow.llm.language import fit_language_model, predicted_language
 from tripflow.llm.mixing import mix_sources
+from tripflow.llm.neighbours import nearest_neighbours
 from tripflow.llm.secrets import with_secrets
 from tripflow.llm.simhash import near_duplicates
 from tripflow.llm.tokens import token_count
@@ -117,3 +118,9 @@ def archived_pages(spark: SparkSession, data_dir: str, date: str = "2025-01-31T0
     return records.select(
         F.regexp_extract(sound, r"^urn:page:(.*)$", 1).try_cast("long").alias("page_id"), "payload_bytes", "payload_digest",
         "record_type", F.substring_index("refers_to", ":", -1).try_cast("long").alias("refers_to"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every vector whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"))
