@@ -13,6 +13,7 @@ from tripflow.llm.mixing import mix_sources
 from tripflow.llm.neighbours import nearest_neighbours
 from tripflow.llm.secrets import with_secrets
 from tripflow.llm.simhash import near_duplicates
+from tripflow.llm.substrings import repeated_passages
 from tripflow.llm.tokens import token_count
 from tripflow.llm.urls import SiteRule, url_host, url_path, url_verdict
 from tripflow.llm.warc import read_archives, with_revisits, write_archives
@@ -124,3 +125,8 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors to every vector whose id is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of each document that one with a smaller id has as well."""
+    return repeated_passages(read_table(spark, data_dir, "documents"))
