@@ -107,9 +107,9 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key
         own = weights[name] * total
         times = max(1, math.ceil(own / held - 1e-9))
         plan.append((name, max(1, round(held / block_tokens)), times, own - (times - 1) * held))
-    plan = docs.sparkSession.createDataFrame(plan, "source string, blocks long, times int, last double")
+    plan = docs.sparkSession.createDataFrame(plan, "__for string, __blocks long, __times int, __last double")
     order = _block_order(_in_blocks(counts, plan), seed)
-    dealt = _in_blocks(sized, plan).drop("times", "last")
+    dealt = _in_blocks(sized, plan)
     order = order.withColumnsRenamed({"__source": "__of", "__block": "__number"})
     read = dealt.join(order, dealt["__source"].eqNullSafe(order["__of"]) & (dealt["__block"] == order["__number"]))
     read = read.select(*sized.columns, F.explode("__reads").alias("__read"))
@@ -123,8 +123,8 @@ def _in_blocks(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
     The plan has one row per source and was made in the driver, so it is small enough to broadcast.
     """
-    joined = rows.join(F.broadcast(plan), rows["__source"].eqNullSafe(plan["source"])).drop(plan["source"])
-    return joined.withColumn("__block", F.pmod("__draw", "blocks")).drop("blocks")
+    joined = rows.join(F.broadcast(plan), rows["__source"].eqNullSafe(plan["__for"]))
+    return joined.withColumn("__block", F.pmod("__draw", "__blocks"))
 
 
 def _block_order(counts: DataFrame, seed: int) -> DataFrame:
@@ -134,12 +134,12 @@ def _block_order(counts: DataFrame, seed: int) -> DataFrame:
     block, the last draw that still belongs to it (``cut``).
     """
     block = ["__source", "__block"]
-    sizes = stored(counts.groupBy(*block, "times", "last").agg(F.sum("n_tokens").alias("tokens")), "source-blocks")
-    each = sizes.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
+    sizes = stored(counts.groupBy(*block, "__times", "__last").agg(F.sum("n_tokens").alias("tokens")), "source-blocks")
+    each = sizes.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("__times") - 1)))
     shuffled = Window.partitionBy("__source", "epoch").orderBy(F.xxhash64(F.lit(seed), "epoch", "__block"), "__block")
     each = each.withColumns({"position": F.row_number().over(shuffled),
-                             "room": F.col("last") - F.sum("tokens").over(shuffled) + F.col("tokens")})
-    final = F.col("epoch") == F.col("times") - 1
+                             "room": F.col("__last") - F.sum("tokens").over(shuffled) + F.col("tokens")})
+    final = F.col("epoch") == F.col("__times") - 1
     each = stored(each.filter(~final | (F.col("room") > 0)), "block-order")
     ending = each.filter(final & (F.col("room") < F.col("tokens")))
     ending = ending.select(F.col("__source").alias("of"), F.col("__block").alias("number"), "room", "epoch")

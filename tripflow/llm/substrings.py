@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripflow.llm.storage import stored
 
 #: A chunk has 2**AVERAGE_BITS bytes beyond the shortest on average.
-AVERAGE_BITS = 5
+AVERAGE_BITS = 4
 SHORTEST = 16
 LONGEST = 256
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uint32)
