@@ -25,7 +25,7 @@ def test_yellow_job_writes_month_reports_and_kpi_record(spark, small, scratch):
     res = run_monthly_job(spark, raw, "yellow", "2025-01", scratch, zones)
     assert res.rows_before == raw.count()
     assert res.rows_after == q_total(spark, small) == res.processed(spark).count()
-    assert sorted(res.report_paths) == sorted(curated.YELLOW_REPORTS)
+    assert sorted(res.report_paths) == sorted(curated.mode_reports("yellow", res.processed(spark), src.zones(spark, small)))
     assert Path(scratch, "processed", "data_month=2025-01").is_dir()
     record = [json.loads(line) for p in Path(res.kpi_path).glob("part-*.json") for line in p.read_text().splitlines()]
     assert len(record) == 1 and record[0]["total_trips"] == res.rows_after

@@ -194,13 +194,3 @@ def test_conform_casts_and_passes_extra_columns(spark):
     out = conform(df, YELLOW_SCHEMA)
     assert out.columns[:len(YELLOW_SCHEMA.fields)] == YELLOW_SCHEMA.fieldNames() and out.columns[-1] == "note"
     assert out.first()["VendorID"] == 1
-
-
-def test_checked_broadcast_falls_back_above_bound(spark, capsys):
-    dim = spark.range(10)
-    spark.range(100).join(lookups.checked_broadcast(dim, max_rows=100), "id").explain("extended")
-    hinted = capsys.readouterr().out
-    spark.range(100).join(lookups.checked_broadcast(dim, max_rows=5), "id").explain("extended")
-    plain = capsys.readouterr().out
-    assert "ResolvedHint (strategy=broadcast)" in hinted
-    assert "ResolvedHint (strategy=broadcast)" not in plain

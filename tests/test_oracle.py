@@ -11,6 +11,10 @@ from tests.compare import SQL_DIR, diff_rows, duckdb_rows
 from tripflow.plans import queries as q
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+# Reports sorted by trips; their order is part of the result.
+RANKED = {"yellow_payment", "yellow_vendor", "green_trip_type", "fhv_companies", "fhv_shared", "bike_user_type",
+          "bike_vehicle_type", "raw_yellow_payment", "zone_fare_ranking", "busiest_hours",
+          *(n for n in NAMES if "_top_" in n)}
 SCALES = ("sf0.001", "sf0.01", "odd")
 
 
@@ -23,7 +27,7 @@ def test_query_matches_sql(spark, data_root, name, scale):
     df = getattr(q, name)(spark, str(folder))
     cols, expected = duckdb_rows(str(folder), (SQL_DIR / f"{name}.sql").read_text())
     assert list(df.columns) == cols
-    problems = diff_rows([tuple(r) for r in df.collect()], expected, ordered=False)
+    problems = diff_rows([tuple(r) for r in df.collect()], expected, ordered=name in RANKED)
     assert not problems, "\n".join(problems)
 
 

@@ -35,9 +35,13 @@ def test_no_python_evaluation(spark, medium, capsys, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_fhv_dimensions_are_broadcast(spark, medium, capsys):
-    plan = plan_of(q.fhv_companies(spark, medium), capsys)
-    assert plan.count("BroadcastHashJoin") >= 3
+@pytest.mark.parametrize("name", ["fhv_top_zones", "fhv_companies"])
+def test_fhv_names_join_totals_only(spark, medium, capsys, name):
+    getattr(q, name)(spark, medium).explain("simple")
+    lines = capsys.readouterr().out.splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    assert sum("Join" in line for line in lines) == 1
+    assert any("HashAggregate" in line for line in lines[join:]), "names are joined below the first aggregate"
 
 
 def test_fhv_reports_without_names_skip_the_lookups(spark, medium, capsys):

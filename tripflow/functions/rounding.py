@@ -140,6 +140,16 @@ def sum_rounded(x: Expr, places: int = 0) -> Column:
     return round_money(exact_sum(x), places)
 
 
+def mean_value(total: Column, count: Column) -> Column:
+    """``total / count`` with 18 decimals, for comparing means whose totals and counts may be very large."""
+    return F.when(count != 0, total.cast(DecimalType(38, 18)) / count.cast(DecimalType(20, 0)))
+
+
+def round_value(value: Column, places: int) -> Column:
+    """A value made of means, rounded half away from zero; the last three of its decimals are not trusted."""
+    return F.round(F.round(value, 15), places).cast("double")
+
+
 def pct(part: Expr, whole: Expr, places: int = 1) -> Column:
     """``100 * part / whole`` for integer counts, exactly rounded; NULL if whole is 0."""
     if isinstance(part, str) and isinstance(whole, str):

@@ -23,7 +23,7 @@ WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturd
 RUSH_HOURS = ((7, 9), (16, 19))
 
 # Text accepted as a trip stamp: date, a blank or T, time, optional fraction.
-STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def epoch_seconds(ts: Column) -> Column:

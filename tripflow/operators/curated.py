@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import rounding as r
 from tripflow.functions.timecols import weekday_name
 from tripflow.operators.features import DURATION_SECONDS_SQL, duration_seconds
-from tripflow.operators.lookups import with_zone_name
+from tripflow.operators.lookups import with_company, with_zone_name
 
 
 def trips() -> Column:
@@ -78,6 +78,11 @@ def top_zones(t: DataFrame, zones: DataFrame, k: int, id_col: str = "PULocationI
     return sorted_small(with_zone_name(best, zones, id_col), *order)
 
 
+def daily(t: DataFrame) -> DataFrame:
+    """Trips per day of the month, with the mean fare where the mode has fares."""
+    return by_key(t, "day_of_month", *([avg2("fare_amount", "avg_fare")] if "fare_amount" in t.columns else []))
+
+
 # ---- yellow -----------------------------------------------------------------
 
 def yellow_kpis(t: DataFrame) -> DataFrame:
@@ -183,6 +188,28 @@ def fhv_companies(t: DataFrame) -> DataFrame:
     return ranked(t.groupBy("company").agg(trips(), avg_duration()), "company")
 
 
+def _named_totals(t: DataFrame, key: str) -> DataFrame:
+    """Trips and whole seconds per key, to be added up once the keys have names."""
+    return t.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.expr(f"sum({DURATION_SECONDS_SQL})").alias("secs"),
+                              F.expr(f"count({DURATION_SECONDS_SQL})").alias("timed"))
+
+
+def _added_up(named: DataFrame, name: str) -> DataFrame:
+    return named.groupBy(name).agg(F.sum("n").alias("trips"),
+                                   r.round_div(F.sum("secs"), F.sum("timed") * 60, 2).alias("avg_duration"))
+
+
+def fhv_top_zones_of_ids(t: DataFrame, zones: DataFrame, k: int = 15) -> DataFrame:
+    """:func:`fhv_top_zones` for trips without zone names; only totals per zone id are joined with names."""
+    named = with_zone_name(_named_totals(t, "PUlocationID"), zones, "PUlocationID", "pickup_zone")
+    return top_k(_added_up(named, "pickup_zone"), k, F.col("trips").desc(), F.col("pickup_zone").asc_nulls_last())
+
+
+def fhv_companies_of_bases(t: DataFrame, bases: DataFrame) -> DataFrame:
+    """:func:`fhv_companies` for trips without companies; only totals per base are joined with companies."""
+    return ranked(_added_up(with_company(_named_totals(t, "dispatching_base_num"), bases), "company"), "company")
+
+
 def fhv_shared(t: DataFrame) -> DataFrame:
     return ranked(t.groupBy("shared_ride").agg(trips()), "shared_ride")
 
@@ -238,28 +265,6 @@ def bike_duration_histogram(t: DataFrame, buckets: int = HISTOGRAM_BUCKETS) -> D
     return top_k(agg, buckets, F.col("duration_bucket_5min").asc_nulls_last())
 
 
-# Columns of the processed trips that each mode's reports read.
-REPORT_COLUMNS = {
-    "yellow": ("hour_of_day", "day_of_month", "day_of_week_num", "PULocationID", "payment_label", "vendor_label",
-               "fare_amount", "trip_distance", "duration_min", "passenger_count", "tip_amount", "tolls_amount",
-               "mta_tax", "congestion_surcharge", "improvement_surcharge", "total_amount"),
-    "green": ("hour_of_day", "day_of_week_num", "PULocationID", "trip_type_label", "fare_amount", "trip_distance",
-              "duration_min", "passenger_count", "tip_amount", "total_amount"),
-    "fhv": ("hour_of_day", "day_of_week_num", "pickup_zone", "company", "shared_ride", "duration_min",
-            "dispatching_base_num"),
-    "citibike": ("hour_of_day", "day_of_month", "day_of_week_num", "start_station_name", "end_station_name",
-                 "member_casual", "rideable_type", "duration_min", "distance_km"),
-}
-
-# Reports each monthly job writes, in order.
-YELLOW_REPORTS = ("yellow_kpis", "yellow_hourly", "yellow_daily", "yellow_dow", "yellow_top_zones",
-                  "yellow_payment", "yellow_revenue", "yellow_vendor")
-GREEN_REPORTS = ("green_kpis", "green_hourly", "green_dow", "green_top_zones", "green_trip_type", "green_revenue")
-FHV_REPORTS = ("fhv_kpis", "fhv_hourly", "fhv_dow", "fhv_top_zones", "fhv_companies", "fhv_shared")
-BIKE_REPORTS = ("bike_kpis", "bike_hourly", "bike_dow", "bike_daily", "bike_top_start_stations",
-                "bike_top_end_stations", "bike_user_type", "bike_vehicle_type", "bike_duration_histogram")
-
-
 def mode_reports(mode: str, t: DataFrame, zones: DataFrame | None = None) -> dict[str, DataFrame]:
     """All curated reports of one mode, by name (lazy)."""
     if mode == "yellow":
@@ -280,6 +285,19 @@ def mode_reports(mode: str, t: DataFrame, zones: DataFrame | None = None) -> dic
             "bike_vehicle_type": bike_vehicle_type(t), "bike_duration_histogram": bike_duration_histogram(t)}
 
 
+def station_pairs(t: DataFrame) -> DataFrame:
+    """Rides and mean duration per start and end station; each direction is a pair of its own."""
+    return t.groupBy("start_station_name", "end_station_name").agg(trips(), avg_duration())
+
+
+def zone_pair_fares(t: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, mean fare and mean duration per pickup and drop-off zone pair, both named."""
+    pairs = t.groupBy("PULocationID", "DOLocationID").agg(trips(), avg2("fare_amount", "avg_fare"), avg_duration())
+    named = with_zone_name(pairs, zones, "PULocationID", "pickup_zone")
+    named = with_zone_name(named, zones, "DOLocationID", "dropoff_zone")
+    return named.select("PULocationID", "DOLocationID", "pickup_zone", "dropoff_zone", "trips", "avg_fare", "avg_duration")
+
+
 def zone_matrix(t: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per pickup and drop-off zone pair, both named; NULL ids are values of their own.
 
@@ -289,5 +307,4 @@ def zone_matrix(t: DataFrame, zones: DataFrame) -> DataFrame:
     pairs = t.groupBy("PULocationID", "DOLocationID").agg(trips())
     named = with_zone_name(pairs, zones, "PULocationID", "pickup_zone")
     named = with_zone_name(named, zones, "DOLocationID", "dropoff_zone")
-    return named.select("PULocationID", "DOLocationID", "trips", "pickup_zone", "dropoff_zone") \
-                .orderBy(F.col("PULocationID").asc_nulls_last(), F.col("DOLocationID").asc_nulls_last())
+    return named.select("PULocationID", "DOLocationID", "trips", "pickup_zone", "dropoff_zone")

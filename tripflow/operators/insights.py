@@ -118,9 +118,8 @@ def airport_premium(t: DataFrame, zones: DataFrame) -> DataFrame:
                  .select("*", F.sum("trips").over(every).alias("_all"), F.sum("_fs").over(every).alias("_all_fs"),
                          F.sum("_fn").over(every).alias("_all_fn")))
     joined = airports.join(zone_rows, F.col("PULocationID") == F.col("zone_id"), "inner")
-    # (zone sum / zone count) / (all sum / all count), as one exact quotient
-    multiple = r.round_div(F.col("_fs") * F.col("_all_fn").cast("decimal(20,0)"),
-                           F.col("_fn").cast("decimal(20,0)") * F.col("_all_fs"), 2)
+    multiple = r.round_div(r.mean_value(F.col("_fs"), F.col("_fn")), r.mean_value(F.col("_all_fs"), F.col("_all_fn")),
+                           2, scale=12)
     n = F.col("trips").cast("long")
     return sorted_small(joined.select(
         F.col("zone_id"), F.col("zone_name"), n.alias("trips"),
@@ -154,15 +153,13 @@ def daily_anomalies(t: DataFrame, period: "Period | str", start_col: str, thresh
 
 def _contrast(name: str, sa: Column, na: Column, sb: Column, nb: Column) -> Column:
     """segment_a = sa/na, segment_b = sb/nb, their difference and percentage difference, exactly rounded."""
-    cross = r.as_decimal(sa) * r.as_decimal(nb, 0) - r.as_decimal(sb) * r.as_decimal(na, 0)
+    a, b = r.mean_value(sa, na), r.mean_value(sb, nb)
     return F.struct(
         F.lit(name).alias("contrast"),
         r.round_div(sa, na, 2).alias("segment_a"),
         r.round_div(sb, nb, 2).alias("segment_b"),
-        F.when((na > 0) & (nb > 0), r.round_div(cross, r.as_decimal(na, 0) * r.as_decimal(nb, 0), 2))
-        .alias("difference"),
-        F.when((na > 0) & (nb > 0) & (sb != 0),
-               r.round_div(cross * 100, r.as_decimal(na, 0) * r.as_decimal(sb), 1)).alias("pct_difference"))
+        r.round_value(a - b, 2).alias("difference"),
+        r.round_div((a - b) * 100, b, 1, scale=12).alias("pct_difference"))
 
 
 def segment_contrast(t: DataFrame, period: "Period | str") -> DataFrame:

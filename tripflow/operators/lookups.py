@@ -1,8 +1,7 @@
 """Dimension lookups: zone names, coordinates and FHV companies.
 
-A dimension is broadcast only after its row count has been checked against a
-bound; above the bound the join is left to Spark's own strategy (sort-merge,
-or a broadcast chosen by adaptive execution from runtime sizes).  Lookups that
+Spark broadcasts a dimension if its size in bytes is below the session's
+bound, and sorts and merges otherwise.  Lookups that
 follow an aggregation join the aggregated rows, never the trips.
 """
 
@@ -13,28 +12,6 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.labels import OTHER_COMPANY
 
-# A dimension is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-_checked_counts: dict[tuple[int, tuple[str, ...]], int] = {}
-
-
-def dimension_rows(dim: DataFrame) -> int:
-    """Row count of a dimension, counted once per plan and input files in this process.
-
-    The key includes the dimension's input files, so a replaced file is counted again.
-    """
-    key = (dim.semanticHash(), tuple(sorted(dim.inputFiles())))
-    if key not in _checked_counts:
-        _checked_counts[key] = dim.count()
-    return _checked_counts[key]
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast if its row count is within ``max_rows``."""
-    return F.broadcast(dim) if dimension_rows(dim) <= max_rows else dim
-
 
 def default_zone_name(zone_id: Column) -> Column:
     """``Zone <id>`` for an id missing from the zone table, the id as an integer."""
@@ -52,7 +29,7 @@ def with_zone_name(df: DataFrame, zones: DataFrame, id_col: str, out_col: str =
     Unknown ids get ``Zone <id>``; a NULL id gives NULL.
     """
     prefix = f"_z_{out_col}"
-    dim = checked_broadcast(zone_name_dim(zones, prefix))
+    dim = zone_name_dim(zones, prefix)
     joined = df.join(dim, F.col(id_col).cast("int") == F.col(f"{prefix}_id"), "left")
     name = F.coalesce(F.col(f"{prefix}_name"), default_zone_name(F.col(id_col)))
     if null_id_gives_null:
@@ -62,10 +39,10 @@ def with_zone_name(df: DataFrame, zones: DataFrame, id_col: str, out_col: str =
 
 def with_zone_details(df: DataFrame, zones: DataFrame, id_col: str) -> DataFrame:
     """Add zone_name, latitude, longitude and zone_type for ``id_col``."""
-    dim = checked_broadcast(zones.select(
+    dim = zones.select(
         F.col("zone_id").alias("_zd_id"), F.col("zone_name").alias("_zd_name"),
         F.col("latitude").alias("_zd_lat"), F.col("longitude").alias("_zd_lng"),
-        F.col("zone_type").alias("_zd_type")))
+        F.col("zone_type").alias("_zd_type"))
     joined = df.join(dim, F.col(id_col) == F.col("_zd_id"), "left")
     known = F.col("_zd_id").isNotNull()
     return (joined
@@ -79,8 +56,7 @@ def with_zone_details(df: DataFrame, zones: DataFrame, id_col: str) -> DataFrame
 
 def with_company(df: DataFrame, bases: DataFrame, base_col: str = "dispatching_base_num") -> DataFrame:
     """Company of the dispatching base, matched exactly; anything else is ``Other TNC``."""
-    dim = checked_broadcast(bases.select(F.col("dispatching_base_num").alias("_b_num"),
-                                         F.col("company").alias("_b_company")))
+    dim = bases.select(F.col("dispatching_base_num").alias("_b_num"), F.col("company").alias("_b_company"))
     joined = df.join(dim, F.col(base_col) == F.col("_b_num"), "left")
     return (joined.withColumn("company", F.coalesce(F.col("_b_company"), F.lit(OTHER_COMPANY)))
             .drop("_b_num", "_b_company"))

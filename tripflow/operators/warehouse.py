@@ -248,5 +248,19 @@ def conform_dow(report: DataFrame, dataset: str, month: str, as_of: "dt.datetime
                          _as_of(as_of).alias("recorded_at"))
 
 
+def conform_zones(report: DataFrame, dataset: str, month: str, as_of: "dt.datetime | str | None") -> DataFrame:
+    """A top-zone report as rows of the pickup-zone table."""
+    return report.select(F.col("PULocationID").cast("int").alias("zone_id"), "zone_name", "trips", "avg_fare", "avg_dist",
+                         F.lit(dataset).alias("dataset"), F.lit(month).alias("data_month"), _as_of(as_of).alias("recorded_at"))
+
+
+def conform_daily(report: DataFrame, dataset: str, month: str, as_of: "dt.datetime | str | None") -> DataFrame:
+    """Trips per day as rows of the daily table."""
+    fare = F.col("avg_fare") if "avg_fare" in report.columns else F.lit(None)
+    return report.select(F.lit(dataset).alias("dataset"), F.col("day_of_month").cast("int").alias("day_of_month"), "trips",
+                         fare.cast("double").alias("avg_fare"), F.lit(month).alias("data_month"),
+                         _as_of(as_of).alias("recorded_at"))
+
+
 def month_label(period: "Period | str") -> str:
     return Period.parse(period).label

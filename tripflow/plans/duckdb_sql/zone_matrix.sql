@@ -7,4 +7,4 @@ WITH valid AS (
 ), t AS (SELECT * FROM valid WHERE dur_s BETWEEN 60 AND 10800), g AS (
   SELECT PULocationID, DOLocationID, count(*)::BIGINT AS trips FROM t GROUP BY 1, 2)
 SELECT PULocationID, DOLocationID, trips, CASE WHEN g.PULocationID IS NULL THEN NULL ELSE coalesce((SELECT zn.zone_name FROM zones zn WHERE zn.zone_id = g.PULocationID), 'Zone ' || CAST(g.PULocationID AS VARCHAR)) END AS pickup_zone, CASE WHEN g.DOLocationID IS NULL THEN NULL ELSE coalesce((SELECT zn.zone_name FROM zones zn WHERE zn.zone_id = g.DOLocationID), 'Zone ' || CAST(g.DOLocationID AS VARCHAR)) END AS dropoff_zone
-FROM g ORDER BY PULocationID ASC NULLS LAST, DOLocationID ASC NULLS LAST
+FROM g

@@ -1,16 +1,11 @@
 """Named inputs of a data folder and the lazy processed-trip plans built on them.
 
-Input tables do not change while a run reads them, so each table of a folder is
-resolved once per session (file listing, footer schema, declared types) and
-the resolved DataFrame is reused by every query that reads it; a DataFrame's
-plan keeps its file listing.  Call :func:`refresh_inputs` after replacing
-files in place.
+Every call lists a table's files anew, so a query sees all that has arrived by
+the time it is made.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.cleaning import clean
@@ -27,48 +22,24 @@ from tripflow.sources.schemas import (
 )
 
 
-_resolved: dict[tuple[str, int, str, str], DataFrame | None] = {}
-
-
-def _session_key(spark: SparkSession) -> tuple[str, int]:
-    try:
-        app = spark.sparkContext.applicationId
-    except Exception:  # sessions without a local SparkContext (Spark Connect) are keyed by identity alone
-        app = ""
-    return app, id(spark)
-
-
-def _once(spark: SparkSession, data_dir: str, name: str, read: Callable[[], DataFrame | None]) -> DataFrame | None:
-    key = (*_session_key(spark), data_dir.rstrip("/"), name)
-    if key not in _resolved:
-        _resolved[key] = read()
-    return _resolved[key]
-
-
-def refresh_inputs() -> None:
-    """Forget resolved input tables, so the next read lists their files again."""
-    _resolved.clear()
-
-
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _once(spark, data_dir, "zones", lambda: read_table(spark, data_dir, "zones", ZONES_SCHEMA))
+    return read_table(spark, data_dir, "zones", ZONES_SCHEMA)
 
 
 def bases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _once(spark, data_dir, "fhv_bases", lambda: read_table(spark, data_dir, "fhv_bases", BASES_SCHEMA))
+    return read_table(spark, data_dir, "fhv_bases", BASES_SCHEMA)
 
 
 def kpi_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _once(spark, data_dir, "kpi_loads", lambda: read_table(spark, data_dir, "kpi_loads", KPI_LOADS_SCHEMA))
+    return read_table(spark, data_dir, "kpi_loads", KPI_LOADS_SCHEMA)
 
 
 def hourly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _once(spark, data_dir, "hourly_loads",
-                 lambda: read_table(spark, data_dir, "hourly_loads", HOURLY_TABLE_SCHEMA))
+    return read_table(spark, data_dir, "hourly_loads", HOURLY_TABLE_SCHEMA)
 
 
 def zone_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _once(spark, data_dir, "zone_loads", lambda: read_table(spark, data_dir, "zone_loads", ZONE_LOADS_SCHEMA))
+    return read_table(spark, data_dir, "zone_loads", ZONE_LOADS_SCHEMA)
 
 
 def raw_trips(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
@@ -77,7 +48,7 @@ def raw_trips(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
 
 
 def raw_trips_if_present(spark: SparkSession, data_dir: str, mode: str) -> DataFrame | None:
-    return _once(spark, data_dir, f"trips:{profile(mode).dataset}", lambda: try_read_trips(spark, data_dir, mode))
+    return try_read_trips(spark, data_dir, mode)
 
 
 def processed(spark: SparkSession, data_dir: str, mode: str, period: "Period | str",

@@ -5,9 +5,8 @@ features, replace the month's partition of the processed store, then compute
 the mode's reports from the stored partition and write them with the KPI
 record.  Reading the reports back from the stored partition cuts the lineage:
 a lost executor during report writing re-reads Parquet instead of re-running
-the cleaning.  The columns the reports read are scanned once and kept
-(memory first, spilling to disk) while the reports run side by side; a lost
-block is rebuilt from the stored partition.
+the cleaning.  The reports run side by side, and each scans only its own
+columns of the partition.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,14 +70,8 @@ def run_monthly_job(spark: SparkSession, raw: DataFrame, mode: str, period: "Per
     log.info("%s %s: %d rows read, %d kept", prof.dataset, period.label, rows_before, rows_after)
     result = MonthlyJobResult(prof.dataset, period.label, store, columns, rows_before, rows_after)
     if write_reports:
-        t = result.processed(spark).select(*curated.REPORT_COLUMNS[prof.dataset]).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            t.count()  # one scan fills the kept columns before the reports read them concurrently
-            reports = curated.mode_reports(prof.dataset, t, zones)
-            report_dir = f"{out_root.rstrip('/')}/reports/{period.label}"
-            result.report_paths = sink_reports(reports, report_dir)
-        finally:
-            t.unpersist()
+        reports = curated.mode_reports(prof.dataset, result.processed(spark), zones)
+        result.report_paths = sink_reports(reports, f"{out_root.rstrip('/')}/reports/{period.label}")
         kpi_name = {"citibike": "bike_kpis"}.get(prof.dataset, f"{prof.dataset}_kpis")
         result.kpi_path = sink_json(spark.read.parquet(result.report_paths[kpi_name]),
                                     f"{out_root.rstrip('/')}/kpis/{prof.dataset}/{period.label}")

@@ -12,7 +12,6 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,37 +118,6 @@ def raw_reports(raw_by_mode: dict[str, "DataFrame | None"], zones: DataFrame, pe
     return out
 
 
-# Raw columns the raw reports of each mode read.
-RAW_REPORT_COLUMNS = {
-    "yellow": ("tpep_pickup_datetime", "tpep_dropoff_datetime", "fare_amount", "trip_distance", "passenger_count",
-               "tip_amount", "tolls_amount", "mta_tax", "congestion_surcharge", "improvement_surcharge",
-               "total_amount", "PULocationID", "payment_type"),
-    "green": ("lpep_pickup_datetime", "fare_amount", "trip_distance", "total_amount", "PULocationID"),
-    "fhv": ("pickup_datetime", "dropOff_datetime", "dispatching_base_num"),
-    "citibike": ("started_at", "ended_at", "member_casual", "rideable_type", "start_station_name"),
-}
-
-
-def raw_report_inputs(raw_by_mode: dict[str, "DataFrame | None"], period: "Period | str") -> dict[str, DataFrame]:
-    """Per present mode, the rows and columns its raw reports read, kept for reuse.
-
-    Taxi and FHV reports test the period or its year, so only the year's rows
-    are kept; bike reports test no period.  Kept blocks live in memory first
-    and spill to disk; a lost block is recomputed from the source files.
-    """
-    p = Period.parse(period)
-    kept = {}
-    for mode in MODE_ORDER:
-        raw = raw_by_mode.get(mode)
-        if raw is None:
-            continue
-        df = raw.select(*RAW_REPORT_COLUMNS[mode])
-        if mode != "citibike":
-            df = df.filter(p.year_contains(F.col(profile(mode).start)))
-        kept[mode] = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept
-
-
 RAW_KPI_REPORT = {"yellow": "raw_yellow_kpis", "green": "raw_green_kpis", "fhv": "raw_fhv_kpis",
                   "citibike": "raw_bike_kpis"}
 
@@ -169,16 +137,7 @@ def run_raw_reports_job(spark: SparkSession, raw_by_mode: dict[str, "DataFrame |
     A mode whose input is absent is skipped.  Returns the flat summary row,
     read back from the written KPI reports.
     """
-    kept = raw_report_inputs(raw_by_mode, period)
-    try:
-        # one scan per mode fills the kept columns before the reports read them; the modes fill side by side
-        with ThreadPoolExecutor(max_workers=max(1, len(kept))) as pool:
-            list(pool.map(lambda df: df.count(), kept.values()))
-        reports = raw_reports(kept, zones, period)
-        paths = sink_reports(reports, f"{out_dir}/reports")
-    finally:
-        for df in kept.values():
-            df.unpersist()
+    paths = sink_reports(raw_reports(raw_by_mode, zones, period), f"{out_dir}/reports")
     kpis = {m: (spark.read.parquet(paths[RAW_KPI_REPORT[m]]) if RAW_KPI_REPORT[m] in paths else None)
             for m in MODE_ORDER}
     flat = rawops.combined_summary(spark, kpis, RAW_KPI_COLUMNS)

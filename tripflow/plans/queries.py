@@ -10,6 +10,8 @@ cluster's shared folder and return what they stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,11 +106,13 @@ def fhv_dow(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) ->
 
 
 def fhv_top_zones(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD, k: int = 15) -> DataFrame:
-    return curated.fhv_top_zones(src.processed(spark, data_dir, "fhv", period), k)
+    t = src.processed(spark, data_dir, "fhv", period, lookups=False)
+    return curated.fhv_top_zones_of_ids(t, src.zones(spark, data_dir), k)
 
 
 def fhv_companies(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    return curated.fhv_companies(src.processed(spark, data_dir, "fhv", period))
+    t = src.processed(spark, data_dir, "fhv", period, lookups=False)
+    return curated.fhv_companies_of_bases(t, src.bases(spark, data_dir))
 
 
 def fhv_shared(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -361,8 +365,9 @@ def pickup_density(spark: SparkSession, data_dir: str, period: str = DEFAULT_PER
 # ---- data quality -------------------------------------------------------------------
 
 
-def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.column_completeness(src.raw_trips(spark, data_dir, "yellow"))
+def column_completeness(spark: SparkSession, data_dir: str,
+                        columns: Sequence[str] = quality.YELLOW_CHECKED_COLUMNS) -> DataFrame:
+    return quality.column_completeness(src.raw_trips(spark, data_dir, "yellow"), columns)
 
 
 def quality_issues(spark: SparkSession, data_dir: str, as_of: "dt.datetime | str | None" = None,
@@ -486,6 +491,33 @@ def conform_dow_reports(spark: SparkSession, data_dir: str, period: str = DEFAUL
     return out
 
 
+def conform_zone_reports(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD, k: int = 15,
+                         as_of: "dt.datetime | str | None" = None) -> DataFrame:
+    """The yellow and green top pickup zones as rows of the warehouse's zone table."""
+    label, as_of = Period.parse(period).label, as_of or default_as_of(period)
+    return wh.conform_zones(yellow_top_zones(spark, data_dir, period, k), "yellow", label, as_of).unionByName(
+        wh.conform_zones(green_top_zones(spark, data_dir, period, k), "green", label, as_of))
+
+
+def conform_daily_reports(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
+                          as_of: "dt.datetime | str | None" = None) -> DataFrame:
+    """Trips per day of the month of all four modes as rows of the warehouse's daily table."""
+    label, as_of = Period.parse(period).label, as_of or default_as_of(period)
+    parts = [wh.conform_daily(curated.daily(src.processed(spark, data_dir, m, period, lookups=False)), m, label, as_of)
+             for m in MODE_ORDER]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def zone_pair_fares(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Trips, mean fare and mean duration of the month's valid yellow trips for each pair of zones."""
+    return curated.zone_pair_fares(src.processed(spark, data_dir, "yellow", period), src.zones(spark, data_dir))
+
+
+def station_pairs(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """The month's valid bike rides for each start and end station, with mean duration."""
+    return curated.station_pairs(src.processed(spark, data_dir, "citibike", period))
+
+
 def warehouse_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write KPI, zone and hourly snapshots as headed text; return the KPI snapshot rows."""
     out = out_dir or run_dir(spark, "warehouse_export")
@@ -566,8 +598,8 @@ def monthly_schedule_run(spark: SparkSession, data_dir: str, period: str = DEFAU
 def yellow_hourly_stream(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """The hourly report kept current by a stream over the folder's yellow trip files."""
     work = run_dir(spark, "yellow_hourly_stream")
-    return run_hourly_stream(spark, data_dir, period, f"{work}/checkpoint", f"{work}/result",
-                             glob="yellow_trips*.parquet")
+    return run_hourly_stream(spark, f"{data_dir.rstrip('/')}/yellow_trips*.parquet", period, f"{work}/checkpoint",
+                             f"{work}/result")
 
 
 def weekly_kpis(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:

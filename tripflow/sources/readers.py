@@ -8,12 +8,13 @@ three columns of the row groups that can hold that month.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tripflow.sources.schemas import ModeProfile, profile
 
@@ -76,26 +77,43 @@ def _exists(spark: SparkSession, reader) -> DataFrame | None:
         return None
 
 
+def try_read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none."""
+    return _exists(spark, lambda: spark.read.parquet(path))
+
+
+def _stacked_text(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Text files with header rows stacked by column name, read together where their headers are equal."""
+    headed = spark.read.option("header", True).option("inferSchema", False)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        headers = list(pool.map(lambda f: tuple(headed.csv(f).columns), files))
+    same: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, files, strict=True):
+        same.setdefault(header, []).append(file)
+    checked = headed.option("enforceSchema", False).option("mode", "PERMISSIVE")
+    return union_by_name(checked.csv(own) for header, own in same.items() if header)
+
+
+def _files(df: DataFrame) -> list[str]:
+    return sorted(unquote(f) for f in df.inputFiles())
+
+
 def scan_csv(spark: SparkSession, shards: "str | Sequence[str]", mode: "str | ModeProfile" = "citibike") -> DataFrame:
     """Read text shards that carry a header row, stacked by column name.
 
-    Each entry of ``shards`` is a path or glob whose files share one header
-    layout; entries are read separately and stacked by name, so shards whose
-    columns come in another order or lack a column still line up.  Every
+    Each entry of ``shards`` is a path or glob.  Every file counts by its own
+    header, so files whose columns come in another order or lack a column still
+    line up.  Every
     value is read as text and then cast to the declared type without errors.
     Absent shards are skipped; if none exists the call raises
     ``FileNotFoundError``.
     """
     shards = [shards] if isinstance(shards, str) else list(shards)
-    frames = []
-    for shard in shards:
-        df = _exists(spark, lambda s=shard: spark.read.option("header", True)
-                     .option("inferSchema", False).option("mode", "PERMISSIVE").csv(s))
-        if df is not None:
-            frames.append(df.select(*[F.col(c).cast(StringType()) for c in df.columns]))
-    if not frames:
+    found = [_exists(spark, lambda s=shard: spark.read.text(s)) for shard in shards]
+    files = [f for df in found if df is not None for f in _files(df)]
+    if not files:
         raise FileNotFoundError(f"no readable shard among {shards}")
-    return conform(union_by_name(frames), profile(mode).schema)
+    return conform(_stacked_text(spark, files), profile(mode).schema)
 
 
 def scan_discovered(spark: SparkSession, root: str, pattern: str, mode: "str | ModeProfile",
@@ -107,12 +125,14 @@ def scan_discovered(spark: SparkSession, root: str, pattern: str, mode: "str | M
     """
     prof = profile(mode)
     if prof.text_stamps:
-        reader = (lambda: spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
-                  .option("header", True).csv(root))
+        reader = lambda: spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).text(root)
     else:
         reader = (lambda: spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
                   .parquet(root))
     df = _exists(spark, reader)
+    if df is not None and prof.text_stamps:
+        files = _files(df)
+        df = _stacked_text(spark, files) if files else None
     if df is None:
         if on_missing == "fail":
             raise FileNotFoundError(f"no {prof.dataset} input matching {pattern!r} under {root}")

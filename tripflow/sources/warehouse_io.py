@@ -59,7 +59,7 @@ def sink_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = Non
 
 
 def publish_kpis(spark: SparkSession, records: DataFrame, jdbc_url: str, table: str, staging_dir: str,
-                 properties: dict | None = None) -> DataFrame:
+                 properties: dict | None = None, create: bool = False) -> DataFrame:
     """Merge long-form KPI records into a database table: same-day rows are updated, new ones inserted.
 
     Spark's JDBC writer cannot upsert, so the current table is read, merged
@@ -67,15 +67,18 @@ def publish_kpis(spark: SparkSession, records: DataFrame, jdbc_url: str, table:
     merged table is first written to ``staging_dir`` (a new folder in the
     shared storage) so that overwriting the database table never reads from it
     while writing.  Returns the merged table as staged.
+
+    A table that cannot be read stops the run before anything is written.  With
+    ``create`` the table is known to be absent: it starts empty, and the write
+    fails if it exists after all.
     """
-    try:
+    current = None
+    if not create:
         current = conform(read_jdbc(spark, jdbc_url, table, properties), KPI_STORE_SCHEMA) \
             .select(*KPI_STORE_SCHEMA.fieldNames())
-    except Exception as exc:  # a table that does not exist yet starts empty
-        log.info("KPI table %s not readable (%s); starting it empty", table, exc)
-        current = None
     merged = kpi_upsert(current, records)
     merged.write.mode("errorifexists").parquet(staging_dir)
     staged = spark.read.schema(KPI_STORE_SCHEMA).parquet(staging_dir)
-    staged.write.option("truncate", True).jdbc(jdbc_url, table, mode="overwrite", properties=properties or {})
+    staged.write.option("truncate", True).jdbc(jdbc_url, table, mode="errorifexists" if create else "overwrite",
+                                               properties=properties or {})
     return staged

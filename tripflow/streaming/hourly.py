@@ -27,7 +27,7 @@ from tripflow.functions import rounding as r
 from tripflow.functions import timecols as tc
 from tripflow.operators.cleaning import clean
 from tripflow.period import Period
-from tripflow.sources.readers import conform
+from tripflow.sources.readers import conform, try_read
 from tripflow.sources.schemas import YELLOW
 
 
@@ -52,23 +52,20 @@ def finalize_hourly(state: DataFrame) -> DataFrame:
 
 
 def start_hourly_stream(spark: SparkSession, source: str, period: "Period | str", checkpoint: str, result: str,
-                        schema: StructType | None = None, glob: str | None = None,
+                        schema: StructType | None = None,
                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what is there and stops.
 
-    ``schema`` is the files' schema (read from the folder's files when omitted;
-    the declared yellow schema while the folder is still empty), ``glob``
-    limits the files read from ``source``.
+    ``source`` is a folder or a pattern of files and folders.  ``schema`` is the
+    files' schema (read from the files when omitted; the declared yellow schema
+    while there are none).
     """
     reader = spark.readStream
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if schema is None:
-        batch_reader = spark.read.option("pathGlobFilter", glob) if glob else spark.read
         try:
-            schema = batch_reader.parquet(source).schema
+            schema = spark.read.parquet(source).schema
         except AnalysisException:
             schema = YELLOW.schema
     stream = reader.schema(schema).parquet(source)
@@ -92,11 +89,12 @@ def read_hourly_result(spark: SparkSession, result: str) -> DataFrame:
 
 
 def run_hourly_stream(spark: SparkSession, source: str, period: "Period | str", checkpoint: str, result: str,
-                      glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Process every file available now, then return the current hourly report."""
-    query = start_hourly_stream(spark, source, period, checkpoint, result, glob=glob,
-                                files_per_batch=files_per_batch)
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Process every file available now, then return the current hourly report, empty before the first file."""
+    query = start_hourly_stream(spark, source, period, checkpoint, result, files_per_batch=files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if try_read(spark, result) is None:
+        return finalize_hourly(hourly_state(spark.createDataFrame([], YELLOW.schema), period))
     return read_hourly_result(spark, result)
