@@ -26,8 +26,6 @@ from pyspark.sql.types import DecimalType
 
 # Decimal places kept when a double is summed exactly.
 VALUE_SCALE = 6
-# Kept for derived doubles (trigonometry); six places bound the mean's error by 5e-7.
-DERIVED_SCALE = 6
 
 # Helpers take either Columns or SQL expression text (a quoted column name such as
 # ``col("fare_amount")`` below, or any SQL snippet).  Text is turned into one
@@ -121,9 +119,9 @@ def mean_of(x: Expr, places: int, scale: int = VALUE_SCALE) -> Column:
     return round_div(exact_sum(x, scale), F.count(x), places, scale)
 
 
-def mean_derived(x: Expr, places: int) -> Column:
-    """Aggregate mean of a computed double such as a great-circle distance."""
-    return mean_of(x, places, DERIVED_SCALE)
+def mean_derived(x: str, places: int) -> Column:
+    """Aggregate mean of a computed double such as a great-circle distance, which has more decimals than an exact sum keeps."""
+    return F.round(F.avg(F.expr(x)), places)
 
 
 def mean_minutes(seconds: Expr, places: int = 2) -> Column:

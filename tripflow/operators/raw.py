@@ -276,13 +276,8 @@ def yearly_top_zones(raw: DataFrame, year: int, k: int = 15) -> DataFrame:
     return top_k(agg, k, F.col("trips").desc(), F.col("PULocationID").asc_nulls_last())
 
 
-def unrounded_mean(x: str) -> Column:
-    """Mean of non-NULL values from the exact sum, so it does not depend on partitioning."""
-    return F.expr(f"CASE WHEN count({x}) > 0 THEN CAST({r.exact_sum_sql(x)} AS DOUBLE) / count({x}) END")
-
-
 def fare_by_passenger_count(raw: DataFrame) -> DataFrame:
-    return (raw.groupBy("passenger_count").agg(trips(), unrounded_mean(r.col("fare_amount")).alias("avg_fare"))
+    return (raw.groupBy("passenger_count").agg(trips(), F.avg("fare_amount").alias("avg_fare"))
             .orderBy(F.col("passenger_count").asc_nulls_last()))
 
 
@@ -293,8 +288,7 @@ def hourly_timeline(raw: DataFrame) -> DataFrame:
 
 
 def revenue_by_hour(raw: DataFrame) -> DataFrame:
-    exact = F.expr(f"CAST({r.exact_sum_sql(r.col('total_amount'))} AS DOUBLE)")
-    return (raw.groupBy(F.hour(F.col(YELLOW.start)).alias("hour_of_day")).agg(exact.alias("revenue"))
+    return (raw.groupBy(F.hour(F.col(YELLOW.start)).alias("hour_of_day")).agg(F.sum("total_amount").alias("revenue"))
             .transform(lambda d: sorted_small(d, F.col("hour_of_day").asc_nulls_last())))
 
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import curated, insights, quality, raw
+from tripflow.operators import combined, curated, insights, quality, raw
 from tripflow.operators import warehouse as wh
 from tripflow.period import DEFAULT_PERIOD, Period
 from tripflow.plans import inputs as src
@@ -25,7 +26,7 @@ from tripflow.plans.monthly import run_monthly_job
 from tripflow.plans.sql import PAYMENT_MIX_SQL, register_tables, sql_query
 from tripflow.session import run_dir
 from tripflow.sources.schemas import HOURLY_TABLE_SCHEMA, KPI_STORE_SCHEMA, MODE_ORDER, profile
-from tripflow.sources.sinks import sink_csv_snapshot
+from tripflow.sources.sinks import read_processed, sink_csv_snapshot, sink_if_absent, sink_processed
 from tripflow.sources.warehouse_io import scan_warehouse
 from tripflow.streaming.hourly import run_hourly_stream
 
@@ -552,8 +553,8 @@ def sql_on_trips(spark: SparkSession, data_dir: str, text: str = PAYMENT_MIX_SQL
 # ---- jobs ------------------------------------------------------------------------------
 
 
-def _monthly_job(spark: SparkSession, data_dir: str, mode: str, period: str) -> DataFrame:
-    out = run_dir(spark, f"{mode}_monthly_job")
+def _monthly_job(spark: SparkSession, data_dir: str, mode: str, period: str, out_dir: str | None) -> DataFrame:
+    out = f"{out_dir.rstrip('/')}/{mode}" if out_dir else run_dir(spark, f"{mode}_monthly_job")
     zones = bases = None
     if mode == "fhv":
         zones, bases = src.zones(spark, data_dir), src.bases(spark, data_dir)
@@ -563,20 +564,60 @@ def _monthly_job(spark: SparkSession, data_dir: str, mode: str, period: str) ->
     return result.processed(spark)
 
 
-def yellow_monthly_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    return _monthly_job(spark, data_dir, "yellow", period)
+def yellow_monthly_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
+                       out_dir: str | None = None) -> DataFrame:
+    """Months run into the same ``out_dir`` stay side by side; without one the job gets a new folder."""
+    return _monthly_job(spark, data_dir, "yellow", period, out_dir)
 
 
-def green_monthly_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    return _monthly_job(spark, data_dir, "green", period)
+def green_monthly_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
+                      out_dir: str | None = None) -> DataFrame:
+    return _monthly_job(spark, data_dir, "green", period, out_dir)
 
 
-def fhv_monthly_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    return _monthly_job(spark, data_dir, "fhv", period)
+def fhv_monthly_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
+                    out_dir: str | None = None) -> DataFrame:
+    return _monthly_job(spark, data_dir, "fhv", period, out_dir)
 
 
-def bike_monthly_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    return _monthly_job(spark, data_dir, "citibike", period)
+def bike_monthly_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
+                     out_dir: str | None = None) -> DataFrame:
+    return _monthly_job(spark, data_dir, "citibike", period, out_dir)
+
+
+def months_backfill(spark: SparkSession, data_dir: str, periods: Sequence[str] = ("2024-12", "2025-01", "2025-02"),
+                    out_dir: str | None = None) -> DataFrame:
+    """Run the four monthly jobs for several months into one store; trips stored there per mode and month.
+
+    A month is replaced whole and no other is touched, so a stopped backfill is simply run again.
+    """
+    out = out_dir or run_dir(spark, "months_backfill")
+
+    def fill(mode: str) -> DataFrame:
+        for period in dict.fromkeys(periods):
+            _monthly_job(spark, data_dir, mode, period, out)
+        stored = read_processed(spark, f"{out.rstrip('/')}/{mode}/processed")
+        return stored.groupBy(F.lit(mode).alias("dataset"), "data_month").agg(curated.trips())
+
+    with ThreadPoolExecutor(max_workers=len(MODE_ORDER)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(fill, MODE_ORDER))
+
+
+def warehouse_month_load(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD,
+                         as_of: "dt.datetime | str | None" = None, out_dir: str | None = None) -> DataFrame:
+    """Add a month's reports to the four warehouse tables under ``out_dir``; rows already there stay as they are.
+
+    Returns the rows and trips that each table now holds for the month.
+    """
+    out = (out_dir or run_dir(spark, "warehouse")).rstrip("/")
+    month = F.col("data_month") == Period.parse(period).label
+    tables = {"top_pickup_zones": (conform_zone_reports(spark, data_dir, period, as_of=as_of), wh.ZONE_KEY),
+              "hourly_analytics": (conform_hourly_reports(spark, data_dir, period, as_of), wh.HOURLY_KEY),
+              "dow_analytics": (conform_dow_reports(spark, data_dir, period, as_of), wh.TABLE_RULES["weekday"][0]),
+              "daily_analytics": (conform_daily_reports(spark, data_dir, period, as_of), wh.TABLE_RULES["daily"][0])}
+    held = [sink_if_absent(rows, f"{out}/{name}", key).filter(month).groupBy(F.lit(name).alias("table_name"), "dataset")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.sum("trips").alias("trips")) for name, (rows, key) in tables.items()]
+    return reduce(DataFrame.unionByName, held)
 
 
 def raw_reports_job(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
@@ -610,3 +651,53 @@ def weekly_kpis(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD
 def station_balance(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Bike departures, arrivals and net flow per station for the month's valid rides."""
     return insights.station_balance(src.processed(spark, data_dir, "citibike", period))
+
+
+# ---- all modes together ----------------------------------------------------------------
+
+
+def unified_trips(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD, out_dir: str | None = None) -> DataFrame:
+    """Write the month's trips of all modes to one table by mode and month; return the month's rows."""
+    out, label = out_dir or run_dir(spark, "unified_trips"), Period.parse(period).label
+    parts = []
+    for mode in MODE_ORDER:
+        rows = combined.unified_trips(src.processed(spark, data_dir, mode, period, lookups=False), mode, src.zones(spark, data_dir))
+        store = f"{out.rstrip('/')}/dataset={mode}"
+        sink_processed(rows.drop("dataset"), store, label)
+        parts.append(read_processed(spark, store, label, rows.drop("dataset").schema)
+                     .withColumn("dataset", F.lit(mode)).select(*rows.columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def rejected_trips(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD, out_dir: str | None = None) -> DataFrame:
+    """Write the raw trips that the monthly jobs drop, unchanged but for their reasons; return stamps and reasons."""
+    out = out_dir or run_dir(spark, "rejected_trips")
+    parts = []
+    for mode in MODE_ORDER:
+        rows = combined.rejected_rows(src.raw_trips(spark, data_dir, mode), mode, period)
+        path = sink_processed(rows, f"{out.rstrip('/')}/{mode}", Period.parse(period).label)
+        parts.append(combined.rejection_reasons(spark.read.schema(rows.schema).parquet(path), mode))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def repeated_trips(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """How many of the month's valid trips of each mode are exact repeats, and the revenue they add."""
+    return reduce(DataFrame.unionByName,
+                  [combined.repeated_trips(src.raw_trips(spark, data_dir, m), m, period) for m in MODE_ORDER])
+
+
+def zone_demand_by_mode(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Valid trips that start in each zone, by mode; bike rides count for the nearest zone."""
+    return combined.zone_demand_by_mode({m: src.processed(spark, data_dir, m, period, lookups=False) for m in MODE_ORDER},
+                                        src.zones(spark, data_dir))
+
+
+def bike_taxi_times(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Mean minutes by yellow taxi and by bike between the same zones."""
+    return combined.bike_taxi_times(src.processed(spark, data_dir, "yellow", period),
+                                    src.processed(spark, data_dir, "citibike", period), src.zones(spark, data_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD, test_days: int = 7) -> DataFrame:
+    """Expected and actual yellow trips per pickup zone and hour for the month's last days."""
+    return combined.zone_demand_forecast(src.processed(spark, data_dir, "yellow", period), period, test_days)

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 PARTITION_COLUMN = "data_month"
@@ -45,6 +46,19 @@ def read_processed(spark: SparkSession, root: str, month: str | None = None,
     return df
 
 
+def sink_if_absent(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+    """Add the rows whose key the table at ``path`` lacks, NULLs comparing equal; return the whole table.
+
+    Files already there are never rewritten, so running the same load again adds nothing.
+    """
+    table = df.sparkSession.read.schema(df.schema)
+    df.limit(0).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)  # makes the table if it is new
+    held = table.parquet(path).select(*[F.col(c).alias(f"_held_{c}") for c in key])
+    same = [F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in key]
+    df.join(held, same, "left_anti").write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+    return table.parquet(path).select(*df.columns)
+
+
 def sink_report(df: DataFrame, directory: str, name: str) -> str:
     path = f"{directory.rstrip('/')}/{name}"
     df.write.mode("overwrite").parquet(path)
