@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripflow.operators.combined import with_nearest_zones
@@ -38,6 +39,13 @@ def test_warehouse_keeps_the_rows_it_has(spark, small, scratch):
     assert rows(zones) == [r[1:] for r in first if r[0] == "top_pickup_zones"]
 
 
+@pytest.mark.parametrize("table, expected", [
+    ("hourly_analytics", q.hourly_table), ("top_pickup_zones", lambda *a: q.stored_top_zones(*a, k=None))])
+def test_served_snapshot_equals_its_table(spark, small, table, expected):
+    served = q.warehouse_read_with_fallback(spark, small, table=table)
+    assert rows(served) == rows(expected(spark, small).select(*served.columns))
+
+
 def test_unified_table_replaces_only_its_month(spark, small, scratch):
     january = q.unified_trips(spark, small, out_dir=scratch).count()
     december = q.unified_trips(spark, small, "2024-12", scratch).count()

@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.operators import combined, curated, insights, quality, raw
 from tripflow.operators import warehouse as wh
@@ -25,7 +26,7 @@ from tripflow.plans import pipeline
 from tripflow.plans.monthly import run_monthly_job
 from tripflow.plans.sql import PAYMENT_MIX_SQL, register_tables, sql_query
 from tripflow.session import run_dir
-from tripflow.sources.schemas import HOURLY_TABLE_SCHEMA, KPI_STORE_SCHEMA, MODE_ORDER, profile
+from tripflow.sources.schemas import HOURLY_TABLE_SCHEMA, KPI_STORE_SCHEMA, MODE_ORDER, STORED_ZONES_SCHEMA, profile
 from tripflow.sources.sinks import read_processed, sink_csv_snapshot, sink_if_absent, sink_processed
 from tripflow.sources.warehouse_io import scan_warehouse
 from tripflow.streaming.hourly import run_hourly_stream
@@ -519,26 +520,38 @@ def station_pairs(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERI
     return curated.station_pairs(src.processed(spark, data_dir, "citibike", period))
 
 
+def _warehouse_tables(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, StructType, list]]:
+    """Rows, schema and snapshot order of every warehouse table that is served."""
+    return {
+        "analytics_kpis": (kpi_store(spark, data_dir), KPI_STORE_SCHEMA,
+                           [F.col("dataset").asc_nulls_last(), F.col("metric_name").asc_nulls_last()]),
+        "top_pickup_zones": (wh.stored_top_zones(src.zone_loads(spark, data_dir), None), STORED_ZONES_SCHEMA,
+                             [F.col("trips").desc_nulls_last(), "dataset", "data_month", "zone_id"]),
+        "hourly_analytics": (hourly_table(spark, data_dir), HOURLY_TABLE_SCHEMA,
+                             [F.col("dataset").asc_nulls_last(), F.col("hour_of_day").asc_nulls_last()]),
+    }
+
+
 def warehouse_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write KPI, zone and hourly snapshots as headed text; return the KPI snapshot rows."""
     out = out_dir or run_dir(spark, "warehouse_export")
-    store = kpi_store(spark, data_dir)
-    kpi_order = [F.col("dataset").asc_nulls_last(), F.col("metric_name").asc_nulls_last()]
-    sink_csv_snapshot(store, f"{out}/analytics_kpis", kpi_order)
-    sink_csv_snapshot(wh.stored_top_zones(src.zone_loads(spark, data_dir), None), f"{out}/top_pickup_zones",
-                      [F.col("trips").desc_nulls_last(), "dataset", "data_month", "zone_id"])
-    sink_csv_snapshot(hourly_table(spark, data_dir), f"{out}/hourly_analytics",
-                      [F.col("dataset").asc_nulls_last(), F.col("hour_of_day").asc_nulls_last()])
-    return store.orderBy(*kpi_order)
-
-
-def warehouse_read_with_fallback(spark: SparkSession, data_dir: str, jdbc_url: str | None = None) -> DataFrame:
-    """Serve the KPI store: from the database if reachable, else its exported snapshot."""
-    out = run_dir(spark, "warehouse_serve")
-    sink_csv_snapshot(kpi_store(spark, data_dir), f"{out}/analytics_kpis",
-                      [F.col("dataset").asc_nulls_last(), F.col("metric_name").asc_nulls_last()])
-    return scan_warehouse(spark, "analytics_kpis", KPI_STORE_SCHEMA, jdbc_url=jdbc_url,
-                          snapshot=f"{out}/analytics_kpis")
+    tables = _warehouse_tables(spark, data_dir)
+    for name, (rows, _, order) in tables.items():
+        sink_csv_snapshot(rows, f"{out}/{name}", order)
+    store, _, order = tables["analytics_kpis"]
+    return store.orderBy(*order)
+
+
+def warehouse_read_with_fallback(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
+                                 table: str = "analytics_kpis") -> DataFrame:
+    """Serve a warehouse table: from the database if reachable, else its exported snapshot.
+
+    ``table`` is ``analytics_kpis``, ``top_pickup_zones`` or ``hourly_analytics``.
+    """
+    snapshot = f"{run_dir(spark, 'warehouse_serve')}/{table}"
+    rows, schema, order = _warehouse_tables(spark, data_dir)[table]
+    sink_csv_snapshot(rows, snapshot, order)
+    return scan_warehouse(spark, table, schema, jdbc_url=jdbc_url, snapshot=snapshot)
 
 
 def sql_on_trips(spark: SparkSession, data_dir: str, text: str = PAYMENT_MIX_SQL, params: dict | None = None,
