@@ -72,6 +72,26 @@ def test_shared_passages_are_found_and_only_they(spark):
     assert sum(map(len, texts)) - sum(len(r["text"]) for r in left) == removed and left[0]["text"] == texts[0]
 
 
+def test_a_passage_names_the_document_that_holds_it(spark):
+    draw = random.Random(3)
+    line, left, right = words(draw, 20), words(draw, 60), words(draw, 60)
+    whole = f"{words(draw, 60)} {line} {words(draw, 60)}"
+    joined = f"{left} {right}"
+    docs = documents(spark, [f"{words(draw, 30)} {line} {words(draw, 30)}", whole, whole, left, right, joined, joined])
+    found = {r["doc_id"]: r for r in substrings.repeated_passages(docs).collect() if r["doc_id"] in (2, 6)}
+    assert {k: (r["start"], r["end"], r["first_doc_id"]) for k, r in found.items()} == {
+        2: (0, len(whole), 1), 6: (0, len(joined), 5)}
+
+
+def test_a_passage_lists_all_its_origins(spark):
+    draw = random.Random(4)
+    short, both, long = words(draw, 40), words(draw, 30), words(draw, 120)
+    docs = documents(spark, [f"{short} {both}", f"{both} {long}", f"{short} {both} {long}"])
+    row = substrings.repeated_passages(docs).filter("doc_id = 2").first()
+    assert [o["doc_id"] for o in row["origins"]] == [1, 0] and row["first_doc_id"] == 1
+    assert sum(o["chars"] for o in row["origins"]) == row["end"] - row["start"]
+
+
 def test_odd_documents_share_nothing_long(spark):
     odd = odd_documents(spark)
     found = substrings.repeated_passages(odd)

@@ -4,6 +4,8 @@ Texts are cut into chunks where a rolling gear hash of the last 32 bytes has its
 top bits at zero.  Cuts depend on content alone, so after an insertion they fall
 into place again within a chunk or two.  Equal chunks have equal digests, and
 neighbouring chunks that another document has too form a repeated passage.
+Longer stretches of chunks have digests as well.  They tell the document that
+holds a whole passage from those that only share a line of it.
 """
 
 from __future__ import annotations
@@ -44,8 +46,30 @@ def cuts(data: bytes) -> list[int]:
     return ends
 
 
+def stretches(ends: list[int], digests: list[int]) -> list[tuple[int, int]]:
+    """Stretches of neighbouring chunks, nested in each other, up to the whole text.
+
+    Each joins about four of the next shorter ones.  Where it ends depends on the
+    digest of its last chunk, so equal passages have equal stretches inside.  There
+    are about a third as many stretches as chunks.
+    """
+    out, bounds, marks = [], np.array(ends), np.array(digests, np.uint64)
+    while len(bounds) > 1:
+        closes = marks & np.uint64(3) == 3
+        closes[-1] = True
+        last = np.flatnonzero(closes)
+        first = np.r_[0, last[:-1] + 1]
+        joined = last > first
+        out += zip(np.r_[0, bounds][first[joined]].tolist(), bounds[last[joined]].tolist())
+        bounds, marks = bounds[last], marks[last] >> np.uint64(2)
+    return out
+
+
 def chunks(text: str | Column) -> Column:
-    """The chunks of each text: ``array<struct<digest, start, end>>``, in characters, end exclusive."""
+    """The chunks of each text and their stretches: ``array<struct<digest, start, end>>``.
+
+    Places are in characters, end exclusive.
+    """
 
     @F.arrow_udf("array<struct<digest: long, start: int, end: int>>")
     def chunked(texts: pa.Array) -> pa.Array:
@@ -55,12 +79,15 @@ def chunks(text: str | Column) -> Column:
             data = (value.as_py() or "").encode("utf-8", "replace")
             if data:
                 own = cuts(data)
-                digests += [digest(data[a:b]) for a, b in zip([0, *own], own)]
-                places = np.array([0, *own])
+                spans = list(zip([0, *own], own))
+                found = [digest(data[a:b]) for a, b in spans]
+                longer = stretches(own, found)
+                digests += found + [digest(data[a:b]) for a, b in longer]
+                places = np.array(spans + longer)
                 if not data.isascii():
                     places = np.r_[0, np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)][places]
-                starts.append(places[:-1])
-                ends.append(places[1:])
+                starts.append(places[:, 0])
+                ends.append(places[:, 1])
             offsets.append(len(digests))
         none = [np.zeros(0, np.int64)]
         fields = [pa.array(np.array(digests, np.uint64).view(np.int64)),
@@ -72,26 +99,35 @@ def chunks(text: str | Column) -> Column:
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", least_chars: int = 64) -> DataFrame:
-    """Passages that a document with a smaller id has as well: ``(doc_id, start, end, first_doc_id)``.
+    """Passages that documents with smaller ids have as well: ``(doc_id, start, end, first_doc_id, origins)``.
 
     A passage is a run of chunks that are all found elsewhere, at least
     ``least_chars`` long; up to about a chunk at either end of what is truly shared
-    is not counted in.  ``first_doc_id`` is the smallest id that has any of its
-    chunks.  That document keeps the passage.  Repeats within one document, null and
-    empty texts, and documents without an id have no rows.  Digests have 64 bits, so
-    that a chunk alone could match by accident, but hardly two in a row.
+    is not counted in.  Those documents keep its text.  ``origins`` lists them as
+    ``array<struct<doc_id, chars>>``, the one with most characters first, then by
+    id; ``first_doc_id`` is the first of them.  Every part of the passage counts for
+    one document: the smallest id that has the longest stretch around it.  Repeats
+    within one document, null and empty texts, and documents without an id have no
+    rows.  Digests have 64 bits, so that a chunk alone could match by accident, but
+    hardly two in a row.
     """
     found = docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("doc_id"), chunks(docs[text]).alias("chunks"))
     each = stored(found.select("doc_id", F.inline("chunks")), "chunks")
     shared = each.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = stored(shared.filter("first < last").select("digest", "first"), "shared-chunks")
-    again = each.join(shared, "digest").filter("first < doc_id").select("doc_id", "start", "end", "first").distinct()
-    along = Window.partitionBy("doc_id").orderBy("start", "end")
-    opens = F.when(F.col("start") <= F.lag("end").over(along), 0).otherwise(1)
-    runs = again.withColumn("opens", opens).withColumn("run", F.sum("opens").over(along))
-    passages = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                                 F.min("first").alias("first_doc_id"))
-    return passages.filter(F.col("end") - F.col("start") >= least_chars).drop("run")
+    again = each.join(shared, "digest").filter("first < doc_id").select("doc_id", "start", "end", "first")
+    along = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first")
+    reached = F.coalesce(F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    widest = again.withColumn("reached", reached).filter("end > reached")
+    runs = widest.withColumn("run", F.sum(F.when(F.col("start") <= F.col("reached"), 0).otherwise(1)).over(along))
+    parts = runs.groupBy("doc_id", "run", "first").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                                       F.sum(F.col("end") - F.col("start")).alias("chars"))
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("chars")).alias("less"), "first")))
+    passages = parts.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                                  ranked.alias("ranked"))
+    origins = F.transform("ranked", lambda o: F.struct(o["first"].alias("doc_id"), (-o["less"]).alias("chars")))
+    return passages.filter(F.col("end") - F.col("start") >= least_chars).select(
+        "doc_id", "start", "end", F.col("ranked")[0]["first"].alias("first_doc_id"), origins.alias("origins"))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
