@@ -92,6 +92,19 @@ def test_a_passage_lists_all_its_origins(spark):
     assert sum(o["chars"] for o in row["origins"]) == row["end"] - row["start"]
 
 
+def test_repeats_within_a_document_are_found_and_cut(spark):
+    draw = random.Random(5)
+    passage, ahead, between = words(draw, 60), words(draw, 30), words(draw, 30)
+    docs = documents(spark, [f"{ahead} {passage} {between} {passage}", words(draw, 60)])
+    found = substrings.repeated_passages(docs)
+    (row,) = found.collect()
+    second = len(f"{ahead} {passage} {between} ")
+    assert (row["doc_id"], row["first_doc_id"]) == (0, 0) and second <= row["start"] < second + 100
+    assert row["end"] - row["start"] > 0.6 * len(passage)
+    left = substrings.without_passages(docs, found).filter("doc_id = 0").first()["text"]
+    assert left.startswith(f"{ahead} {passage} {between} ") and left.count(passage) == 1
+
+
 def test_odd_documents_share_nothing_long(spark):
     odd = odd_documents(spark)
     found = substrings.repeated_passages(odd)

@@ -128,5 +128,5 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages of each document that one with a smaller id has as well."""
+    """Passages of each document that stand earlier in it or in one with a smaller id."""
     return repeated_passages(read_table(spark, data_dir, "documents"))

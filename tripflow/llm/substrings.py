@@ -1,9 +1,9 @@
-"""Substring deduplication: passages that several documents share, whatever stands around them.
+"""Substring deduplication: passages that stand in texts more than once, whatever stands around them.
 
 Texts are cut into chunks where a rolling gear hash of the last 32 bytes has its
 top bits at zero.  Cuts depend on content alone, so after an insertion they fall
 into place again within a chunk or two.  Equal chunks have equal digests, and
-neighbouring chunks that another document has too form a repeated passage.
+neighbouring chunks that were there before form a repeated passage.
 Longer stretches of chunks have digests as well.  They tell the document that
 holds a whole passage from those that only share a line of it.
 """
@@ -66,15 +66,16 @@ def stretches(ends: list[int], digests: list[int]) -> list[tuple[int, int]]:
 
 
 def chunks(text: str | Column) -> Column:
-    """The chunks of each text and their stretches: ``array<struct<digest, start, end>>``.
+    """The chunks of each text and their stretches: ``array<struct<digest, start, end, again>>``.
 
-    Places are in characters, end exclusive.
+    Places are in characters, end exclusive.  ``again`` tells whether the same text has
+    an equal one further ahead.
     """
 
-    @F.arrow_udf("array<struct<digest: long, start: int, end: int>>")
+    @F.arrow_udf("array<struct<digest: long, start: int, end: int, again: boolean>>")
     def chunked(texts: pa.Array) -> pa.Array:
         digest = xxhash.xxh3_64_intdigest
-        offsets, digests, starts, ends = [0], [], [], []
+        offsets, digests, starts, ends, again = [0], [], [], [], []
         for value in texts:
             data = (value.as_py() or "").encode("utf-8", "replace")
             if data:
@@ -82,8 +83,13 @@ def chunks(text: str | Column) -> Column:
                 spans = list(zip([0, *own], own))
                 found = [digest(data[a:b]) for a, b in spans]
                 longer = stretches(own, found)
-                digests += found + [digest(data[a:b]) for a, b in longer]
+                found += [digest(data[a:b]) for a, b in longer]
+                digests += found
                 places = np.array(spans + longer)
+                order = np.argsort(places[:, 0], kind="stable")
+                repeats = np.ones(len(found), bool)
+                repeats[order[np.unique(np.array(found, np.uint64)[order], return_index=True)[1]]] = False
+                again.append(repeats)
                 if not data.isascii():
                     places = np.r_[0, np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)][places]
                 starts.append(places[:, 0])
@@ -91,34 +97,37 @@ def chunks(text: str | Column) -> Column:
             offsets.append(len(digests))
         none = [np.zeros(0, np.int64)]
         fields = [pa.array(np.array(digests, np.uint64).view(np.int64)),
-                  *(pa.array(np.concatenate(none + x).astype(np.int32)) for x in (starts, ends))]
+                  *(pa.array(np.concatenate(none + x).astype(np.int32)) for x in (starts, ends)),
+                  pa.array(np.concatenate(none + again).astype(bool))]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                        pa.StructArray.from_arrays(fields, ["digest", "start", "end"]))
+                                        pa.StructArray.from_arrays(fields, ["digest", "start", "end", "again"]))
 
     return chunked(text)
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", least_chars: int = 64) -> DataFrame:
-    """Passages that documents with smaller ids have as well: ``(doc_id, start, end, first_doc_id, origins)``.
+    """Passages that stand earlier as well: ``(doc_id, start, end, first_doc_id, origins)``.
 
-    A passage is a run of chunks that are all found elsewhere, at least
-    ``least_chars`` long; up to about a chunk at either end of what is truly shared
-    is not counted in.  Those documents keep its text.  ``origins`` lists them as
+    Earlier means in a document with a smaller id, or further ahead in the same one.
+    A passage is a run of chunks that all stand earlier, at least ``least_chars``
+    long; up to about a chunk at either end of what is truly repeated is not counted
+    in.  The first occurrence keeps its text.  ``origins`` lists them as
     ``array<struct<doc_id, chars>>``, the one with most characters first, then by
     id; ``first_doc_id`` is the first of them.  Every part of the passage counts for
-    one document: the smallest id that has the longest stretch around it.  Repeats
-    within one document, null and empty texts, and documents without an id have no
-    rows.  Digests have 64 bits, so that a chunk alone could match by accident, but
-    hardly two in a row.
+    one document: the smallest id that has the longest stretch around it, which is
+    the document's own for what only repeats there.  Null and empty texts, and
+    documents without an id have no rows.  Digests have 64 bits, so that a chunk alone
+    could match by accident, but hardly two in a row.
     """
     found = docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("doc_id"), chunks(docs[text]).alias("chunks"))
     each = stored(found.select("doc_id", F.inline("chunks")), "chunks")
-    shared = each.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = stored(shared.filter("first < last").select("digest", "first"), "shared-chunks")
-    again = each.join(shared, "digest").filter("first < doc_id").select("doc_id", "start", "end", "first")
+    shared = each.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                        F.max("again").alias("within"))
+    shared = stored(shared.filter("first < last OR within").select("digest", "first"), "shared-chunks")
+    later = each.join(shared, "digest").filter("first < doc_id OR again").select("doc_id", "start", "end", "first")
     along = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first")
     reached = F.coalesce(F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
-    widest = again.withColumn("reached", reached).filter("end > reached")
+    widest = later.withColumn("reached", reached).filter("end > reached")
     runs = widest.withColumn("run", F.sum(F.when(F.col("start") <= F.col("reached"), 0).otherwise(1)).over(along))
     parts = runs.groupBy("doc_id", "run", "first").agg(F.min("start").alias("start"), F.max("end").alias("end"),
                                                        F.sum(F.col("end") - F.col("start")).alias("chars"))
