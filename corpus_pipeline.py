@@ -20,9 +20,13 @@ from tripflow.sources.readers import read_table
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the labelled languages; texts that are null, have no letter or fit none go."""
+    """Documents in one of the labelled languages; texts that are null, have no letter or fit none go.
+
+    Languages close to a labelled one can still pass.
+    """
     found = docs.withColumn("__found", predicted_language(docs, fit_language_model(docs)))
-    return found.filter((F.col("__found.lang") != UNKNOWN) & (F.col("__found.score") >= 0.5)).drop("__found")
+    fits = (F.col("__found.lang") != UNKNOWN) & (F.col("__found.score") >= 0.5) & F.col("__found.fits")
+    return found.filter(fits).drop("__found")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

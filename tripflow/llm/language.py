@@ -5,7 +5,8 @@ sample of labelled rows; the counts become one matrix of log-probabilities
 (languages x hash buckets) that is broadcast.  Prediction adds, for every
 text, the matrix columns of all its n-grams.  Letters are lower-cased and
 everything else counts as a blank, so digits, markup and punctuation carry no
-weight.
+weight.  All log-probabilities are relative to n-grams drawn evenly from all
+buckets: a text with a sum below zero is less like the language than like chance.
 """
 
 from __future__ import annotations
@@ -71,14 +72,17 @@ def _encode(rows: list[int], parts: list[str]) -> tuple[np.ndarray, np.ndarray,
 
 @dataclass
 class LanguageModel:
-    """Learned languages and, for each, the log-probability of every n-gram bucket."""
+    """Learned languages and, for each, the log-probability of every n-gram bucket relative to an even draw."""
 
     languages: list[str]
     log_prior: np.ndarray
     log_prob: np.ndarray
 
-    def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The most probable language of each text and its probability.
+    def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The most probable language of each text, its probability, and whether the text fits it.
+
+        The probability only compares the learned languages.  A text fits if its
+        n-grams are likelier in that language than drawn evenly.
 
         Texts without a letter, and all texts under a model that has learned no
         language, get :data:`UNKNOWN` and 0.  Ties go to the first language in
@@ -94,11 +98,11 @@ class LanguageModel:
                     sums = np.add.reduceat(np.append(table[buckets], np.float32(0)), spans, dtype=np.float64)[::2]
                     np.add.at(total[:, k], rows, sums)
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
         best = total.argmax(axis=1)
         share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
         names = [self.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
-        return names, np.where(known, share, 0.0)
+        return names, np.where(known, share, 0.0), known & (total.max(axis=1) > self.log_prior[best])
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +145,7 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     row = np.array([at[k] for k in counts["lang"].to_pylist()], np.int64)
     log_prob[row, counts["bucket"].to_numpy().astype(np.int64)] = counts["n"].to_numpy()
     log_prob += smoothing
-    log_prob = np.log(log_prob / log_prob.sum(axis=1, keepdims=True))
+    log_prob = np.log(log_prob / log_prob.mean(axis=1, keepdims=True))
     for blank in _buckets(np.full(max(ORDERS), _BLANK, np.uint32)):
         log_prob[:, blank[0]] = 0
     prior = np.array([sizes[k] for k in languages], float)
@@ -149,13 +153,13 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
 
 
 def predicted_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
-    """A column of ``struct<lang: string, score: double>`` for the texts of ``docs``."""
+    """A column of ``struct<lang: string, score: double, fits: boolean>`` for the texts of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, fits boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        langs, scores = shared.value.score(texts.to_pylist())
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                          ["lang", "score"])
+        langs, scores, fits = shared.value.score(texts.to_pylist())
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(fits)],
+                                          ["lang", "score", "fits"])
 
     return predict.asNondeterministic()(docs[text])
