@@ -32,10 +32,12 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id.
 
-    Documents without an id are told apart by their text.  Of rows that share an id
-    one stays.
+    Documents without an id are told apart by their text, and so are different texts
+    that share an id, as in tables merged from several origins.
     """
-    keyed = docs.withColumn("__key", F.coalesce("doc_id", F.xxhash64("text")))
+    digest = F.xxhash64("text")
+    key = F.struct(F.coalesce("doc_id", digest).alias("id"), digest.alias("text"))
+    keyed = docs.withColumn("__key", key)
     groups = near_duplicates(keyed, key="__key")
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("__key"))
     return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)

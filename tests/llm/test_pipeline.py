@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.texts import documents, words
 
@@ -14,3 +16,12 @@ def test_languages_without_labels_go_and_short_documents_stay(spark):
     held = documents(spark, [words(draw, 4, "abcdefgh") for _ in range(20)], None, 300)
     kept = corpus_pipeline.in_known_language(spark, known.union(other).union(held), "").collect()
     assert {r["doc_id"] for r in kept} == {*range(120), *range(300, 320)}
+
+
+def test_different_texts_under_one_id_all_stay(spark):
+    draw = random.Random(2)
+    one, two, three = (words(draw, 60) for _ in range(3))
+    docs = documents(spark, [one, two, three]).withColumn("doc_id", F.lit(5).cast("long")).union(
+        documents(spark, [one, three.upper(), None, None], first=6))
+    kept = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept) == sorted([(5, one), (5, two), (5, three), (8, "")])
