@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.alignment import tokenizer_alignment
 from tripflow.llm.decontamination import contained_items
 from tripflow.llm.language import fit_language_model, predicted_language
 from tripflow.llm.mixing import mix_sources
@@ -130,3 +131,14 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of each document that stand earlier in it or in one with a smaller id."""
     return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How far two tokenizers agree in every document: groups, links, and how usual the linked pairs are.
+
+    They are ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in ``tokenizer_dir``, by
+    default the folder that the environment variable TOKENIZER_DIR names.
+    """
+    own = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(own, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return tokenizer_alignment(read_table(spark, data_dir, "documents"), *paths)[0]
