@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.frequency import least_frequent
 from tripflow.llm.storage import stored
 
 #: Characters of text that are encoded at a time.
@@ -210,18 +211,6 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     return pairs.join(most, "a").select("a", "b", "documents", (F.col("documents") == F.col("most")).alias("best"))
 
 
-def _common_from(pairs: DataFrame) -> int:
-    """The least power of two that at most :data:`COMMON_PAIRS` pairs reach with their documents."""
-    powers = pairs.groupBy(F.length(F.bin("documents")).alias("digits")).count().collect()
-    number, digits = 0, 63
-    for row in sorted(powers, reverse=True):
-        number += row["count"]
-        if number > COMMON_PAIRS:
-            break
-        digits = row["digits"]
-    return 1 << digits - 1
-
-
 def tokenizer_alignment(docs: DataFrame, byte_level_path: str, piece_path: str, text: str = "text",
                         key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
     """Align two tokenizers over all texts: measures of every document, and the linked pairs of tokens.
@@ -245,7 +234,7 @@ def tokenizer_alignment(docs: DataFrame, byte_level_path: str, piece_path: str,
                            alignment("text", byte_level_path, piece_path).alias("own"))
     aligned = stored(aligned.select("digest", "copies", "own.*"), "aligned-texts")
     pairs = stored(pair_counts(aligned), "token-pair-counts")
-    least = _common_from(pairs)
+    least = least_frequent(pairs, "documents", COMMON_PAIRS)
     common = F.broadcast(pairs.filter(F.col("documents") >= least))
     links = aligned.select("digest", F.inline("links"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.alignment import tokenizer_alignment
 from tripflow.llm.decontamination import contained_items
+from tripflow.llm.jaccard import jaccard_groups
 from tripflow.llm.language import fit_language_model, predicted_language
 from tripflow.llm.mixing import mix_sources
 from tripflow.llm.neighbours import nearest_neighbours
@@ -142,3 +143,8 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     own = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     paths = (os.path.join(own, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     return tokenizer_alignment(read_table(spark, data_dir, "documents"), *paths)[0]
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of three-word shingles and its group at a Jaccard similarity of 0.9."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"))
