@@ -7,12 +7,14 @@ shingles it asks for: those whose prefix has many other holders take a longer on
 and only partners that share more of it are compared as a whole.
 
 Large groups of near copies are not compared pair by pair.  Every set is first
-compared with one holder of each of its shingles; after that only pairs from
-different groups are left.
+compared with the first holder of its shingles, if that has half of its prefix;
+after that only pairs from different groups are left.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.components import connected_components
 from tripflow.llm.frequency import least_frequent
-from tripflow.llm.storage import stored
+from tripflow.llm.storage import Workspace, stored
 
 #: Common shingles that a set may ask for at most.
 MOST_COMMON = 4
@@ -29,8 +31,6 @@ MOST_COMMON = 4
 COMPARISON = 50
 #: A shingle with more holders is moved to the end of the order, the first so many of them.
 CROWDED, FREQUENT = 32, 1 << 17
-#: Times that the order is improved at most.
-ROUNDS = 2
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,55 +79,51 @@ def summaries(text: str | Column, words: int, percent: int, frequent: np.ndarray
     return summary(text)
 
 
-def whole_sets(text: str | Column, words: int) -> Column:
-    """For each text the digest of its set, as in :func:`summaries`, and all its shingles."""
+def alike(a: str | Column, b: str | Column, words: int, percent: int) -> Column:
+    """Whether the sets of two texts share ``percent`` or more of the shingles that any of them has."""
 
-    @F.arrow_udf("struct<high: long, low: long, shingles: array<long>>")
-    def whole(texts: pa.Array) -> pa.Array:
-        own = [shingles(t.as_py(), words) for t in texts]
-        high, low = np.frombuffer(b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in own), "<i8").reshape(-1, 2).T
-        offsets = np.r_[0, np.cumsum([len(s) for s in own])].astype(np.int32)
-        values = np.concatenate([np.zeros(0, np.uint64), *own]).view(np.int64)
-        return pa.StructArray.from_arrays([pa.array(high), pa.array(low), pa.ListArray.from_arrays(offsets, pa.array(values))],
-                                          ["high", "low", "shingles"])
+    @F.arrow_udf("boolean")
+    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        known = lru_cache(8)(lambda text: shingles(text, words))
+        out = []
+        for x, y in zip(left, right, strict=True):
+            x, y = known(x.as_py()), known(y.as_py())
+            common = len(np.intersect1d(x, y, assume_unique=True))
+            out.append(common * 100 >= (len(x) + len(y) - common) * percent)
+        return pa.array(out, pa.bool_())
 
-    return whole(text)
+    return similar(a, b)
 
 
-def _summarised(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All documents with the digest of their set, the distinct sets, and the shingles that several prefixes hold.
+def _distinct_sets(summarised: DataFrame) -> DataFrame:
+    return summarised.filter("size > 0").groupBy("high", "low", "size").agg(
+        F.min("doc_id").alias("first"), F.min("text_key").alias("text_key"), F.any_value("prefix").alias("prefix"))
 
-    The order of shingles is improved until no prefix holds crowded ones, as far as that goes.
-    """
-    frequent = np.zeros(0, np.uint64)
-    for last in range(ROUNDS + 1):
-        own = docs.select("doc_id", "text_key", summaries("text", words, percent, frequent).alias("own"))
-        each = stored(own.select("doc_id", "text_key", "own.*"), "shingle-summaries")
-        sets = each.filter("size > 0").groupBy("high", "low", "size").agg(
-            F.min("doc_id").alias("first"), F.min("text_key").alias("text_key"), F.any_value("prefix").alias("prefix"))
-        sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
-        held = sets.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
-        held = stored(held.filter("holders > 1"), "shared-shingles")
-        crowded = held.filter(F.col("holders") > CROWDED)
-        room = FREQUENT - len(frequent)
-        least = least_frequent(crowded, "holders", room)
-        found = crowded.filter(F.col("holders") >= least).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)
-        more = np.union1d(frequent, found)
-        if last == ROUNDS or len(more) == len(frequent):
-            break
-        frequent = more
-    return each, sets, held
-
-
-def _postings(sets: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+
+def _holders(sets: DataFrame) -> DataFrame:
+    """Shingles that stand in the prefixes of several sets, and in how many."""
+    held = sets.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    return held.filter("holders > 1")
+
+
+def frequent_shingles(summarised: DataFrame, own: Workspace) -> np.ndarray:
+    """The shingles that crowd the prefixes, at most :data:`FREQUENT`, sorted."""
+    crowded = own.stored(_holders(_distinct_sets(summarised)).filter(F.col("holders") > CROWDED), "crowded-shingles")
+    least = least_frequent(crowded, "holders", FREQUENT)
+    found = crowded.filter(F.col("holders") >= least).select("shingle").toPandas()["shingle"]
+    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+
+
+def _postings(sets: DataFrame, percent: int, own: Workspace) -> DataFrame:
     """``(shingle, node, size, asked)``: the prefix of each set, as long as it chooses, without shingles it holds alone.
 
     ``asked`` common shingles are needed before a partner is compared.  Asking for more
     lists more holders, but leaves fewer partners that have enough of them.
     """
-    least = F.ceil(F.col("size") * percent / 100)
-    rows = sets.select("node", "size", (F.col("size") - least).alias("room"), F.posexplode("prefix").alias("place", "shingle"))
-    rows = stored(rows.join(held, "shingle"), "prefix-shingles")
+    held = own.stored(_holders(sets), "shared-shingles")
+    rows = sets.select("node", F.posexplode("prefix").alias("place", "shingle")).join(held, "shingle")
+    room = F.col("size") - F.ceil(F.col("size") * percent / 100)
+    rows = own.stored(rows.join(sets.select("node", "size", room.alias("room")), "node"), "prefix-shingles")
     costs = []
     for asked in range(1, MOST_COMMON + 1):
         listed = F.sum(F.when(F.col("place") < F.col("room") + asked, F.col("holders") - 1).otherwise(0))
@@ -137,45 +133,39 @@ def _postings(sets: DataFrame, held: DataFrame, percent: int) -> DataFrame:
     return rows.join(chosen, "node").filter("place < room + asked").select("shingle", "node", "size", "asked")
 
 
-def _similar(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Those pairs ``(a, b)`` of sets that are similar as a whole."""
-    def side(name: str) -> DataFrame:
-        return contents.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"))
-
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    both = both.select("a", "b", F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long").alias("common"),
-                       (F.size("a_shingles") + F.size("b_shingles")).cast("long").alias("total"))
-    return both.filter(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
-
-
 def _sizes_fit(percent: int):
     return (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
 
 
-def similar_sets(docs: DataFrame, sets: DataFrame, held: DataFrame, words: int, percent: int) -> DataFrame:
+def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int, own: Workspace) -> DataFrame:
     """Links ``(a, b)`` between distinct sets that join all similar ones into components."""
-    rows = stored(_postings(sets, held, percent), "postings")
-    members = sets.join(rows.select("node").distinct(), "node", "left_semi").select("node", "high", "low", "text_key")
-    texts = docs.join(members.select("text_key").distinct(), "text_key", "left_semi").select(whole_sets("text", words).alias("own"))
-    texts = texts.select("own.*").groupBy("high", "low").agg(F.any_value("shingles").alias("shingles"))
-    contents = stored(texts.join(members, ["high", "low"]).select("node", "shingles"), "whole-sets")
-
+    def similar(pairs: DataFrame) -> DataFrame:
+        pairs = own.stored(pairs, "candidate-pairs")
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        members = own.stored(sets.select("node", "text_key").join(nodes, "node", "left_semi"), "candidates")
+        texts = docs.join(members, "text_key").groupBy("node").agg(F.any_value("text").alias("text"))
+        texts = own.stored(texts, "candidate-texts")
+        both = pairs.join(texts.withColumnsRenamed({"node": "a", "text": "a_text"}), "a")
+        both = both.join(texts.withColumnsRenamed({"node": "b", "text": "b_text"}), "b")
+        return own.stored(both.filter(alike("a_text", "b_text", words, percent)).select("a", "b"), "similar-pairs")
+
+    rows = own.stored(_postings(sets, percent, own), "postings")
     first = rows.groupBy("shingle").agg(F.min(F.struct("node", "size")).alias("first"))
     near = rows.join(first.select("shingle", F.col("first.node").alias("a"), F.col("first.size").alias("other_size")), "shingle")
-    near = near.filter((F.col("a") < F.col("node")) & _sizes_fit(percent)).select("a", F.col("node").alias("b")).distinct()
-    links = stored(_similar(near, contents, percent), "first-links")
+    near = near.filter((F.col("a") < F.col("node")) & _sizes_fit(percent)).groupBy("a", F.col("node").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared"), F.min(F.least("size", "other_size")).alias("size"))
+    links = similar(near.filter(F.col("shared") * 200 >= F.col("size") * (100 - percent)).select("a", "b"))
 
-    group = connected_components(links)
-    rows = rows.join(group, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rows = stored(rows, "grouped-postings")
+    rows = rows.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rows = own.stored(rows, "grouped-postings")
     mixed = rows.groupBy("shingle").agg(F.min("root").alias("main"), F.max("root").alias("most")).filter("main < most")
     rows = rows.join(mixed.select("shingle", "main"), "shingle")
-    other = rows.select("shingle", "main", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "asked", "root")])
-    apart = rows.filter("root <> main").join(other.drop("main"), "shingle").filter(
+    other = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "asked", "root")])
+    apart = rows.filter("root <> main").join(other, "shingle").filter(
         "root <> other_root AND (other_root = main OR node < other_node)").filter(_sizes_fit(percent))
     pairs = apart.groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).agg(
         F.count(F.lit(1)).alias("shared"), F.min(F.least("asked", "other_asked")).alias("asked"))
-    return links.union(_similar(pairs.filter("shared >= asked").select("a", "b"), contents, percent))
+    return links.union(similar(pairs.filter("shared >= asked").select("a", "b")))
 
 
 def jaccard_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 3, percent: int = 90) -> DataFrame:
@@ -187,12 +177,18 @@ def jaccard_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", wor
     hundred of those that any has.  Null texts and texts without words have no shingles and
     are linked with nothing.  Null ids are ignored when the smallest is sought.
     """
-    docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
-    each, sets, held = _summarised(docs, words, percent)
-    component = connected_components(similar_sets(docs, sets, held, words, percent))
-    grouped = sets.join(component, "node", "left").select("high", "low", "first", F.coalesce("root", "node").alias("root"))
-    least = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = stored(grouped.join(least, "root").select("high", "low", "component_id"), "shingle-groups")
-    alone = F.when(F.col("size") == 0, F.col("doc_id"))
-    return each.join(groups, ["high", "low"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce(alone, "component_id").alias("component_id"))
+    docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), F.md5(F.col(text).cast("binary")).alias("text_key"))
+    def summarised(frequent: np.ndarray) -> DataFrame:
+        found = docs.select("doc_id", "text_key", summaries("text", words, percent, frequent).alias("own"))
+        return found.select("doc_id", "text_key", "own.*")
+
+    with Workspace(docs.sparkSession) as own:
+        each = own.stored(summarised(frequent_shingles(summarised(np.zeros(0, np.uint64)), own)), "shingle-summaries")
+        sets = own.stored(_distinct_sets(each).withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+        component = connected_components(similar_sets(docs, sets, words, percent, own))
+        grouped = sets.join(component, "node", "left").select("high", "low", "first", F.coalesce("root", "node").alias("root"))
+        least = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
+        groups = grouped.join(least, "root").select("high", "low", "component_id")
+        alone = F.when(F.col("size") == 0, F.col("doc_id"))
+        return stored(each.join(groups, ["high", "low"], "left").select(
+            "doc_id", F.col("size").alias("n_shingles"), F.coalesce(alone, "component_id").alias("component_id")), "similar-texts")
