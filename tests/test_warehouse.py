@@ -7,8 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tripflow.operators import warehouse as wh
 from tripflow.plans import inputs as src
+from tripflow.plans.sql import register_tables, sql_query
 from tripflow.sources.schemas import KPI_STORE_SCHEMA
 from tripflow.sources.sinks import sink_csv_snapshot
 from tripflow.sources.warehouse_io import scan_warehouse
@@ -137,3 +141,10 @@ def test_publish_merges_with_the_current_table(spark, scratch, monkeypatch):
     got = {(r["metric_name"], r["load_date"]): r["metric_value"] for r in staged.collect()}
     assert got == {("total_trips", dt.date(2025, 2, 1)): 7.0, ("avg_duration", dt.date(2025, 1, 30)): 9.0}
     assert written["mode"] == "overwrite" and len(written["rows"]) == 2
+
+
+def test_views_of_another_folder_do_not_remain(spark, small, scratch):
+    register_tables(spark, small)
+    assert register_tables(spark, scratch) == []
+    with pytest.raises(AnalysisException):
+        sql_query(spark, "SELECT count(*) FROM yellow_trips").collect()

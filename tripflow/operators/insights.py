@@ -209,8 +209,7 @@ def trip_correlations(t: DataFrame, pairs: Sequence[tuple[str, str]] = CORRELATI
 
 def pickup_density(t: DataFrame, cell_m: float = 150.0, ref_lat: float = 40.73) -> DataFrame:
     cx, cy = grid_cell(F.col("start_lat"), F.col("start_lng"), cell_m, ref_lat)
-    return (t.groupBy(cx.cast("long").alias("cell_x"), cy.cast("long").alias("cell_y")).agg(trips())
-            .orderBy("cell_x", "cell_y"))
+    return t.groupBy(cx.cast("long").alias("cell_x"), cy.cast("long").alias("cell_y")).agg(trips())
 
 
 def per_column_counts(t: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -74,6 +74,17 @@ def repair_trips(raw: DataFrame, period: "Period | str", as_of: "dt.datetime | s
     return kept.select(*cols, capped.alias("duration_min"))
 
 
+def cleaning_differences(strict: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Every distinct trip that either set of yellow trips holds, with its number of copies in each.
+
+    Copies are counted per set before the two are put together, so repeats are never paired.
+    """
+    columns = [F.col(tc.q(c)) for c in YELLOW.schema.fieldNames()]
+    marks = ("strict_copies", "repaired_copies")
+    parts = [t.select(*columns, *[F.lit(int(own == m)).alias(m) for m in marks]) for own, t in zip(marks, (strict, repaired))]
+    return parts[0].unionByName(parts[1]).groupBy(*columns).agg(*[F.sum(m).alias(m) for m in marks])
+
+
 # ---- scorecard -------------------------------------------------------------------
 
 def _tested_columns(prof: ModeProfile) -> list[str]:

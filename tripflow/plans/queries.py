@@ -12,13 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripflow.operators import combined, curated, insights, quality, raw
+from tripflow.operators import combined, curated, insights, movement, network, quality, raw
 from tripflow.operators import warehouse as wh
 from tripflow.period import DEFAULT_PERIOD, Period
 from tripflow.plans import inputs as src
@@ -26,10 +26,12 @@ from tripflow.plans import pipeline
 from tripflow.plans.monthly import run_monthly_job
 from tripflow.plans.sql import PAYMENT_MIX_SQL, register_tables, sql_query
 from tripflow.session import run_dir
+from tripflow.sources.places import sink_by_place
 from tripflow.sources.schemas import HOURLY_TABLE_SCHEMA, KPI_STORE_SCHEMA, MODE_ORDER, STORED_ZONES_SCHEMA, profile
 from tripflow.sources.sinks import read_processed, sink_csv_snapshot, sink_if_absent, sink_processed
 from tripflow.sources.warehouse_io import scan_warehouse
-from tripflow.streaming.hourly import run_hourly_stream
+from tripflow.streaming.hourly import run_hourly_stream, run_stream
+from tripflow.streaming.windows import windowed_pickups
 
 
 def default_as_of(period: str) -> dt.datetime:
@@ -714,3 +716,61 @@ def bike_taxi_times(spark: SparkSession, data_dir: str, period: str = DEFAULT_PE
 def zone_demand_forecast(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD, test_days: int = 7) -> DataFrame:
     """Expected and actual yellow trips per pickup zone and hour for the month's last days."""
     return combined.zone_demand_forecast(src.processed(spark, data_dir, "yellow", period), period, test_days)
+
+
+def trips_by_place(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD, out_dir: str | None = None,
+                   file_rows: int = 4_000_000) -> DataFrame:
+    """Store the month's trips of all modes by starting place and return them.
+
+    ``tripflow.sources.places.trips_in_area`` then searches ``out_dir`` by latitude and longitude.
+    """
+    out, label, zones = out_dir or run_dir(spark, "trips_by_place"), Period.parse(period).label, src.zones(spark, data_dir)
+    rows = reduce(DataFrame.unionByName, [
+        combined.unified_trips(combined.with_start_point(t, mode, zones), mode, zones, "start_lat", "start_lng")
+        for mode, t in _all_modes(spark, data_dir, period).items()])
+    sink_by_place(rows, out, label, file_rows)
+    return read_processed(spark, out, label, rows.schema, rows.columns)
+
+
+# ---- the flow of trips -------------------------------------------------------------------
+
+
+def running_trips(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """The most trips under way at once in each hour, per mode."""
+    return movement.running_trips(_all_modes(spark, data_dir, period), period)
+
+
+def taxi_before_bike(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD, reach_minutes: float = 10) -> DataFrame:
+    """For each bike ride, the last taxi drop-off in its zone shortly before."""
+    taxis = {m: src.processed(spark, data_dir, m, period) for m in ("yellow", "green")}
+    return movement.taxi_before_bike(taxis, src.processed(spark, data_dir, "citibike", period), src.zones(spark, data_dir),
+                                     dt.timedelta(minutes=reach_minutes))
+
+
+def duration_quantiles(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD, out_dir: str | None = None) -> DataFrame:
+    """Median and long durations per mode, for each day and the month, from daily summaries kept under ``out_dir``."""
+    summaries = movement.duration_summaries(_all_modes(spark, data_dir, period))
+    path = sink_processed(summaries, out_dir or run_dir(spark, "duration_summaries"), Period.parse(period).label)
+    return movement.duration_quantiles(spark.read.schema(summaries.schema).parquet(path))
+
+
+def station_busy_spells(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD, gap_minutes: float = 5) -> DataFrame:
+    """Spells in which rides leave a bike station in close succession."""
+    return movement.station_busy_spells(src.processed(spark, data_dir, "citibike", period), dt.timedelta(minutes=gap_minutes))
+
+
+def station_ranks(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Bike stations ranked by how much the flow of rides leads to them."""
+    return network.station_ranks(station_pairs(spark, data_dir, period), run_dir(spark, "station_ranks"))
+
+
+def cleaning_differences(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Yellow trips that strict cleaning or lenient repair keeps, with their copies in each."""
+    return quality.cleaning_differences(src.processed(spark, data_dir, "yellow", period), repair_trips(spark, data_dir, period))
+
+
+def late_trip_windows(spark: SparkSession, data_dir: str, period: str = DEFAULT_PERIOD, delay_minutes: float = 30) -> DataFrame:
+    """Yellow pickups in sliding one-hour windows from a stream of trip files, late reports counted apart."""
+    work = run_dir(spark, "late_trip_windows")
+    return run_stream(spark, f"{data_dir.rstrip('/')}/yellow_trips*.parquet", period, f"{work}/checkpoint", f"{work}/result",
+                      totals=partial(windowed_pickups, delay_minutes=delay_minutes))

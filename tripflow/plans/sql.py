@@ -20,10 +20,14 @@ TABLE_NAMES = tuple(p.table for p in MODES.values()) + ("zones", "fhv_bases", "k
 
 
 def register_tables(spark: SparkSession, data_dir: str, names: tuple[str, ...] = TABLE_NAMES) -> list[str]:
-    """Register every present table of ``data_dir`` as a temporary view; returns their names."""
+    """Register every present table of ``data_dir`` as a temporary view; returns their names.
+
+    Views of tables that this folder lacks are dropped, so none shows rows of another folder.
+    """
     registered = []
     for name in names:
         df = try_read_table(spark, data_dir, name)
+        spark.catalog.dropTempView(name)
         if df is not None:
             df.createOrReplaceTempView(name)
             registered.append(name)

@@ -68,13 +68,19 @@ def union_positional(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.union(b), frames)
 
 
+#: Errors that say there is no table, as against one that cannot be read.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _exists(spark: SparkSession, reader) -> DataFrame | None:
     try:
         df = reader()
         _ = df.schema  # resolving the schema lists the files now
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NO_TABLE:
+            return None
+        raise
 
 
 def try_read(spark: SparkSession, path: str) -> DataFrame | None:

@@ -17,6 +17,8 @@ batch and round the totals with the same exact rules as the batch report.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +55,12 @@ def finalize_hourly(state: DataFrame) -> DataFrame:
 
 def start_hourly_stream(spark: SparkSession, source: str, period: "Period | str", checkpoint: str, result: str,
                         schema: StructType | None = None,
-                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+                        files_per_batch: int | None = None, available_now: bool = True,
+                        totals: Callable[[DataFrame, "Period | str"], DataFrame] = hourly_state) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what is there and stops.
 
+    ``totals`` makes the running totals that are kept; their keys must be few.
+
     ``source`` is a folder or a pattern of files and folders.  ``schema`` is the
     files' schema (read from the files when omitted; the declared yellow schema
     while there are none).
@@ -69,7 +74,7 @@ def start_hourly_stream(spark: SparkSession, source: str, period: "Period | str"
         except AnalysisException:
             schema = YELLOW.schema
     stream = reader.schema(schema).parquet(source)
-    state = hourly_state(stream, period)
+    state = totals(stream, period)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write.mode("overwrite")
@@ -81,20 +86,32 @@ def start_hourly_stream(spark: SparkSession, source: str, period: "Period | str"
     return writer.start()
 
 
-def read_hourly_result(spark: SparkSession, result: str) -> DataFrame:
-    """The hourly report from the latest committed batch of the result table."""
+def latest_totals(spark: SparkSession, result: str) -> DataFrame:
+    """The running totals of the latest committed batch."""
     table = spark.read.parquet(result)
     latest = table.agg(F.max("batch_id")).scalar()
-    return finalize_hourly(table.filter(F.col("batch_id") == latest).drop("batch_id"))
+    return table.filter(F.col("batch_id") == latest).drop("batch_id")
 
 
-def run_hourly_stream(spark: SparkSession, source: str, period: "Period | str", checkpoint: str, result: str,
-                      files_per_batch: int | None = None) -> DataFrame:
-    """Process every file available now, then return the current hourly report, empty before the first file."""
-    query = start_hourly_stream(spark, source, period, checkpoint, result, files_per_batch=files_per_batch)
+def read_hourly_result(spark: SparkSession, result: str) -> DataFrame:
+    """The hourly report from the latest committed batch of the result table."""
+    return finalize_hourly(latest_totals(spark, result))
+
+
+def run_stream(spark: SparkSession, source: str, period: "Period | str", checkpoint: str, result: str,
+               files_per_batch: int | None = None,
+               totals: Callable[[DataFrame, "Period | str"], DataFrame] = hourly_state) -> DataFrame:
+    """Process every file available now, then return the running totals, none before the first file."""
+    query = start_hourly_stream(spark, source, period, checkpoint, result, files_per_batch=files_per_batch, totals=totals)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     if try_read(spark, result) is None:
-        return finalize_hourly(hourly_state(spark.createDataFrame([], YELLOW.schema), period))
-    return read_hourly_result(spark, result)
+        return totals(spark.createDataFrame([], YELLOW.schema), period)
+    return latest_totals(spark, result)
+
+
+def run_hourly_stream(spark: SparkSession, source: str, period: "Period | str", checkpoint: str, result: str,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Process every file available now, then return the current hourly report, empty before the first file."""
+    return finalize_hourly(run_stream(spark, source, period, checkpoint, result, files_per_batch))
