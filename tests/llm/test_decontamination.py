@@ -41,11 +41,18 @@ def test_every_item_within_the_budget_is_found():
         budget = int(len(item) * 0.05)
         text = normalised(f"{words(draw, 30, 'abcd')} {edited(draw, item, draw.randint(0, 2 * budget))} {words(draw, 30, 'abcd')}")
         found = ItemIndex([(1, item)], 0.05).matches(text)
-        least = plain_distance(item, text)
+        least = plain_distance(f" {item} ", f" {text} ")
         assert bool(found) == (least <= budget)
         assert not found or least <= found[0]["distance"] <= budget
 
 
+def test_short_items_are_whole_words():
+    index = ItemIndex([(1, "No"), (2, "art of war")], 0.05)
+    assert index.matches("I know nothing; smart of warfare") == []
+    assert index.matches("no. The Art of War!") == [{"item_id": 1, "distance": 0, "start": 0, "end": 2},
+                                                    {"item_id": 2, "distance": 0, "start": 7, "end": 17}]
+
+
 def test_slices_of_the_benchmark_find_the_same(spark):
     draw = random.Random(3)
     items = [words(draw, 30) for _ in range(12)]

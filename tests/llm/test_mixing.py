@@ -61,3 +61,10 @@ def test_odd_rows_stay(spark):
     assert mixed.filter("epoch = 0").count() == odd.count()
     assert set(mixed.columns) == set(odd.columns) | {"position"}
     assert mix_sources(odd.filter(F.lit(False))).count() == 0
+
+
+def test_columns_of_any_name_stay(spark):
+    odd = odd_documents(spark).selectExpr("*", "doc_id AS `meta.url`", "'n' AS `__draw`", "'m' AS `__source`")
+    found = mix_sources(odd).filter("epoch = 0")
+    assert set(found.columns) == set(odd.columns) | {"position"}
+    assert found.filter("`meta.url` <=> doc_id AND __draw = 'n' AND __source = 'm'").count() == odd.count()

@@ -54,6 +54,21 @@ def test_redaction_leaves_the_rest(spark):
     assert found == ['a token = "[redacted]" b', "AKIA[redacted] é", "clean", None]
 
 
+def test_nothing_is_left_after_redaction(spark):
+    """Credentials are made up; leads follow each other, overlap and stand within secrets."""
+    draw = random.Random(4)
+    parts = ["secret=", "token:", "password: ", 'api_key="', "AKIA", "Bearer ", "abcdefgh123", "hunter2xyz", "ab", " ", "\n", "é", "=",
+             "0123456789abcdef" * 2, "B" * 17, "eyJab.eyJcd.", "x" * 40, "ghp_", "AIza"]
+    texts = ["secret=token:abcdefgh123", "password: secret: hunter2xyz", "password=abtoken=cdefg"]
+    texts += ["".join(draw.choice(parts) for _ in range(draw.randint(1, 12))) for _ in range(400)]
+    clean = secrets.without_secrets(documents(spark, [*texts, "no secret here", None]))
+    assert clean.columns == documents(spark, []).columns and clean.count() == 405
+    assert secrets.with_secrets(clean).filter(F.size("secrets") > 0).count() == 0
+    found = {r["doc_id"]: r["text"] for r in clean.collect()}
+    assert found[0] == "secret=token:[redacted]" and found[1] == "password: [redacted]: [redacted]"
+    assert found[2] == "password=[redacted]" and found[403] == "no secret here" and found[404] is None
+
+
 @pytest.mark.parametrize(("pattern", "query"), [
     ("[0-9a-f]{24,}", None),
     ("ab", None),

@@ -6,6 +6,7 @@ item goes into one Aho-Corasick automaton, a single pass finds all exact piece
 hits, and the surroundings of each hit are verified with Myers' bit-parallel
 edit distance.  Texts and items are compared as lower-case words and numbers
 with one blank between them, so layout and ASCII punctuation use up no edits.
+The blanks around an item belong to it, so a short one is not found inside a word.
 """
 
 from __future__ import annotations
@@ -72,6 +73,7 @@ class ItemIndex:
             text = normalised(text)
             errors = int(len(text) * error_rate)
             if text:
+                text = f" {text} "
                 for at, piece in pieces(text, errors):
                     places.setdefault(piece, []).append((len(self.patterns), at))
                 self.patterns.append(Pattern(item_id, text, errors))
@@ -92,6 +94,7 @@ class ItemIndex:
         text = normalised(text)
         if not text or not self.patterns:
             return []
+        text, size_before = f" {text} ", len(text)
         best: dict[int, tuple[int, int, int]] = {}
         tried: dict[int, int] = {}
         for last, (size, found) in self.automaton.iter(text):
@@ -109,7 +112,7 @@ class ItemIndex:
                     distance, end = pattern.distance(text[low:high])
                 if distance <= pattern.errors and (k not in best or distance < best[k][0]):
                     best[k] = distance, max(low, low + end - len(pattern.text)), low + end
-        return [{"item_id": self.patterns[k].item_id, "distance": d, "start": a, "end": b}
+        return [{"item_id": self.patterns[k].item_id, "distance": d, "start": a, "end": min(b - 2, size_before)}
                 for k, (d, a, b) in sorted(best.items())]
 
 

@@ -94,11 +94,9 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key
     source's rows together.
     """
     words = F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
-    sized = docs.drop("epoch", "position", "n_tokens").withColumns({
-        "n_tokens": F.greatest(words, F.lit(1)).cast("long"),
-        "__draw": F.xxhash64(F.lit(seed), F.col(key), F.col(text)),
-        "__source": F.col(source).cast("string"),
-    })
+    own = [F.col("`" + c.replace("`", "``") + "`") for c in docs.columns if c not in ("epoch", "position", "n_tokens")]
+    sized = docs.select(F.struct(*own).alias("row"), F.greatest(words, F.lit(1)).cast("long").alias("n_tokens"),
+                        F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("__draw"), F.col(source).cast("string").alias("__source"))
     counts = stored(sized.select("__source", "__draw", "n_tokens"), "token-counts")
     tokens = {r["__source"]: r["n"] for r in counts.groupBy("__source").agg(F.sum("n_tokens").alias("n")).collect()}
     weights, total = mixing_weights(tokens, max_passes, target_entropy, budget)
@@ -114,8 +112,7 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key
     read = dealt.join(order, dealt["__source"].eqNullSafe(order["__of"]) & (dealt["__block"] == order["__number"]))
     read = read.select(*sized.columns, F.explode("__reads").alias("__read"))
     read = read.filter(F.col("__read.cut").isNull() | (F.col("__draw") <= F.col("__read.cut")))
-    return read.select(*[c for c in sized.columns if not c.startswith("__")],
-                       F.col("__read.epoch").alias("epoch"), F.col("__read.position").alias("position"))
+    return read.select("row.*", "n_tokens", F.col("__read.epoch").alias("epoch"), F.col("__read.position").alias("position"))
 
 
 def _in_blocks(rows: DataFrame, plan: DataFrame) -> DataFrame:

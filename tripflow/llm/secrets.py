@@ -20,6 +20,7 @@ from tripflow.llm.storage import stored
 from tripflow.llm.trigrams import trigram_query
 
 REDACTED = "[redacted]"
+MARK = "\ufdd0"
 SPAN = "struct<start: int, rank: int, end: int>"
 #: Matches that are folded at a time, so that texts with very many take linear time.
 FOLD = 512
@@ -113,6 +114,13 @@ def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
     return F.when(F.regexp_like(text, pattern), found).otherwise(none)
 
 
+def _with_kinds(docs: DataFrame, rules: Sequence[SecretRule], text: str, key: str) -> DataFrame:
+    """``docs`` with ``__kinds``, the rules that each key is a candidate for, null if there are none."""
+    candidates = stored(rule_candidates(docs, rules, text, key), "secret-candidates")
+    candidates = candidates.select(F.col("key").alias("__key"), F.col("kinds").alias("__kinds"))
+    return docs.join(candidates, docs[key].eqNullSafe(candidates["__key"]), "left").drop("__key")
+
+
 def with_secrets(docs: DataFrame, into: str = "secrets", rules: Sequence[SecretRule] = RULES, text: str = "text",
                  key: str = "doc_id") -> DataFrame:
     """``docs`` with a column ``into`` of the secrets in each text, by start and then in the order of ``rules``.
@@ -122,9 +130,7 @@ def with_secrets(docs: DataFrame, into: str = "secrets", rules: Sequence[SecretR
     rows share candidates, and each row is searched on its own.  A column of
     ``docs`` that is already called ``into`` is replaced.
     """
-    candidates = stored(rule_candidates(docs, rules, text, key), "secret-candidates")
-    candidates = candidates.select(F.col("key").alias("__key"), F.col("kinds").alias("__kinds"))
-    joined = docs.join(candidates, docs[key].eqNullSafe(candidates["__key"]), "left")
+    joined = _with_kinds(docs, rules, text, key)
     none = F.array().cast(f"array<{SPAN}>")
 
     def found(rank: int, rule: SecretRule) -> Column:
@@ -137,12 +143,28 @@ def with_secrets(docs: DataFrame, into: str = "secrets", rules: Sequence[SecretR
     kinds = F.array(*[F.lit(rule.kind) for rule in rules])
     named = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
                                                   kinds[s["rank"]].alias("kind")))
-    return joined.withColumn(into, named).drop("__key", "__kinds")
+    return joined.withColumn(into, named).drop("__kinds")
 
 
 def redacted(text: Column, rules: Sequence[SecretRule] = RULES) -> Column:
-    """``text`` with every secret replaced by :data:`REDACTED`; what leads up to it stays."""
+    """``text`` with every secret replaced by :data:`REDACTED`; what leads up to it stays.
+
+    Secrets are looked for after every lead, also where one match would hide the next:
+    in ``password: secret: ...`` or after a secret that is too short to count.  For that,
+    leads are marked first with a character that Unicode keeps out of texts.
+    """
     for rule in rules:
-        secret = f"{rule.characters}{{{rule.least},}}"
-        text = F.regexp_replace(text, f"({rule.lead}){secret}", f"$1{REDACTED}")
+        if rule.lead:
+            marked = F.regexp_replace(text, f"({rule.lead})", f"$1{MARK}")
+            text = F.translate(F.regexp_replace(marked, f"{MARK}(?:{rule.characters}|{MARK}){{{rule.least},}}", REDACTED), MARK, "")
+        else:
+            text = F.regexp_replace(text, f"{rule.characters}{{{rule.least},}}", REDACTED)
     return text
+
+
+def without_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``docs`` with the secrets in their texts blacked out; texts that no rule can match are left alone."""
+    joined = _with_kinds(docs, rules, text, key)
+    unindexed = [F.regexp_like(text, F.lit(rule.pattern)) for rule in rules if trigram_query(rule.pattern) is None]
+    possible = reduce(Column.__or__, unindexed, F.col("__kinds").isNotNull())
+    return joined.withColumn(text, F.when(possible, redacted(F.col(text), rules)).otherwise(F.col(text))).drop("__kinds")

@@ -155,4 +155,4 @@ def without_passages(docs: DataFrame, passages: DataFrame, text: str = "text", k
     spans = passages.groupBy(F.col("doc_id").alias("__key")).agg(
         F.array_sort(F.collect_list(F.struct("start", "end"))).alias("__spans"))
     joined = docs.join(spans, docs[key] == spans["__key"], "left")
-    return joined.withColumn(text, cut(F.col(text), F.col("__spans"))).select(*docs.columns)
+    return joined.withColumn(text, cut(F.col(text), F.col("__spans"))).drop("__key", "__spans")
