@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm import secrets
 from tripflow.llm.decontamination import contained_items
 from tripflow.llm.language import UNKNOWN, fit_language_model, predicted_language
 from tripflow.llm.mixing import mix_sources
-from tripflow.llm.secrets import redacted, with_secrets
 from tripflow.llm.simhash import near_duplicates
 from tripflow.llm.storage import stored
 from tripflow.sources.readers import read_table
@@ -40,7 +40,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     keyed = docs.withColumn("__key", key)
     groups = near_duplicates(keyed, key="__key")
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("__key"))
-    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
+    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,9 +51,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with the secrets in their texts blacked out and ``n_chars`` counted anew."""
-    found = with_secrets(docs, "__secrets")
-    text = F.when(F.size("__secrets") > 0, redacted(F.col("text"))).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return secrets.without_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
