@@ -6,6 +6,9 @@ start, if all are sorted alike: ``k`` common ones within a prefix that grows wit
 shingles it asks for: those whose prefix has many other holders take a longer one,
 and only partners that share more of it are compared as a whole.
 
+A print of each set, one bit for the parity of the shingles that fall on it, rules out
+most other pairs: two sets differ in at least as many shingles as their prints in bits.
+
 Large groups of near copies are not compared pair by pair.  Every set is first
 compared with the first holder of its shingles, if that has half of its prefix;
 after that only pairs from different groups are left.
@@ -31,6 +34,8 @@ MOST_COMMON = 4
 COMPARISON = 50
 #: A shingle with more holders is moved to the end of the order, the first so many of them.
 CROWDED, FREQUENT = 32, 1 << 17
+#: Bits of a print, in numbers of 64.
+PRINT_WORDS = 8
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,16 +61,23 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
+def parity_print(own: np.ndarray) -> np.ndarray:
+    """A bit for each place that an odd number of shingles falls on."""
+    counts = np.bincount((own >> np.uint64(7)).astype(np.int64) % (64 * PRINT_WORDS), minlength=64 * PRINT_WORDS)
+    return np.packbits((counts % 2).astype(bool)).view(np.int64)
+
+
 def summaries(text: str | Column, words: int, percent: int, frequent: np.ndarray) -> Column:
-    """For each text the size and digest of its set and its longest prefix, with ``frequent`` shingles last."""
+    """For each text the size, digest and print of its set and its longest prefix, with ``frequent`` shingles last."""
 
-    @F.arrow_udf("struct<size: long, high: long, low: long, prefix: array<long>>")
+    @F.arrow_udf("struct<size: long, high: long, low: long, print: array<long>, prefix: array<long>>")
     def summary(texts: pa.Array) -> pa.Array:
-        sizes, digests, prefixes = [], [], []
+        sizes, digests, prints, prefixes = [], [], [], []
         for value in texts:
             own = shingles(value.as_py(), words)
             sizes.append(len(own))
             digests.append(xxhash.xxh3_128_digest(own.tobytes()))
+            prints.append(parity_print(own))
             if len(frequent):
                 last = frequent[np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)] == own
                 own = np.r_[own[~last], own[last]]
@@ -73,8 +85,9 @@ def summaries(text: str | Column, words: int, percent: int, frequent: np.ndarray
         high, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
         offsets = np.r_[0, np.cumsum([len(p) for p in prefixes])].astype(np.int32)
         values = np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64)
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(high), pa.array(low),
-                                           pa.ListArray.from_arrays(offsets, pa.array(values))], ["size", "high", "low", "prefix"])
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes, pa.int64()), pa.array(high), pa.array(low), pa.array(prints, pa.list_(pa.int64())),
+             pa.ListArray.from_arrays(offsets, pa.array(values))], ["size", "high", "low", "print", "prefix"])
 
     return summary(text)
 
@@ -97,7 +110,8 @@ def alike(a: str | Column, b: str | Column, words: int, percent: int) -> Column:
 
 def _distinct_sets(summarised: DataFrame) -> DataFrame:
     return summarised.filter("size > 0").groupBy("high", "low", "size").agg(
-        F.min("doc_id").alias("first"), F.min("text_key").alias("text_key"), F.any_value("prefix").alias("prefix"))
+        F.min("doc_id").alias("first"), F.min("text_key").alias("text_key"), F.any_value("print").alias("print"),
+        F.any_value("prefix").alias("prefix"))
 
 
 def _holders(sets: DataFrame) -> DataFrame:
@@ -115,7 +129,7 @@ def frequent_shingles(summarised: DataFrame, own: Workspace) -> np.ndarray:
 
 
 def _postings(sets: DataFrame, percent: int, own: Workspace) -> DataFrame:
-    """``(shingle, node, size, asked)``: the prefix of each set, as long as it chooses, without shingles it holds alone.
+    """``(shingle, node, size, print, asked)``: the prefix of each set, as long as it chooses, without shingles it holds alone.
 
     ``asked`` common shingles are needed before a partner is compared.  Asking for more
     lists more holders, but leaves fewer partners that have enough of them.
@@ -123,18 +137,22 @@ def _postings(sets: DataFrame, percent: int, own: Workspace) -> DataFrame:
     held = own.stored(_holders(sets), "shared-shingles")
     rows = sets.select("node", F.posexplode("prefix").alias("place", "shingle")).join(held, "shingle")
     room = F.col("size") - F.ceil(F.col("size") * percent / 100)
-    rows = own.stored(rows.join(sets.select("node", "size", room.alias("room")), "node"), "prefix-shingles")
+    rows = own.stored(rows.join(sets.select("node", "size", "print", room.alias("room")), "node"), "prefix-shingles")
     costs = []
     for asked in range(1, MOST_COMMON + 1):
         listed = F.sum(F.when(F.col("place") < F.col("room") + asked, F.col("holders") - 1).otherwise(0))
         possible = F.min("size") - F.min("room") >= asked
         costs.append(F.when(possible, F.struct((listed * (1 + COMPARISON / asked)).alias("cost"), F.lit(asked).alias("asked"))))
     chosen = rows.groupBy("node").agg(F.array_min(F.array_compact(F.array(*costs)))["asked"].alias("asked"))
-    return rows.join(chosen, "node").filter("place < room + asked").select("shingle", "node", "size", "asked")
+    return rows.join(chosen, "node").filter("place < room + asked").select("shingle", "node", "size", "print", "asked")
 
 
-def _sizes_fit(percent: int):
-    return (F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
+def _may_fit(percent: int) -> Column:
+    """Whether sizes and prints leave it open that two sets are similar."""
+    total = F.col("size") + F.col("other_size")
+    apart = sum((F.bit_count(F.col("print")[k].bitwiseXOR(F.col("other_print")[k])) for k in range(PRINT_WORDS)), F.lit(0))
+    return ((F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent)
+            & (apart * (100 + percent) <= total * (100 - percent)))
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int, own: Workspace) -> DataFrame:
@@ -150,9 +168,10 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int, own
         return own.stored(both.filter(alike("a_text", "b_text", words, percent)).select("a", "b"), "similar-pairs")
 
     rows = own.stored(_postings(sets, percent, own), "postings")
-    first = rows.groupBy("shingle").agg(F.min(F.struct("node", "size")).alias("first"))
-    near = rows.join(first.select("shingle", F.col("first.node").alias("a"), F.col("first.size").alias("other_size")), "shingle")
-    near = near.filter((F.col("a") < F.col("node")) & _sizes_fit(percent)).groupBy("a", F.col("node").alias("b")).agg(
+    first = rows.groupBy("shingle").agg(F.min(F.struct("node", "size", "print")).alias("first"))
+    near = rows.join(first.select("shingle", F.col("first.node").alias("a"), F.col("first.size").alias("other_size"),
+                                   F.col("first.print").alias("other_print")), "shingle")
+    near = near.filter((F.col("a") < F.col("node")) & _may_fit(percent)).groupBy("a", F.col("node").alias("b")).agg(
         F.count(F.lit(1)).alias("shared"), F.min(F.least("size", "other_size")).alias("size"))
     links = similar(near.filter(F.col("shared") * 200 >= F.col("size") * (100 - percent)).select("a", "b"))
 
@@ -160,9 +179,9 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int, own
     rows = own.stored(rows, "grouped-postings")
     mixed = rows.groupBy("shingle").agg(F.min("root").alias("main"), F.max("root").alias("most")).filter("main < most")
     rows = rows.join(mixed.select("shingle", "main"), "shingle")
-    other = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "asked", "root")])
+    other = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "print", "asked", "root")])
     apart = rows.filter("root <> main").join(other, "shingle").filter(
-        "root <> other_root AND (other_root = main OR node < other_node)").filter(_sizes_fit(percent))
+        "root <> other_root AND (other_root = main OR node < other_node)").filter(_may_fit(percent))
     pairs = apart.groupBy(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).agg(
         F.count(F.lit(1)).alias("shared"), F.min(F.least("asked", "other_asked")).alias("asked"))
     return links.union(similar(pairs.filter("shared >= asked").select("a", "b")))
