@@ -15,7 +15,6 @@ VECTORS = "vec_id long, embedding array<float>"
 @pytest.mark.parametrize("scale", [False, True])
 def test_recall_against_all_scores(spark, monkeypatch, scale):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 2500)
-    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 30)
     draw = np.random.default_rng(1)
     data = draw.normal(size=(6000, 32)).astype(np.float32)
     if scale:
@@ -33,6 +32,24 @@ def test_recall_against_all_scores(spark, monkeypatch, scale):
     assert hits >= 0.9 * 600
 
 
+def test_ranking_all_vectors_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 700)
+    data = np.random.default_rng(2).normal(size=(2000, 16)).astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], VECTORS)
+    found = neighbours.nearest_neighbours(table, table.filter("vec_id % 100 = 0"), 5, shortlist=1.0)
+    exact = data.astype(np.float64) @ data[::100].astype(np.float64).T
+    exact[np.arange(0, 2000, 100), np.arange(20)] = -np.inf
+    best = np.argsort(-exact, axis=0)[:5].T
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in found.collect()} == {
+        (k * 100, rank + 1, int(v)) for k, own in enumerate(best) for rank, v in enumerate(own)}
+
+
+def test_vectors_are_moved_once(spark):
+    table = spark.createDataFrame([(k, [1.0, float(k)]) for k in range(50)], VECTORS)
+    plan = neighbours.nearest_neighbours(table, table)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1 and plan.count("MapInArrow") == 1
+
+
 def test_odd_vectors_and_ties(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (5, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [0.0, 1.0]), (6, None), (7, [0.0, 0.0]), (8, [nan, 1.0]),

@@ -6,25 +6,27 @@ walks the files of its own nearest pivots and adds up how well the two orders
 agree, which is Spearman's footrule between them; the best of what it met are
 ranked again by their true inner product.
 
-The index is built shard by shard, and every block of queries visits all shards,
-so a pivot that is near to very many vectors only makes one file in each shard
-longer.
+The index is built shard by shard, once, and all queries stream past every shard.
+So each vector is moved once, however many queries there are, and a pivot that is
+near to very many vectors only makes one file in each shard longer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PIVOTS = 256
-PREFIX = 24
-#: Of the vectors in a shard, the share that is ranked again, and how many at least.
-SHORTLIST = 0.35
-LEAST_SHORTLIST = 1000
-SHARD_ROWS = 1 << 15
-BLOCK_QUERIES = 1 << 12
+PREFIX = 64
+#: Of the vectors in a shard, the share that is ranked again.
+SHORTLIST = 0.25
+SHARD_ROWS = 1 << 14
+#: Vectors ranked again for each neighbour wanted, at least; fewer would leave small shards to chance.
+LEAST_LISTED = 10
 RESULT = "query_id long, vec_id long, score double"
 
 
@@ -44,25 +46,27 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, longest: float, stor
 class PermutationIndex:
     """The inverted files of one shard."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, longest: float):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, longest: float,
+                 shortlist: float = SHORTLIST):
         self.ids, self.vectors, self.pivots, self.longest = ids, vectors, pivots, longest
         order = nearest_pivots(vectors, pivots, longest)
         rows = np.argsort(order.ravel(), kind="stable")
         ends = np.cumsum(np.bincount(order.ravel(), minlength=len(pivots)))[:-1]
         self.files = list(zip(np.split(rows // order.shape[1], ends), np.split((rows % order.shape[1]).astype(np.int32), ends),
                               strict=True))
-        self.shortlist = min(len(ids), max(LEAST_SHORTLIST, int(len(ids) * SHORTLIST)))
+        self.shortlist = shortlist
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
         """For each query the ids and scores of its ``k`` nearest in this shard, ties to smaller ids."""
         found = []
+        listed = min(len(self.ids), max(LEAST_LISTED * k, int(len(self.ids) * self.shortlist)))
         routes = nearest_pivots(queries, self.pivots, self.longest, stored=False)
         for query_id, query, route in zip(query_ids, queries, routes, strict=True):
             agreement = np.zeros(len(self.ids), np.int32)
             for rank, pivot in enumerate(route):
                 rows, ranks = self.files[pivot]
                 agreement[rows] += PREFIX - np.maximum(rank, ranks)
-            near = np.argpartition(-agreement, self.shortlist - 1)[:self.shortlist]
+            near = np.argpartition(-agreement, listed - 1)[:listed]
             near = near[self.ids[near] != query_id]
             rough = self.vectors[near] @ query
             if len(near) > k:  # single precision picks, with room for its error, what double precision ranks
@@ -74,18 +78,21 @@ class PermutationIndex:
         return found
 
 
-def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(-1, size)
+def _matrix(column: pa.Array, size: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(-1, size)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id",
-                       vector: str = "embedding") -> DataFrame:
+                       vector: str = "embedding", shortlist: float = SHORTLIST) -> DataFrame:
     """The ``k`` nearest vectors found for each query: ``(query_id, rank, vec_id, score)``.
 
     ``queries`` has the columns of ``vectors``.  Vectors that are null, zero, hold
     null or non-finite components or have another length than most take no part,
     nor do rows without an id.  Rows with the query's own id are no candidates.  Of
     queries that share an id the smallest vector is searched for.
+
+    ``shortlist`` is the share of the vectors that are ranked by their true inner
+    product.  With 1 all of them are, and the result is exact.
     """
     def usable(rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col(key).alias("id"), F.col(vector).cast("array<float>").alias("vector"))
@@ -105,25 +112,31 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, key:
     drawn = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").collect()
     pivots = np.array([r["vector"] for r in drawn], np.float32)
     shards = -(-common["n"] // SHARD_ROWS)
-    blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
 
-    def search(held: pa.Table, wanted: pa.Table) -> pa.Table:
-        columns: list[np.ndarray] = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        if held.num_rows and wanted.num_rows:
-            index = PermutationIndex(held["id"].to_numpy(), _matrix(held["vector"], size), pivots, longest)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        index = None
+        for batch in batches:  # one shard: its vectors, then the queries
+            own = batch.num_rows - batch["asked"].true_count
+            if own:
+                held.append(batch.slice(0, own))
+            if own == batch.num_rows or not held and index is None:
+                continue
+            if index is None:
+                ids = np.concatenate([b["id"].to_numpy() for b in held])
+                index = PermutationIndex(ids, np.concatenate([_matrix(b["vector"], size) for b in held]), pivots, longest, shortlist)
+                held.clear()
+            wanted = batch.slice(own)
             found = index.search(wanted["id"].to_numpy(), _matrix(wanted["vector"], size), k)
-            columns = [np.repeat([q for q, _, _ in found], [len(ids) for _, ids, _ in found]),
-                       np.concatenate([ids for _, ids, _ in found]), np.concatenate([scores for _, _, scores in found])]
-        return pa.table({"query_id": columns[0].astype(np.int64), "vec_id": columns[1], "score": columns[2]})
-
-    def numbered(count: int, name: str):
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
-
-    def part(count: int, name: str):
-        return F.pmod(F.xxhash64("id", "vector"), F.lit(count)).cast("int").alias(name)
-
-    held = rows.select("id", "vector", part(shards, "shard"), numbered(blocks, "block")).groupBy("shard", "block")
-    wanted = asked.select("id", "vector", numbered(shards, "shard"), part(blocks, "block")).groupBy("shard", "block")
-    each = held.cogroup(wanted).applyInArrow(search, RESULT)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat([q for q, _, _ in found], [len(ids) for _, ids, _ in found]), pa.int64()),
+                 pa.array(np.concatenate([ids for _, ids, _ in found]), pa.int64()),
+                 pa.array(np.concatenate([scores for _, _, scores in found]))], ["query_id", "vec_id", "score"])
+
+    shard = F.pmod(F.xxhash64("id", "vector"), F.lit(shards)).cast("int")
+    everywhere = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    sent = rows.select(shard.alias("shard"), F.lit(False).alias("asked"), F.col("id").cast("long").alias("id"), "vector").union(
+        asked.select(everywhere.alias("shard"), F.lit(True), F.col("id").cast("long"), "vector"))
+    each = sent.repartitionById(shards, "shard").sortWithinPartitions("asked").mapInArrow(search, RESULT)
     ranked = each.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
