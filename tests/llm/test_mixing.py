@@ -68,3 +68,10 @@ def test_columns_of_any_name_stay(spark):
     found = mix_sources(odd).filter("epoch = 0")
     assert set(found.columns) == set(odd.columns) | {"position"}
     assert found.filter("`meta.url` <=> doc_id AND __draw = 'n' AND __source = 'm'").count() == odd.count()
+
+
+def test_unspaced_scripts_and_given_counts(spark):
+    docs = spark.createDataFrame([(1, "two words", "en", "a", 9), (2, "日本語の文章 is 日本語", "ja", "b", 13)], DOCUMENTS)
+    assert {r["doc_id"]: r["n_tokens"] for r in mix_sources(docs, max_passes=1.0).collect()} == {1: 2, 2: 10}
+    given = mix_sources(docs.withColumn("held", F.col("n_chars") * 2), max_passes=1.0, tokens="held")
+    assert {r["doc_id"]: r["n_tokens"] for r in given.collect()} == {1: 18, 2: 26}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import odd_documents
 from tripflow.llm import tokens, urls
 
-PARTS = ["a", "the ", " ", "  ", "\n", "'s", "é", "<|endoftext|>", "12", "!", "\t", " x", "日本"]
+PARTS = ["a", "the ", " ", "  ", "\n", "'s", "é", "<|endoftext|>", "12", "!", "\t", " x", "日本", "。", "，", "²"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
@@ -18,7 +18,7 @@ def test_counts_are_those_of_whole_texts(monkeypatch, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     draw = random.Random(1)
     texts = ["".join(draw.choice(PARTS) for _ in range(draw.randint(0, 200))) for _ in range(200)]
-    monkeypatch.setattr(tokens, "BATCH_CHARS", 500)
+    monkeypatch.setattr(tokens, "BATCH_BYTES", 500)
     cut = tokens.pieces
     monkeypatch.setattr(tokens, "pieces", lambda text: cut(text, 20))
     if name.endswith(".json"):
@@ -38,6 +38,12 @@ def test_pieces_make_up_the_text():
     assert "".join(parts) == text and len(parts) > 10
 
 
+def test_texts_without_blanks_are_cut_at_their_stops():
+    text = "日本語の文章です。" * 500
+    parts = list(tokens.pieces(text, 100))
+    assert "".join(parts) == text and max(map(len, parts)) <= 110
+
+
 def test_odd_texts_have_counts(spark):
     odd = odd_documents(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tripflow.llm.storage import stored
 
 STEPS = 60
+#: Characters of scripts that put no blanks between words: Thai to Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\uFF00-\uFFEF\x{20000}-\x{3FFFF}"
 
 
 def tempered(tokens: dict[str | None, int], exponent: float) -> dict[str | None, float]:
@@ -80,28 +82,30 @@ def mixing_weights(tokens: dict[str | None, int], max_passes: float | None = 2.0
 
 def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key: str = "doc_id",
                 max_passes: float | None = 2.0, target_entropy: float | None = None, budget: float | None = None,
-                block_tokens: int = 1_000_000, seed: int = 0) -> DataFrame:
+                block_tokens: int = 1_000_000, seed: int = 0, tokens: str | None = None) -> DataFrame:
     """The documents of a training run, once for each time they are read.
 
     Returns the columns of ``docs`` and ``epoch`` (from 0), ``position`` (the place
     of the document's block in that pass over its source) and ``n_tokens``; order a
     pass by ``position``.  Columns of ``docs`` with these names are replaced.
-    Tokens are words between white space; a text without any counts as one, so that
-    it takes part.  Null sources are one source.
+    ``tokens`` names a column with the token count of each text, as a tokenizer gives
+    it.  Without it, words between white space are counted, and single characters in
+    scripts that put no blanks between words.  A text without tokens counts as one, so
+    that it takes part.  Null sources are one source.
 
     Token counts per source are all that reaches the driver.  The cut in the last
     pass looks at the documents of one block per source, so no step needs a
     source's rows together.
     """
-    words = F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
+    words = F.regexp_count(text, F.lit(rf"[^\s{UNSPACED}]++|[{UNSPACED}]")) if tokens is None else F.col(tokens)
     own = [F.col("`" + c.replace("`", "``") + "`") for c in docs.columns if c not in ("epoch", "position", "n_tokens")]
     sized = docs.select(F.struct(*own).alias("row"), F.greatest(words, F.lit(1)).cast("long").alias("n_tokens"),
                         F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("__draw"), F.col(source).cast("string").alias("__source"))
     counts = stored(sized.select("__source", "__draw", "n_tokens"), "token-counts")
-    tokens = {r["__source"]: r["n"] for r in counts.groupBy("__source").agg(F.sum("n_tokens").alias("n")).collect()}
-    weights, total = mixing_weights(tokens, max_passes, target_entropy, budget)
+    held_by = {r["__source"]: r["n"] for r in counts.groupBy("__source").agg(F.sum("n_tokens").alias("n")).collect()}
+    weights, total = mixing_weights(held_by, max_passes, target_entropy, budget)
     plan = []
-    for name, held in tokens.items():
+    for name, held in held_by.items():
         own = weights[name] * total
         times = max(1, math.ceil(own / held - 1e-9))
         plan.append((name, max(1, round(held / block_tokens)), times, own - (times - 1) * held))

@@ -1,6 +1,6 @@
 """Token counts: how many tokens a tokenizer makes of each text.
 
-Texts are encoded in batches of about equal size in bytes, whatever the number
+Texts are encoded in batches of about equal size in bytes of UTF-8, whatever the number
 of rows, and only lengths leave the tokenizer.  Long texts are split where the
 tokenizer never joins characters, so the counts stay those of the whole text.
 """
@@ -8,6 +8,7 @@ tokenizer never joins characters, so the counts stay those of the whole text.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -16,24 +17,24 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BATCH_CHARS = 1 << 19
+BATCH_BYTES = 1 << 19
 PIECE_CHARS = 1 << 15
+#: Before a single blank between two other characters, or between a letter or digit and a full-width stop or comma.
+SAFE_CUT = re.compile(r"(?<=\S)(?= \S)|(?<=[^\W_])(?=[、。！，：；？])")
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
-    """``text`` cut before single blanks between two other characters, into parts of ``size`` or a little more.
+    """``text`` cut at the safe places of :data:`SAFE_CUT`, into parts of ``size`` characters or a little more.
 
-    A part without such a blank stays whole.
+    A part without such a place stays whole.
     """
     start = 0
     while len(text) - start > size:
-        cut = text.find(" ", start + size)
-        while cut != -1 and (text[cut - 1].isspace() or text[cut + 1:cut + 2].isspace() or cut + 1 == len(text)):
-            cut = text.find(" ", cut + 1)
-        if cut == -1:
+        found = SAFE_CUT.search(text, start + size)
+        if not found:
             break
-        yield text[start:cut]
-        start = cut
+        yield text[start:found.start()]
+        start = found.start()
     yield text[start:]
 
 
@@ -76,8 +77,8 @@ def counted(texts: list[str | None], path: str) -> np.ndarray:
         for piece in pieces(text) if splits and text else [text or ""]:
             rows.append(row)
             batch.append(piece)
-            size += len(piece)
-            if size >= BATCH_CHARS:
+            size += len(piece) if piece.isascii() else len(piece.encode("utf-8", "surrogatepass"))
+            if size >= BATCH_BYTES:
                 flush()
                 size = 0
     if batch:
@@ -88,7 +89,7 @@ def counted(texts: list[str | None], path: str) -> np.ndarray:
 def token_count(text: str | Column, tokenizer_path: str) -> Column:
     """A column with the number of tokens of each text.
 
-    ``tokenizer_path`` names a file that every executor can open: a ``.json`` file
+    Null and empty texts have none.  ``tokenizer_path`` names a file that every executor can open: a ``.json`` file
     of the tokenizers library or a ``.model`` file of sentencepiece.  No begin, end
     or other special tokens are added; special strings inside a text are handled as
     the library does by default.
