@@ -10,8 +10,8 @@ A print of each set, one bit for the parity of the shingles that fall on it, rul
 most other pairs: two sets differ in at least as many shingles as their prints in bits.
 
 Large groups of near copies are not compared pair by pair.  Every set is first
-compared with the first holder of its shingles, if that has half of its prefix;
-after that only pairs from different groups are left.
+compared with a few holders of its shingles: the most typical, whose own are held most
+widely, and two drawn ones.  After that only pairs from different groups are left.
 """
 
 from __future__ import annotations
@@ -129,10 +129,11 @@ def frequent_shingles(summarised: DataFrame, own: Workspace) -> np.ndarray:
 
 
 def _postings(sets: DataFrame, percent: int, own: Workspace) -> DataFrame:
-    """``(shingle, node, size, print, asked)``: the prefix of each set, as long as it chooses, without shingles it holds alone.
+    """``(shingle, node, size, print, asked, typical)``: the prefix of each set, as long as it chooses, without shingles it holds alone.
 
     ``asked`` common shingles are needed before a partner is compared.  Asking for more
-    lists more holders, but leaves fewer partners that have enough of them.
+    lists more holders, but leaves fewer partners that have enough of them.  ``typical``
+    says how many holders the set's shingles have on average: edits of a copy lower it.
     """
     held = own.stored(_holders(sets), "shared-shingles")
     rows = sets.select("node", F.posexplode("prefix").alias("place", "shingle")).join(held, "shingle")
@@ -143,8 +144,10 @@ def _postings(sets: DataFrame, percent: int, own: Workspace) -> DataFrame:
         listed = F.sum(F.when(F.col("place") < F.col("room") + asked, F.col("holders") - 1).otherwise(0))
         possible = F.min("size") - F.min("room") >= asked
         costs.append(F.when(possible, F.struct((listed * (1 + COMPARISON / asked)).alias("cost"), F.lit(asked).alias("asked"))))
-    chosen = rows.groupBy("node").agg(F.array_min(F.array_compact(F.array(*costs)))["asked"].alias("asked"))
-    return rows.join(chosen, "node").filter("place < room + asked").select("shingle", "node", "size", "print", "asked")
+    chosen = rows.groupBy("node").agg(F.array_min(F.array_compact(F.array(*costs)))["asked"].alias("asked"),
+                                      (F.sum("holders") / (F.min("room") + MOST_COMMON)).alias("typical"))
+    return rows.join(chosen, "node").filter("place < room + asked").select(
+        "shingle", "node", "size", "print", "asked", "typical")
 
 
 def _may_fit(percent: int) -> Column:
@@ -168,12 +171,16 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int, own
         return own.stored(both.filter(alike("a_text", "b_text", words, percent)).select("a", "b"), "similar-pairs")
 
     rows = own.stored(_postings(sets, percent, own), "postings")
-    first = rows.groupBy("shingle").agg(F.min(F.struct("node", "size", "print")).alias("first"))
-    near = rows.join(first.select("shingle", F.col("first.node").alias("a"), F.col("first.size").alias("other_size"),
-                                   F.col("first.print").alias("other_print")), "shingle")
-    near = near.filter((F.col("a") < F.col("node")) & _may_fit(percent)).groupBy("a", F.col("node").alias("b")).agg(
-        F.count(F.lit(1)).alias("shared"), F.min(F.least("size", "other_size")).alias("size"))
-    links = similar(near.filter(F.col("shared") * 200 >= F.col("size") * (100 - percent)).select("a", "b"))
+    holder, draw = F.struct("node", "size", "print", "asked"), F.xxhash64("node")
+    chosen = rows.groupBy("shingle").agg(F.array_distinct(F.array(
+        F.max_by(holder, F.struct("typical", "node")), F.max_by(holder, draw), F.min_by(holder, draw))).alias("chosen"))
+    near = rows.join(chosen, "shingle").withColumn("other", F.explode("chosen"))
+    near = near.select("node", "size", "print", "asked", F.array_contains("chosen.node", F.col("node")).alias("is_chosen"),
+                       F.col("other.node").alias("a"), *[F.col(f"other.{c}").alias(f"other_{c}") for c in ("size", "print", "asked")])
+    near = near.filter((F.col("a") < F.col("node")) | (F.col("a") > F.col("node")) & ~F.col("is_chosen")).filter(_may_fit(percent))
+    near = near.groupBy(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared"), F.min(F.least("asked", "other_asked")).alias("asked"))
+    links = similar(near.filter("shared >= asked").select("a", "b"))
 
     rows = rows.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     rows = own.stored(rows, "grouped-postings")
