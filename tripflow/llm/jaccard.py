@@ -10,8 +10,9 @@ A print of each set, one bit for the parity of the shingles that fall on it, rul
 most other pairs: two sets differ in at least as many shingles as their prints in bits.
 
 Large groups of near copies are not compared pair by pair.  Every set is first
-compared with the first holder of its shingles, if that has half of its prefix;
-after that only pairs from different groups are left.
+compared with the most typical holder of its shingles, the one whose print agrees in
+part with most others: in a group of edited copies that is the one with the fewest
+edits.  After that only pairs from different groups are left.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ COMPARISON = 50
 CROWDED, FREQUENT = 32, 1 << 17
 #: Bits of a print, in numbers of 64.
 PRINT_WORDS = 8
+#: Numbers of a print with fewer bits say little: unrelated short sets agree in them.
+TELLING_BITS = 5
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -147,6 +150,13 @@ def _postings(sets: DataFrame, percent: int, own: Workspace) -> DataFrame:
     return rows.join(chosen, "node").filter("place < room + asked").select("shingle", "node", "size", "print", "asked")
 
 
+def _typical(sets: DataFrame) -> DataFrame:
+    """``(node, typical)``: how many other sets agree with each one in a number of its print, over all its numbers."""
+    numbers = sets.select("node", F.posexplode("print").alias("place", "number")).filter(F.bit_count("number") >= TELLING_BITS)
+    held = numbers.groupBy("place", "number").agg((F.count(F.lit(1)) - 1).alias("others")).filter("others > 0")
+    return numbers.join(held, ["place", "number"]).groupBy("node").agg(F.sum("others").alias("typical"))
+
+
 def _may_fit(percent: int) -> Column:
     """Whether sizes and prints leave it open that two sets are similar."""
     total = F.col("size") + F.col("other_size")
@@ -167,13 +177,15 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int, own
         both = both.join(texts.withColumnsRenamed({"node": "b", "text": "b_text"}), "b")
         return own.stored(both.filter(alike("a_text", "b_text", words, percent)).select("a", "b"), "similar-pairs")
 
-    rows = own.stored(_postings(sets, percent, own), "postings")
-    first = rows.groupBy("shingle").agg(F.min(F.struct("node", "size", "print")).alias("first"))
-    near = rows.join(first.select("shingle", F.col("first.node").alias("a"), F.col("first.size").alias("other_size"),
-                                   F.col("first.print").alias("other_print")), "shingle")
-    near = near.filter((F.col("a") < F.col("node")) & _may_fit(percent)).groupBy("a", F.col("node").alias("b")).agg(
-        F.count(F.lit(1)).alias("shared"), F.min(F.least("size", "other_size")).alias("size"))
-    links = similar(near.filter(F.col("shared") * 200 >= F.col("size") * (100 - percent)).select("a", "b"))
+    rows = _postings(sets, percent, own).join(_typical(sets), "node", "left").fillna(0, "typical")
+    rows = own.stored(rows, "postings")
+    central = rows.groupBy("shingle").agg(
+        F.max(F.struct("typical", "node", "size", "print", "asked")).alias("central"))
+    near = rows.join(central.select("shingle", F.col("central.node").alias("a"), *[
+        F.col(f"central.{c}").alias(f"other_{c}") for c in ("size", "print", "asked")]), "shingle")
+    near = near.filter((F.col("a") != F.col("node")) & _may_fit(percent)).groupBy("a", F.col("node").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared"), F.min(F.least("asked", "other_asked")).alias("asked"))
+    links = similar(near.filter("shared >= asked").select("a", "b"))
 
     rows = rows.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     rows = own.stored(rows, "grouped-postings")
