@@ -132,22 +132,25 @@ def frequent_shingles(summarised: DataFrame, own: Workspace) -> np.ndarray:
 
 
 def _postings(sets: DataFrame, percent: int, own: Workspace) -> DataFrame:
-    """``(shingle, node, size, print, asked)``: the prefix of each set, as long as it chooses, without shingles it holds alone.
+    """``(shingle, node, size, asked, typical)``: the prefix of each set, as long as it chooses, without shingles it holds alone.
 
     ``asked`` common shingles are needed before a partner is compared.  Asking for more
     lists more holders, but leaves fewer partners that have enough of them.
     """
-    held = own.stored(_holders(sets), "shared-shingles")
-    rows = sets.select("node", F.posexplode("prefix").alias("place", "shingle")).join(held, "shingle")
     room = F.col("size") - F.ceil(F.col("size") * percent / 100)
-    rows = own.stored(rows.join(sets.select("node", "size", "print", room.alias("room")), "node"), "prefix-shingles")
-    costs = []
-    for asked in range(1, MOST_COMMON + 1):
-        listed = F.sum(F.when(F.col("place") < F.col("room") + asked, F.col("holders") - 1).otherwise(0))
-        possible = F.min("size") - F.min("room") >= asked
-        costs.append(F.when(possible, F.struct((listed * (1 + COMPARISON / asked)).alias("cost"), F.lit(asked).alias("asked"))))
-    chosen = rows.groupBy("node").agg(F.array_min(F.array_compact(F.array(*costs)))["asked"].alias("asked"))
-    return rows.join(chosen, "node").filter("place < room + asked").select("shingle", "node", "size", "print", "asked")
+    rows = sets.select("node", room.alias("room"), F.posexplode("prefix").alias("place", "shingle"))
+    since = F.greatest(F.lit(1), F.col("place") - F.col("room") + 1).cast("byte")
+    rows = own.stored(rows.select("node", "shingle", since.alias("since")).join(_holders(sets), "shingle"), "prefix-shingles")
+    numbers = range(1, MOST_COMMON + 1)
+    listed = rows.groupBy("node").agg(*[
+        F.sum(F.when(F.col("since") <= k, F.col("holders") - 1).otherwise(0)).alias(f"listed_{k}") for k in numbers])
+    costs = [F.when(F.col("size") - room >= k, F.struct((F.col(f"listed_{k}") * (1 + COMPARISON / k)).alias("cost"),
+                                                       F.lit(k).alias("asked"))) for k in numbers]
+    chosen = listed.join(sets.select("node", "size"), "node").select(
+        "node", "size", F.array_min(F.array_compact(F.array(*costs)))["asked"].alias("asked"))
+    chosen = chosen.join(_typical(sets), "node", "left").fillna(0, "typical")
+    return rows.select("node", "shingle", "since").join(chosen, "node").filter("since <= asked").select(
+        "shingle", "node", "size", "asked", "typical")
 
 
 def _typical(sets: DataFrame) -> DataFrame:
@@ -177,20 +180,22 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int, own
         both = both.join(texts.withColumnsRenamed({"node": "b", "text": "b_text"}), "b")
         return own.stored(both.filter(alike("a_text", "b_text", words, percent)).select("a", "b"), "similar-pairs")
 
-    rows = _postings(sets, percent, own).join(_typical(sets), "node", "left").fillna(0, "typical")
-    rows = own.stored(rows, "postings")
-    central = rows.groupBy("shingle").agg(
-        F.max(F.struct("typical", "node", "size", "print", "asked")).alias("central"))
-    near = rows.join(central.select("shingle", F.col("central.node").alias("a"), *[
-        F.col(f"central.{c}").alias(f"other_{c}") for c in ("size", "print", "asked")]), "shingle")
-    near = near.filter((F.col("a") != F.col("node")) & _may_fit(percent)).groupBy("a", F.col("node").alias("b")).agg(
-        F.count(F.lit(1)).alias("shared"), F.min(F.least("asked", "other_asked")).alias("asked"))
-    links = similar(near.filter("shared >= asked").select("a", "b"))
-
-    rows = rows.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rows = own.stored(rows, "grouped-postings")
+    with Workspace(docs.sparkSession) as passing:
+        rows = own.stored(_postings(sets, percent, passing), "postings")
+    central = rows.groupBy("shingle").agg(F.max(F.struct("typical", "node", "size", "asked")).alias("central"))
+    near = rows.join(central.select("shingle", F.col("central.node").alias("a"), F.col("central.size").alias("other_size"),
+                                     F.col("central.asked").alias("other_asked")), "shingle").filter("a <> node")
+    near = near.groupBy("a", F.col("node").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared"), F.min(F.least("asked", "other_asked")).alias("asked"),
+        F.any_value("size").alias("size"), F.any_value("other_size").alias("other_size")).filter("shared >= asked")
+    prints = sets.select("node", "print")
+    near = near.join(prints.withColumnsRenamed({"node": "b"}), "b").join(
+        prints.withColumnsRenamed({"node": "a", "print": "other_print"}), "a")
+    links = similar(near.filter(_may_fit(percent)).select("a", "b"))
+
+    rows = rows.drop("typical").join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = rows.groupBy("shingle").agg(F.min("root").alias("main"), F.max("root").alias("most")).filter("main < most")
-    rows = rows.join(mixed.select("shingle", "main"), "shingle")
+    rows = own.stored(rows.join(mixed.select("shingle", "main"), "shingle").join(prints, "node"), "mixed-postings")
     other = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "print", "asked", "root")])
     apart = rows.filter("root <> main").join(other, "shingle").filter(
         "root <> other_root AND (other_root = main OR node < other_node)").filter(_may_fit(percent))
