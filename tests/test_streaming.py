@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tripflow.plans import queries as q
-from tripflow.streaming.hourly import read_hourly_result, start_hourly_stream
+from tripflow.streaming.hourly import hourly_state, read_hourly_result, run_stream, start_hourly_stream
 
 
 def test_stream_matches_batch_across_restarts(spark, small, scratch):
@@ -57,3 +59,11 @@ def test_stream_can_start_before_any_file_arrives(spark, small, scratch):
     start_hourly_stream(spark, str(source), "2025-01", f"{scratch}/ck", f"{scratch}/out").awaitTermination()
     got = [tuple(r) for r in read_hourly_result(spark, f"{scratch}/out").collect()]
     assert got == [tuple(r) for r in q.yellow_hourly(spark, small).collect()]
+
+
+def test_partitions_of_the_state_are_kept_by_tasks_of_their_own(spark, small, scratch):
+    task = F.udf(lambda hour: TaskContext.get().taskAttemptId(), "long")
+    totals = run_stream(spark, f"{small}/yellow_trips*.parquet", "2025-01", f"{scratch}/ck", f"{scratch}/out",
+                        totals=lambda trips, period: hourly_state(trips, period).withColumn("task", task("hour_of_day")))
+    assert totals.select("task").distinct().count() > 1
+    assert len(totals.inputFiles()) == 1

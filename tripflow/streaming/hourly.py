@@ -77,7 +77,8 @@ def start_hourly_stream(spark: SparkSession, source: str, period: "Period | str"
     state = totals(stream, period)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1).write.mode("overwrite")
+        # A shuffle to one file: coalesce would load every partition of the state in a single task.
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition(1).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(result))
 
     writer = (state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
