@@ -174,8 +174,9 @@ def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int, own
         pairs = own.stored(pairs, "candidate-pairs")
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         members = own.stored(sets.select("node", "text_key").join(nodes, "node", "left_semi"), "candidates")
-        texts = docs.join(members, "text_key").groupBy("node").agg(F.any_value("text").alias("text"))
-        texts = own.stored(texts, "candidate-texts")
+        # Grouped by the key of the join too, so that texts are not shuffled a second time.
+        texts = docs.join(members, "text_key").groupBy("text_key", "node").agg(F.any_value("text").alias("text"))
+        texts = own.stored(texts.select("node", "text"), "candidate-texts")
         both = pairs.join(texts.withColumnsRenamed({"node": "a", "text": "a_text"}), "a")
         both = both.join(texts.withColumnsRenamed({"node": "b", "text": "b_text"}), "b")
         return own.stored(both.filter(alike("a_text", "b_text", words, percent)).select("a", "b"), "similar-pairs")
