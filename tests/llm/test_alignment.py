@@ -75,6 +75,32 @@ def test_wide_groups_are_counted_by_distinct_tokens(monkeypatch):
     assert [{k: str(v) for k, v in r.items()} for r in alignment.aligned_block(texts, pair)] == listed
 
 
+def test_few_words_are_encoded_at_a_time(monkeypatch):
+    pair = alignment.TokenizerPair(*PATHS)
+    texts = [*ODD_TEXTS, None, words(random.Random(4), 200)]
+    whole = [{k: str(v) for k, v in r.items()} for r in alignment.aligned_block(texts, pair)]
+    encoded, sizes = pair.encoded, []
+    monkeypatch.setattr(pair, "encoded", lambda parts: sizes.append(len(parts)) or encoded(parts))
+    monkeypatch.setattr(alignment, "PARTS_AT_ONCE", 7)
+    assert [{k: str(v) for k, v in r.items()} for r in alignment.aligned_block(texts, pair)] == whole
+    assert max(sizes) == 7
+
+
+def test_texts_of_several_batches_keep_their_order(spark):
+    draw = random.Random(6)
+    texts = [None, *(words(draw, n) for n in range(1, 40)), ""]
+    docs = documents(spark, texts).coalesce(1)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 3)
+    try:
+        found = docs.select("doc_id", alignment.alignment("text", *PATHS).alias("own")).orderBy("doc_id").select("own.*").collect()
+    finally:
+        spark.conf.set(size, before)
+    assert [(r["n_a"], r["n_b"], r["n_groups"], r["n_links"], r["groups_sha256"]) for r in found] == [
+        (*r[:4], r[-1]) for r in plain(texts)]
+
+
 def test_odd_and_missing_rows(spark):
     docs = odd_documents(spark)
     found = alignment.tokenizer_alignment(docs, *PATHS)[0]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from hashlib import sha256
 from itertools import chain
@@ -24,6 +24,8 @@ from tripflow.llm.storage import stored
 
 #: Characters of text that are encoded at a time.
 BLOCK_CHARS = 1 << 22
+#: Distinct words that are encoded and aligned at a time: a tokenizer's results take far more memory than their token ids.
+PARTS_AT_ONCE = 1 << 13
 #: Token pairs of one group that are listed one by one; larger groups are counted by distinct tokens.
 WIDE = 1 << 12
 #: Most frequent pairs that are looked up without a shuffle.
@@ -63,6 +65,8 @@ class TokenizerPair:
         names = [self.second.id_to_piece(k) for k in range(self.second.get_piece_size())]
         self.second_bytes = np.array([bytes([int(p[3:5], 16)]) if self.second.is_byte(k) else p.replace("▁", " ").encode()
                                       for k, p in enumerate(names)], object)
+        self.widths = [np.array([len(b) for b in table], np.int64) for table in (self.first_bytes, self.second_bytes)]
+        self.written = np.array([str(k) for k in range(max(map(len, self.widths)))], object)
 
     def encoded(self, parts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Token ids of all parts, each with a blank in front, and their number in each part, for both tokenizers.
@@ -103,33 +107,37 @@ class AlignedParts:
     """Distinct parts of texts, each encoded by both tokenizers and aligned, with what a text needs of them."""
 
     def __init__(self, parts: list[str], pair: TokenizerPair):
-        tokens, self.counts = pair.encoded(parts)
-        self.exact = self.counts[0] > 0
-        widths = [np.array([len(b) for b in table], np.int64) for table in (pair.first_bytes, pair.second_bytes)]
-        ends = [np.cumsum(w[t]) for w, t in zip(widths, tokens)]
+        shares = [self._aligned(parts[k:k + PARTS_AT_ONCE], pair) for k in range(0, max(1, len(parts)), PARTS_AT_ONCE)]
+        first, second, self.groups, self.links, self.written, self.pairs, self.codes, self.times = map(np.concatenate, zip(*shares))
+        self.counts = first, second
+        self.exact = first > 0
+
+    def _aligned(self, parts: list[str], pair: TokenizerPair) -> tuple[np.ndarray, ...]:
+        """For each part its tokens of both kinds, groups, links, groups as text and number of pairs; then all pairs."""
+        tokens, counts = pair.encoded(parts)
+        exact = counts[0] > 0
+        ends = [np.cumsum(w[t]) for w, t in zip(pair.widths, tokens)]
         shared = np.intersect1d(*ends, assume_unique=True)
         group = [np.searchsorted(shared, e) for e in ends]
         sizes = [np.bincount(g, minlength=len(shared)) for g in group]
-        part_ends = ends[0][np.cumsum(self.counts[0])[self.exact] - 1]
-        part_of = np.flatnonzero(self.exact)[np.searchsorted(part_ends, shared)]
-        self.groups = np.bincount(part_of, minlength=len(parts))
-        self.links = np.bincount(part_of, sizes[0] * sizes[1], len(parts)).astype(np.int64)
-        self.written = self._written(tokens, group, part_of, len(parts))
-        self.codes, self.times, pair_part = self._pairs(tokens, sizes, part_of)
-        self.pairs = np.bincount(pair_part, minlength=len(parts))
-
-    def _written(self, tokens: list[np.ndarray], group: list[np.ndarray], part_of: np.ndarray, parts: int) -> np.ndarray:
+        part_ends = ends[0][np.cumsum(counts[0])[exact] - 1]
+        part_of = np.flatnonzero(exact)[np.searchsorted(part_ends, shared)]
+        links = np.bincount(part_of, sizes[0] * sizes[1], len(parts)).astype(np.int64)
+        written = np.full(len(parts), "", object)
+        written[exact] = self._written([pair.written[t] for t in tokens], group, part_of)
+        codes, times, pair_part = self._pairs(tokens, sizes, part_of)
+        return (*counts, np.bincount(part_of, minlength=len(parts)), links, written, np.bincount(pair_part, minlength=len(parts)),
+                codes, times)
+
+    @staticmethod
+    def _written(tokens: list[np.ndarray], group: list[np.ndarray], part_of: np.ndarray) -> list[str]:
         """The groups of each part as text, such as ``a1,a2|b1;a3|b2,b3``."""
         order = np.argsort(np.r_[group[0] * 2, group[1] * 2 + 1], kind="stable")
         place = np.r_[group[0] * 2, group[1] * 2 + 1, -1][np.r_[order, -1]]
         here, after = place[:-1], place[1:]
         last = np.r_[part_of, -1][here // 2] != np.r_[part_of, -1][np.where(after < 0, -1, after // 2)]
         mark = np.select([here == after, here // 2 == after // 2, ~last], [",", "|", ";"], "\n").astype(object)
-        written = np.array([str(k) for k in range(max(x.max(initial=0) for x in tokens) + 1)], object)
-        text = "".join(written[np.concatenate(tokens)[order]] + mark)
-        out = np.full(parts, "", object)
-        out[self.exact] = text.split("\n")[:-1]
-        return out
+        return "".join(np.concatenate(tokens)[order] + mark).split("\n")[:-1]
 
     @staticmethod
     def _pairs(tokens: list[np.ndarray], sizes: list[np.ndarray], part_of: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -153,7 +161,7 @@ class AlignedParts:
         return tuple(x[order] for x in found)
 
 
-def _blocks(texts: list[str | None]) -> Iterator[list[str | None]]:
+def _blocks(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
     block, size = [], 0
     for text in texts:
         block.append(text)
@@ -189,20 +197,23 @@ def alignment(text: str | Column, byte_level_path: str, piece_path: str) -> Colu
     """A column with the alignment of each text: its measures and distinct links with their number."""
 
     @F.arrow_udf(ALIGNED)
-    def aligned(texts: pa.Array) -> pa.Array:
+    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pair = _loaded(byte_level_path, piece_path)
-        rows = [row for block in _blocks(texts.to_pylist()) for row in aligned_block(block, pair)]
-        offsets = np.r_[0, np.cumsum([len(r["links"][0]) for r in rows])].astype(np.int32)
-        fields = [pa.array(np.concatenate([r["links"][k] for r in rows] or [[]]), t)
-                  for k, t in enumerate((pa.int32(), pa.int32(), pa.int64()))]
-        names = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
-        columns = [pa.array([r[n] for r in rows], pa.string() if n == "groups_sha256" else pa.int64()) for n in names]
-        links = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["a", "b", "times"]))
-        return pa.StructArray.from_arrays([*columns, links], [*names, "links"])
+        for block in _blocks(text.as_py() for texts in batches for text in texts):
+            yield _as_arrow(list(aligned_block(block, pair)))
 
     return aligned(text)
 
 
+def _as_arrow(rows: list[dict]) -> pa.StructArray:
+    offsets = np.r_[0, np.cumsum([len(r["links"][0]) for r in rows])].astype(np.int32)
+    fields = [pa.array(np.concatenate([r["links"][k] for r in rows]), t) for k, t in enumerate((pa.int32(), pa.int32(), pa.int64()))]
+    names = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
+    columns = [pa.array([r[n] for r in rows], pa.string() if n == "groups_sha256" else pa.int64()) for n in names]
+    links = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["a", "b", "times"]))
+    return pa.StructArray.from_arrays([*columns, links], [*names, "links"])
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """In how many documents each pair of tokens is linked, and whether none is more frequent for its ``a``."""
     pairs = aligned.select("copies", F.inline("links")).groupBy("a", "b").agg(F.sum("copies").alias("documents"))
