@@ -58,6 +58,13 @@ def test_frequent_shingles_come_last(spark):
     assert np.array(first["own"]["prefix"], np.int64).view(np.uint64).tolist() == own[20:20 + len(first["own"]["prefix"])].tolist()
 
 
+def test_only_texts_that_may_be_compared_are_joined(spark):
+    docs = spark.range(20_000).select(F.md5(F.col("id").cast("string").cast("binary")).alias("text_key"), "id")
+    wanted = docs.filter("id % 100 = 0")
+    found = {r["id"] for r in jaccard._marked(docs, wanted.select("text_key")).collect()}
+    assert found >= set(range(0, 20_000, 100)) and len(found) < 220
+
+
 def test_odd_and_missing_rows(spark):
     docs = odd_documents(spark)
     found = sorted((r["doc_id"] or 0, r["component_id"]) for r in jaccard.jaccard_groups(docs).collect())

@@ -168,15 +168,29 @@ def _may_fit(percent: int) -> Column:
             & (apart * (100 + percent) <= total * (100 - percent)))
 
 
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text_key`` is in ``wanted``, and few others.
+
+    Keys are marked by bits of at most a million numbers, however many there are.  These are
+    broadcast, so that a join that follows need not shuffle all texts to find a few.
+    """
+    digest = F.xxhash64("text_key")
+    number, place = F.shiftrightunsigned(digest, 44), digest.bitwiseAND(63).cast("int")
+    marks = wanted.select(number.alias("number"), place.alias("place")).groupBy("number").agg(
+        F.bit_or(F.expr("shiftleft(1L, place)")).alias("marks"))
+    found = docs.withColumns({"number": number, "place": place}).join(F.broadcast(marks), "number")
+    return found.filter(F.getbit("marks", "place") == 1).select(docs.columns)
+
+
 def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int, own: Workspace) -> DataFrame:
     """Links ``(a, b)`` between distinct sets that join all similar ones into components."""
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = own.stored(pairs, "candidate-pairs")
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         members = own.stored(sets.select("node", "text_key").join(nodes, "node", "left_semi"), "candidates")
-        # Grouped by the key of the join too, so that texts are not shuffled a second time.
-        texts = docs.join(members, "text_key").groupBy("text_key", "node").agg(F.any_value("text").alias("text"))
-        texts = own.stored(texts.select("node", "text"), "candidate-texts")
+        # Grouped by the key of the join, so that copies are dropped early and texts are shuffled once.
+        texts = _marked(docs.select("text_key", "text"), members).groupBy("text_key").agg(F.any_value("text").alias("text"))
+        texts = own.stored(texts.join(members, "text_key").select("node", "text"), "candidate-texts")
         both = pairs.join(texts.withColumnsRenamed({"node": "a", "text": "a_text"}), "a")
         both = both.join(texts.withColumnsRenamed({"node": "b", "text": "b_text"}), "b")
         return own.stored(both.filter(alike("a_text", "b_text", words, percent)).select("a", "b"), "similar-pairs")
